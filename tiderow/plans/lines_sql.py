@@ -55,7 +55,9 @@ def upper_full_sql(text: str) -> str:
 
 
 def _classified(table: str = "source_records") -> str:
-    """CTEs ``rec`` (distinct records with ``line``) and ``cls`` (classified)."""
+    """CTEs ``rec`` (distinct records with ``line``), ``lines`` (classified, split
+    and trimmed) and ``acc`` (accepted lines).  ``table`` is any relation with
+    the envelope columns."""
     return f"""
 WITH rec AS (
   SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", "timestamp",
@@ -181,3 +183,38 @@ LINE_JOB_FROM_TIME_SQL = _classified() + f"""
 SELECT l.partition, l."offset", {upper_full_sql('l.payload')} AS value
 FROM lines l JOIN starts s ON l.partition = s.partition AND l."offset" >= s.start
 WHERE l.outcome = 'pair'"""
+
+KEYED_LINE_LOAD_SQL = """
+SELECT seq, substr(text, 1, strpos(text, ':') - 1) AS key, substr(text, strpos(text, ':') + 1) AS value,
+       event_ts AS "timestamp", 'source' AS topic
+FROM producer_lines WHERE contains(text, ':')"""
+
+PRODUCER_LINE_JOB_SQL = f"""
+WITH v AS (SELECT seq, substr(text, strpos(text, ':') + 1) AS v FROM producer_lines WHERE contains(text, ':'))
+SELECT seq, {upper_full_sql(f"regexp_extract(v, '{PAIR_RE}', 2)")} AS value
+FROM v WHERE contains(v, '|') AND regexp_matches(v, '{PAIR_RE}')"""
+
+_RESUMED_SOURCE = """(
+  SELECT s.* FROM source_records s
+  LEFT JOIN (SELECT partition, arg_max(committed_offset, (commit_ts, committed_offset)) AS start
+             FROM offset_commits WHERE group_id = 'line-counter' AND topic = 'source'
+             GROUP BY partition) r USING (partition)
+  WHERE r.start IS NULL OR s."offset" >= r.start
+)"""
+
+LINE_JOB_RESUME_SQL = _classified(_RESUMED_SOURCE) + """
+, new AS (
+  SELECT key, count(*) AS n, count_if(payload = '') AS e,
+         first(ms ORDER BY partition, "offset") AS f,
+         last(ms ORDER BY partition, "offset") FILTER (WHERE payload = '') AS le
+  FROM acc GROUP BY key
+), saved AS (
+  SELECT key, arg_max(count, batch_id) AS count, arg_max(last_modified_ms, batch_id) AS lm
+  FROM key_state_log GROUP BY key
+)
+SELECT coalesce(s.key, n.key) AS key,
+       CAST(CASE WHEN s.key IS NOT NULL THEN s.count + coalesce(n.n, 0) + coalesce(n.e, 0)
+                 ELSE n.n - 1 + n.e END AS BIGINT) AS count,
+       coalesce(n.le, s.lm, n.f) AS last_modified_ms,
+       coalesce(n.n, 0) AS new_records
+FROM saved s FULL JOIN new n ON s.key = n.key"""
