@@ -35,17 +35,20 @@ def read_capture(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def read_capture_stream(spark: SparkSession, path: str,
+def read_capture_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a folder of capture files, oldest files first.
 
     Stands in for a topic read from the earliest offset: every file present
     or added later is processed once, and the checkpoint remembers which.
+    ``file_glob`` limits the files read (for a folder holding several tables).
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("latestFirst", "false")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def read_kafka_stream(spark: SparkSession, brokers: str, topic: str,
