@@ -2,11 +2,19 @@
 
 ``Window.partitionBy(group).orderBy(...)`` sorts each group inside a single
 task, so one hot key or one large topic partition becomes one straggler.
-:func:`prefix_scan` splits each group into *blocks* (ranges of the order key),
-summarises every block, carries the summaries of all earlier blocks forward
-with a window over the (small) block table, and finishes each row with a
-window over its own block.  Each row therefore meets one hash shuffle, keyed by
-(group, block), and no task holds more than a block.
+:func:`prefix_scan` splits each group into *blocks* (ranges of the order key):
+
+1. one hash shuffle places the rows of each (group, block) together (copies
+   of a row are dropped on the same shuffle); one window pass per block gives
+   every row its running values within the block and its block's totals;
+2. that result is checkpointed to the session's checkpoint folder, so the
+   input is read, decoded and shuffled once and the lineage is cut;
+3. the head row of every block carries the block totals; a window over
+   these (small) block rows carries the totals of all earlier blocks forward;
+4. a join on (group, block) adds the carried values to every row -- the
+   planner broadcasts the block table when its measured size allows.
+
+No task ever holds more than one block of rows plus block summaries.
 
 Supported running values, each evaluated over the rows *up to and including*
 the current one unless ``exclusive`` is set:
@@ -25,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiderow.session import checkpoint_root
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -35,20 +45,22 @@ def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
                 firsts: dict[str, Column] | None = None,
                 nexts: dict[str, Column] | None = None,
                 exclusive: bool = False,
-                dedupe: Sequence[str] | None = None) -> DataFrame:
+                dedupe: Sequence[str] | None = None,
+                materialize: bool = True) -> DataFrame:
     """Add running values to ``df``.
 
     ``blocks`` are expressions that are non-decreasing along ``order`` within
     each group (for example the partition and ``offset div 65536``).  Rows are
     ordered by ``order`` (all ascending); ties must not matter to the caller.
-    ``dedupe``, when given, is a set of columns identifying a row: copies are
-    dropped on the same shuffle that places the blocks.
+    ``dedupe``, when given, names columns that with ``by`` identify a row:
+    copies are dropped on the shuffle that places the blocks.  Without
+    ``materialize`` the block pass is recomputed for the summaries (for
+    callers that cannot write to the checkpoint folder).
     """
     sums, maxes, lasts = sums or {}, maxes or {}, lasts or {}
     firsts, nexts = firsts or {}, nexts or {}
     by = list(by)
     blk = [f"_blk{i}" for i in range(len(blocks))]
-    seq = F.struct(*[F.col(c) for c in order])
 
     staged = df
     for name, expr in zip(blk, blocks):
@@ -56,55 +68,57 @@ def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
     for group in (sums, maxes, lasts, firsts, nexts):
         for name, expr in group.items():
             staged = staged.withColumn(f"_v_{name}", expr)
-    # One full shuffle: rows of a (group, block) meet in one task.  Hot groups
-    # spread over many blocks.  Copies are dropped on that same placement.
     staged = staged.repartition(*[F.col(c) for c in by + blk])
     if dedupe:
         staged = staged.dropDuplicates(list(dict.fromkeys(by + blk + list(dedupe))))
-    staged = staged.withColumn("_seq", seq)
-
-    # Block summaries: one row per (group, block); reuses the placement above.
-    aggs = []
-    for name in sums:
-        aggs.append(F.sum(f"_v_{name}").alias(f"_bs_{name}"))
-    for name in maxes:
-        aggs.append(F.max(f"_v_{name}").alias(f"_bm_{name}"))
-    for name in lasts:
-        aggs.append(F.max_by(f"_v_{name}", F.when(F.col(f"_v_{name}").isNotNull(), F.col("_seq")))
-                    .alias(f"_bl_{name}"))
-    for name in list(firsts) + list(nexts):
-        aggs.append(F.min_by(f"_v_{name}", F.col("_seq")).alias(f"_bf_{name}"))
-    summary = staged.groupBy(*by, *blk).agg(*aggs)
-
-    # Carry earlier blocks forward: a window over the block table only.
+    staged = staged.withColumn("_seq", F.struct(*[F.col(c) for c in order]))
+
+    # Pass 1: within each block, running values and the block's totals.
+    inner = Window.partitionBy(*by, *blk).orderBy("_seq")
+    frame = inner.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+    upto = inner.rowsBetween(Window.unboundedPreceding, 0)
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = [F.col(c) for c in staged.columns if c != "_seq"]
+    for n in sums:
+        cols += [F.sum(f"_v_{n}").over(frame).alias(f"_ls_{n}"), F.sum(f"_v_{n}").over(whole).alias(f"_bs_{n}")]
+    for n in maxes:
+        cols += [F.max(f"_v_{n}").over(frame).alias(f"_lm_{n}"), F.max(f"_v_{n}").over(whole).alias(f"_bm_{n}")]
+    for n in lasts:
+        cols += [F.last(f"_v_{n}", ignorenulls=True).over(frame).alias(f"_ll_{n}"),
+                 F.last(f"_v_{n}", ignorenulls=True).over(whole).alias(f"_bl_{n}")]
+    for n in firsts:
+        cols += [F.first(f"_v_{n}").over(upto).alias(f"_lf_{n}")]
+    for n in nexts:
+        cols += [F.lead(f"_v_{n}").over(inner).alias(f"_ln_{n}"), F.first(f"_v_{n}").over(upto).alias(f"_lf_{n}")]
+    cols.append((F.row_number().over(inner) == 1).alias("_head"))
+    local = staged.select(*cols)
+    if materialize:
+        checkpoint_root(local.sparkSession)
+        local = local.checkpoint(eager=True)
+
+    # Pass 2: carry the totals of earlier blocks (block rows only).
+    heads = local.where("_head")
     ordered = Window.partitionBy(*by).orderBy(*blk)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = summary.select(
+    carried = heads.select(
         *by, *blk,
         *[F.sum(f"_bs_{n}").over(before).alias(f"_cs_{n}") for n in sums],
         *[F.max(f"_bm_{n}").over(before).alias(f"_cm_{n}") for n in maxes],
         *[F.last(f"_bl_{n}", ignorenulls=True).over(before).alias(f"_cl_{n}") for n in lasts],
-        *[F.first(f"_bf_{n}").over(whole).alias(f"_cf_{n}") for n in firsts],
-        *[F.lead(f"_bf_{n}").over(ordered).alias(f"_cn_{n}") for n in nexts],
+        *[F.first(f"_lf_{n}").over(before).alias(f"_cf_{n}") for n in firsts],
+        *[F.lead(f"_lf_{n}").over(ordered).alias(f"_cn_{n}") for n in nexts],
     )
 
-    joined = staged.join(carried, on=by + blk, how="inner")
-    inner = Window.partitionBy(*by, *blk).orderBy("_seq")
-    frame = inner.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
-    out = joined
+    out = local.join(carried, on=by + blk, how="inner")
     for n in sums:
-        local = F.coalesce(F.sum(f"_v_{n}").over(frame), F.lit(0))
-        out = out.withColumn(n, F.coalesce(F.col(f"_cs_{n}"), F.lit(0)) + local)
+        out = out.withColumn(n, F.coalesce(F.col(f"_cs_{n}"), F.lit(0)) + F.coalesce(F.col(f"_ls_{n}"), F.lit(0)))
     for n in maxes:
-        local = F.max(f"_v_{n}").over(frame)
-        out = out.withColumn(n, F.greatest(F.col(f"_cm_{n}"), local))
+        out = out.withColumn(n, F.greatest(F.col(f"_cm_{n}"), F.col(f"_lm_{n}")))
     for n in lasts:
-        local = F.last(f"_v_{n}", ignorenulls=True).over(frame)
-        out = out.withColumn(n, F.coalesce(local, F.col(f"_cl_{n}")))
+        out = out.withColumn(n, F.coalesce(F.col(f"_ll_{n}"), F.col(f"_cl_{n}")))
     for n in firsts:
-        out = out.withColumn(n, F.col(f"_cf_{n}"))
+        out = out.withColumn(n, F.coalesce(F.col(f"_cf_{n}"), F.col(f"_lf_{n}")))
     for n in nexts:
-        out = out.withColumn(n, F.coalesce(F.lead(f"_v_{n}").over(inner), F.col(f"_cn_{n}")))
-    helpers = [c for c in out.columns if c.startswith(("_blk", "_v_", "_cs_", "_cm_", "_cl_", "_cf_", "_cn_"))]
-    return out.drop(*helpers, "_seq")
+        out = out.withColumn(n, F.coalesce(F.col(f"_ln_{n}"), F.col(f"_cn_{n}")))
+    helpers = [c for c in out.columns if c.startswith("_") and c not in (sums | maxes | lasts | firsts | nexts)]
+    return out.drop(*helpers)

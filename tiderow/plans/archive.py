@@ -37,7 +37,7 @@ def archive_compact(spark: SparkSession, tables_dir: str, out_dir: str | None =
     touched = A.days_with_copies(archive)
     rewritten = A.one_copy_per_event(archive.join(touched, "day", "left_semi"))
     rewritten.write.mode("overwrite").partitionBy("day").parquet(out)
-    kept = archive.join(touched, "day", "left_anti")
+    kept = archive.join(touched, "day", "left_anti").select(*A.ARCHIVE_COLUMNS)
     return kept.unionByName(spark.read.parquet(out).select(*A.ARCHIVE_COLUMNS))
 
 

@@ -8,7 +8,7 @@ later than the watermark delay are dropped before they reach the processor;
 that is the price of live timers (the batch replay keeps every row).
 
 Records of one key are applied in arrival order ``(partition, offset)`` across
-all Arrow chunks of a micro-batch.  Captured copies of a record are skipped:
+all of the key's rows in a micro-batch.  Captured copies of a record are skipped:
 per key the processor remembers the highest offset applied per partition,
 and topic partitions deliver offsets in increasing order.
 """
@@ -19,9 +19,8 @@ import sys
 
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                       StatefulProcessorHandle, TimerValues)
@@ -38,58 +37,64 @@ OUTPUT_SCHEMA = "key string, count long, deadline_ms long, fired_at_watermark_ms
 
 
 class KeyTimeoutProcessor(StatefulProcessor):
-    """Count records per key and report ``key:count`` when the key's deadline passes."""
+    """Count records per key and report ``key:count`` when the key's deadline passes.
+
+    One value state per key holds the count, last-modified time, registered
+    deadline and the highest offset applied per topic partition, so a key
+    costs one state read and one write per micro-batch.
+    """
+
+    STATE_SCHEMA = ("count long, last_modified_ms long, deadline_ms long, "
+                    "partitions array<int>, offsets array<long>")
 
     def __init__(self, timeout_ms: int = TIMEOUT_MS):
         self.timeout_ms = timeout_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("state", "count long, last_modified_ms long, deadline_ms long")
-        self.applied = handle.getMapState("applied", "partition int", "offset long")
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.drop_duplicates(["partition", "offset"]).sort_values(["partition", "offset"])
-        current = self.state.get() if self.state.exists() else None
-        count, last_ms, deadline = current if current is not None else (None, None, None)
-        for partition, group in batch.groupby("partition", sort=True):
-            seen = self.applied.getValue((int(partition),)) if self.applied.containsKey((int(partition),)) else None
-            if seen is not None:
-                group = group[group["offset"] > seen[0]]
-            if group.empty:
-                continue
-            for ms, payload in zip(group["event_ms"].tolist(), group["payload"].tolist()):
-                if count is None:
-                    count, last_ms = 0, ms
-                else:
-                    count += 1
-                if payload == "":
-                    count += 1
-                    last_ms = ms
-            self.applied.updateValue((int(partition),), (int(group["offset"].max()),))
+        self.state = handle.getValueState("state", self.STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
+        records = sorted((r.partition, r.offset, r.event_ms, r.payload) for r in rows)
+        current = self.state.get()
+        if current is None:
+            count = last_ms = deadline = None
+            applied = {}
+        else:
+            count, last_ms, deadline = current[0], current[1], current[2]
+            applied = dict(zip(current[3], current[4]))
+        for partition, offset, event_ms, payload in records:
+            if offset <= applied.get(partition, -1):
+                continue  # a captured copy of a record already applied
+            applied[partition] = offset
+            if count is None:
+                count, last_ms = 0, event_ms
+            else:
+                count += 1
+            if payload == "":
+                count += 1
+                last_ms = event_ms
         if count is None:
             return iter([])
         new_deadline = last_ms + self.timeout_ms
-        if deadline is not None and deadline != new_deadline:
-            self.handle.deleteTimer(deadline)
         if deadline != new_deadline:
+            if deadline is not None:
+                self.handle.deleteTimer(deadline)
             self.handle.registerTimer(new_deadline)
-        self.state.update((count, last_ms, new_deadline))
+        keys = sorted(applied)
+        self.state.update((count, last_ms, new_deadline, keys, [applied[k] for k in keys]))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
         fired = expiredTimerInfo.getExpiryTimeInMs()
-        if not self.state.exists():
-            return iter([])
-        count, last_ms, deadline = self.state.get()
-        if fired != last_ms + self.timeout_ms:
+        current = self.state.get()
+        if current is None or fired != current[1] + self.timeout_ms:
             return iter([])
-        name = key[0]
-        yield pd.DataFrame({"key": [name], "count": [count], "deadline_ms": [fired],
-                            "fired_at_watermark_ms": [timerValues.getCurrentWatermarkInMs()],
-                            "value": [f"{name}:{count}"]})
+        name, count = key[0], current[0]
+        return iter([Row(key=name, count=count, deadline_ms=fired,
+                         fired_at_watermark_ms=timerValues.getCurrentWatermarkInMs(),
+                         value=f"{name}:{count}")])
 
     def close(self) -> None:
         pass
@@ -103,7 +108,7 @@ def key_timeout_stream(records: DataFrame, watermark_delay: str = "10 minutes",
     keyed = (accepted.withWatermark("timestamp", watermark_delay)
              .select("key", "partition", "offset", "timestamp", "payload",
                      L.epoch_ms(F.col("timestamp")).alias("event_ms")))
-    return keyed.groupBy("key").transformWithStateInPandas(
+    return keyed.groupBy("key").transformWithState(
         statefulProcessor=KeyTimeoutProcessor(timeout_ms), outputStructType=OUTPUT_SCHEMA,
         outputMode="Append", timeMode="EventTime")
 
