@@ -94,6 +94,17 @@ def is_empty(text: Column) -> Column:
     return F.coalesce(text == "", F.lit(True))
 
 
+def arrival_order(partition: Column, offset: Column) -> Column:
+    """Arrival order ``(partition, offset)`` as one exact number.
+
+    Offsets are below 2**63 < 10**19, so ``partition * 10**19 + offset`` orders
+    like the pair.  A single decimal keeps ``min_by``/``max_by`` buffers
+    mutable, which lets Spark use hash rather than sort aggregation.
+    """
+    scaled = partition.cast("decimal(38,0)") * F.expr("10000000000000000000BD")
+    return (scaled + offset).cast("decimal(38,0)")
+
+
 def epoch_ms(ts: Column) -> Column:
     """Epoch milliseconds of a timestamp, truncating microseconds."""
     return F.unix_millis(ts)

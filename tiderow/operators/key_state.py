@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiderow.functions.lines import epoch_ms
+from tiderow.functions.lines import arrival_order, epoch_ms
 from tiderow.operators.scan import DEFAULT_BLOCK, prefix_scan
 
 TIMEOUT_MS = 60_000
@@ -34,7 +34,7 @@ ARRIVAL = ["partition", "offset"]
 
 
 def _order():
-    return F.struct(*[F.col(c) for c in ARRIVAL])
+    return arrival_order(F.col("partition"), F.col("offset"))
 
 
 def key_state(accepted: DataFrame) -> DataFrame:

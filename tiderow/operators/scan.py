@@ -52,8 +52,8 @@ def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
     ``blocks`` are expressions that are non-decreasing along ``order`` within
     each group (for example the partition and ``offset div 65536``).  Rows are
     ordered by ``order`` (all ascending); ties must not matter to the caller.
-    ``dedupe``, when given, names columns that with ``by`` identify a row:
-    copies are dropped on the shuffle that places the blocks.  Without
+    With ``dedupe`` (the columns that with ``by`` identify a row), identical
+    copies of a row are dropped on the shuffle that places the blocks.  Without
     ``materialize`` the block pass is recomputed for the summaries (for
     callers that cannot write to the checkpoint folder).
     """
@@ -70,7 +70,9 @@ def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
             staged = staged.withColumn(f"_v_{name}", expr)
     staged = staged.repartition(*[F.col(c) for c in by + blk])
     if dedupe:
-        staged = staged.dropDuplicates(list(dict.fromkeys(by + blk + list(dedupe))))
+        # Copies are identical rows: ``distinct`` drops them with a hash
+        # aggregate that reuses the placement above (no further shuffle).
+        staged = staged.distinct()
     staged = staged.withColumn("_seq", F.struct(*[F.col(c) for c in order]))
 
     # Pass 1: within each block, running values and the block's totals.

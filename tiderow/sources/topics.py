@@ -69,8 +69,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Copies of a record are equal, so which copy survives does not matter.
-    Project to the columns a job needs *before* calling this, so the shuffle
-    carries only those; the partial aggregation merges copies map-side.
+    The shuffle is keyed by the record id alone.  Project to the columns a job
+    needs *before* calling this, so the shuffle carries only those.  (Grouping
+    by whole rows with ``distinct`` plans a hash aggregate instead, but hashes
+    every column and gains nothing when almost every id is unique; measured
+    slower.)
     """
     return records.dropDuplicates(RECORD_ID)
 

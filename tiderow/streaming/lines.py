@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiderow.functions import lines as L
-from tiderow.operators.key_state import ARRIVAL
 from tiderow.operators.lines import PRINT_LABEL
 from tiderow.sources.topics import RECORD_ID
 from tiderow.streaming.common import prepare, run
@@ -26,7 +25,7 @@ from tiderow.streaming.common import prepare, run
 
 def _classified_stream(records: DataFrame) -> DataFrame:
     decoded = records.select(*RECORD_ID, "timestamp", L.decode_utf8(F.col("value")).alias("line"))
-    return L.split_lines(decoded.dropDuplicates(RECORD_ID))
+    return L.split_lines(decoded.dropDuplicates(RECORD_ID))  # state keyed by record id
 
 
 def start_line_job(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
@@ -74,7 +73,7 @@ def start_line_state_job(spark: SparkSession, records: DataFrame, out: str, chec
     accepted = _classified_stream(records).where(F.col("outcome") != L.REJECTED)
     empty = F.col("payload") == ""
     ms = L.epoch_ms(F.col("timestamp"))
-    order = F.struct(*[F.col(c) for c in ARRIVAL])
+    order = L.arrival_order(F.col("partition"), F.col("offset"))
     state = accepted.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(empty).alias("empty"),
         F.min_by(ms, order).alias("first_ms"), F.max_by(ms, F.when(empty, order)).alias("last_empty_ms"))
