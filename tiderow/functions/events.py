@@ -69,19 +69,37 @@ def as_integral_long(value: Column) -> Column:
     return F.when((json_kind(value) == "number") & exact, as_long)
 
 
-def parse_events(text: Column) -> Column:
-    """Array of ``struct(pos, body, doc, failed)`` for one decoded value.
+def parsed_columns(text: Column) -> dict[str, Column]:
+    """Columns to add before :func:`events_of`: the parsed value, its first and
+    last non-space characters, and its elements when it is an array.
+
+    Parsing happens once per value in this projection; a generator input built
+    directly on ``try_parse_json`` would parse the text once per reference.
+    """
+    trimmed = F.btrim(text, F.lit(JSON_SPACE))
+    parsed = F.try_parse_json(text)
+    return {"_parsed": parsed,
+            "_first": F.substring(trimmed, 1, 1),
+            "_last": F.substring(trimmed, -1, 1)}
+
+
+def element_column() -> Column:
+    """The elements of a parsed top-level array (null for anything else)."""
+    parsed = F.col("_parsed")
+    return F.when(parsed.isNotNull() & (F.col("_first") == "[") & (F.col("_last") == "]"),
+                  F.try_variant_get(parsed, "$", "array<variant>"))
+
+
+def events_of(text: Column) -> Column:
+    """Array of ``struct(pos, body, doc, failed)`` from the columns added by
+    :func:`parsed_columns` and ``_elements`` (:func:`element_column`).
 
     ``body`` is the event's variant (null for failures) and ``doc`` its JSON
     text: the original text for a top-level object, a re-serialisation for
     array elements.
     """
-    trimmed = F.btrim(text, F.lit(JSON_SPACE))
-    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
-    parsed = F.try_parse_json(text)
-    is_object = parsed.isNotNull() & (first == "{") & (last == "}")
-    elements = F.when(parsed.isNotNull() & (first == "[") & (last == "]"),
-                      F.try_variant_get(parsed, "$", "array<variant>"))
+    parsed, elements = F.col("_parsed"), F.col("_elements")
+    is_object = parsed.isNotNull() & (F.col("_first") == "{") & (F.col("_last") == "}")
     all_objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
 
     def event(pos, body, doc, failed):
