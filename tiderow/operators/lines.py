@@ -7,7 +7,7 @@ needs, so the de-duplication shuffle stays narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiderow.functions import lines as L
@@ -116,14 +116,18 @@ def key_volume_top(records: DataFrame, top: int = 20) -> DataFrame:
     ranked = per_key.orderBy(F.col("records").desc(), F.col("key").asc()).limit(top)
     # ``limit`` after ``orderBy`` plans as a distributed top-k; the rank is
     # assigned over those ``top`` rows only.
-    from pyspark.sql import Window
     return ranked.select(
         F.row_number().over(Window.orderBy(F.col("records").desc(), F.col("key").asc())).alias("rank"),
         "key", "records", (F.col("records") / total).alias("share"))
 
 
 def distinct_keys_daily_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct keys per UTC day (HyperLogLog++, relative error ``rsd``)."""
-    return (accepted(records)
+    """Approximate distinct keys per UTC day (HyperLogLog++, relative error ``rsd``).
+
+    Copies of a record carry the same key and day, so they cannot change a
+    distinct count: the sketch reads the capture as it is, with no shuffle
+    to drop them, and merges partial sketches per day.
+    """
+    return (accepted_with_copies(records)
             .groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys_est")))
