@@ -10,14 +10,26 @@ from tiderow.session import apply_conf
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Large keyed state: RocksDB keeps it on local disk rather than the JVM heap,
+# and changelog checkpointing uploads only each batch's changes.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def prepare(spark: SparkSession) -> None:
-    """Pin session settings; keyed state lives in RocksDB (spills to disk,
-    checkpoints incrementally) unless the session already chose a provider."""
+    """Pin session settings and keep keyed state in RocksDB.
+
+    The timer processor requires RocksDB, so the default in-memory provider
+    is replaced, and changelog checkpointing is switched on.
+    """
     apply_conf(spark)
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB)
+    for name, value in STATE_DEFAULTS.items():
+        spark.conf.set(name, value)
 
 
 def run(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
