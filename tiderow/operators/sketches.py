@@ -61,8 +61,10 @@ def heavy_hitters(items: DataFrame, column: str, min_share: float,
     capacity = int(1 / error)
     summaries = items.select(F.col(column).alias("item")).mapInPandas(
         _misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-    total = merged.agg(F.sum("n")).scalar()
+    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"))
+    # The total is a plain count of the input (JVM only, sharing the input's
+    # shuffles); taking it from the summaries would run the Python pass twice.
+    total = items.agg(F.count(F.lit(1))).scalar()
     return (merged.where(F.col("est") > 0)
             .where(F.col("est") >= (min_share - error) * total)
             .select(F.col("item").alias(column), F.col("est").alias("est_records")))
