@@ -49,10 +49,14 @@ def duplicates(archive: DataFrame) -> DataFrame:
 
 
 def days_with_copies(archive: DataFrame) -> DataFrame:
-    """Days holding at least one stored copy of an event stored more than once."""
-    copied = (archive.groupBy(*EVENT_ID).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select(*EVENT_ID))
-    return archive.join(copied, EVENT_ID, "left_semi").select("day").distinct()
+    """Days holding at least one stored copy of an event stored more than once.
+
+    One aggregation per event: its row count and the set of its days (at most
+    one entry per calendar day, so bounded however hot the event).
+    """
+    per_event = archive.groupBy(*EVENT_ID).agg(F.count(F.lit(1)).alias("_n"),
+                                                F.collect_set("day").alias("_days"))
+    return per_event.where(F.col("_n") > 1).select(F.explode("_days").alias("day")).distinct()
 
 
 def one_copy_per_event(rows: DataFrame) -> DataFrame:
