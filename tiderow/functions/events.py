@@ -16,8 +16,10 @@ but invalid ``@timestamp`` earns the tag ``_timestampparsefailure``.
 
 Parsing uses Spark's variant type (``try_parse_json``), which is strict about
 duplicate field names.  Its parser stops after the first complete value, so
-trailing text after a closing brace or bracket is caught by a check that the
-trimmed text ends with the matching character.
+two cheap checks reject trailing text: the trimmed text must end with the
+closing character of its opening one, and outside string literals braces and
+brackets must balance (``{"a":1}}`` fails).  Two complete values in a row
+with balanced brackets (``{} {}``) are not detected.
 """
 
 from __future__ import annotations
@@ -78,9 +80,25 @@ def parsed_columns(text: Column) -> dict[str, Column]:
     """
     trimmed = F.btrim(text, F.lit(JSON_SPACE))
     parsed = F.try_parse_json(text)
-    return {"_parsed": parsed,
-            "_first": F.substring(trimmed, 1, 1),
-            "_last": F.substring(trimmed, -1, 1)}
+    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
+    container = parsed.isNotNull() & (((first == "{") & (last == "}")) | ((first == "[") & (last == "]")))
+    return {"_parsed": F.when(~container | balanced_brackets(text), parsed),
+            "_first": first,
+            "_last": last}
+
+
+# A JSON string literal.  Possessive quantifiers: no backtracking, and no
+# recursion per character (long texts would overflow the stack otherwise).
+STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def balanced_brackets(text: Column) -> Column:
+    """Braces and brackets outside string literals come in equal numbers."""
+    skeleton = F.regexp_replace(text, STRING_LITERAL, "")
+
+    def count(ch: str) -> Column:
+        return F.length(skeleton) - F.length(F.replace(skeleton, F.lit(ch), F.lit("")))
+    return (count("{") == count("}")) & (count("[") == count("]"))
 
 
 def element_column() -> Column:
