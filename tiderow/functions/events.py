@@ -16,10 +16,7 @@ but invalid ``@timestamp`` earns the tag ``_timestampparsefailure``.
 
 Parsing uses Spark's variant type (``try_parse_json``), which is strict about
 duplicate field names.  Its parser stops after the first complete value, so
-two cheap checks reject trailing text: the trimmed text must end with the
-closing character of its opening one, and outside string literals braces and
-brackets must balance (``{"a":1}}`` fails).  Two complete values in a row
-with balanced brackets (``{} {}``) are not detected.
+:func:`single_value` rejects trailing text (``{"a":1}}``, ``[1],[2]``).
 """
 
 from __future__ import annotations
@@ -72,33 +69,60 @@ def as_integral_long(value: Column) -> Column:
 
 
 def parsed_columns(text: Column) -> dict[str, Column]:
-    """Columns to add before :func:`events_of`: the parsed value, its first and
-    last non-space characters, and its elements when it is an array.
+    """Columns to add before :func:`checked_parse`: the raw parse of the text
+    and its first and last non-space characters.
 
-    Parsing happens once per value in this projection; a generator input built
-    directly on ``try_parse_json`` would parse the text once per reference.
+    Parsing happens once per value in this projection; expressions built on
+    ``try_parse_json`` inside conditionals or generators would parse the text
+    once per reference.
     """
     trimmed = F.btrim(text, F.lit(JSON_SPACE))
-    parsed = F.try_parse_json(text)
-    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
-    container = parsed.isNotNull() & (((first == "{") & (last == "}")) | ((first == "[") & (last == "]")))
-    return {"_parsed": F.when(~container | balanced_brackets(text), parsed),
-            "_first": first,
-            "_last": last}
+    return {"_raw": F.try_parse_json(text),
+            "_first": F.substring(trimmed, 1, 1),
+            "_last": F.substring(trimmed, -1, 1)}
 
 
-# A JSON string literal.  Possessive quantifiers: no backtracking, and no
-# recursion per character (long texts would overflow the stack otherwise).
-STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+def checked_parse(text: Column) -> Column:
+    """``_raw`` unless it is a container followed by trailing text (then null)."""
+    raw, first, last = F.col("_raw"), F.col("_first"), F.col("_last")
+    container = raw.isNotNull() & (((first == "{") & (last == "}")) | ((first == "[") & (last == "]")))
+    return F.when(container & ~single_value(text, raw), F.lit(None).cast("variant")).otherwise(raw)
 
 
-def balanced_brackets(text: Column) -> Column:
-    """Braces and brackets outside string literals come in equal numbers."""
+# A JSON string literal, written as an unrolled loop with possessive
+# quantifiers: no backtracking and no recursion per character (long texts
+# would overflow the stack otherwise).
+STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Everything but braces and brackets outside string literals, in one pass.
+NOT_BRACKETS = STRING_LITERAL + r'|[^\[\]{}"]++'
+PAIR_ROUNDS = 4
+
+
+def _opener_count(text: Column, ch: str) -> Column:
     skeleton = F.regexp_replace(text, STRING_LITERAL, "")
+    return F.length(skeleton) - F.length(F.replace(skeleton, F.lit(ch), F.lit("")))
+
 
-    def count(ch: str) -> Column:
-        return F.length(skeleton) - F.length(F.replace(skeleton, F.lit(ch), F.lit("")))
-    return (count("{") == count("}")) & (count("[") == count("]"))
+def single_value(text: Column, parsed: Column) -> Column:
+    """True when a container text holds one JSON value and nothing after it.
+
+    Outside string literals, keep only braces and brackets.  If the text is one
+    value, the brackets inside its outermost pair form a well-nested word;
+    anything after the first value adds a closer at depth zero.  A few rounds
+    of deleting adjacent ``{}``/``[]`` pairs decide almost every text: nothing
+    left means one value, a leading closer means trailing text.  Deeper
+    leftovers compare opener counts with the parser's own serialisation.
+    """
+    brackets = F.regexp_replace(text, NOT_BRACKETS, "")
+    rest = F.substring(brackets, F.lit(2), F.length(brackets) - F.lit(2))
+    for _ in range(PAIR_ROUNDS):
+        rest = F.replace(F.replace(rest, F.lit("{}"), F.lit("")), F.lit("[]"), F.lit(""))
+    canonical = F.to_json(parsed)
+    same_openers = ((_opener_count(text, "{") == _opener_count(canonical, "{"))
+                    & (_opener_count(text, "[") == _opener_count(canonical, "[")))
+    return (F.when(rest == "", F.lit(True))
+            .when(rest.startswith("}") | rest.startswith("]"), F.lit(False))
+            .otherwise(same_openers))
 
 
 def element_column() -> Column:
@@ -109,8 +133,9 @@ def element_column() -> Column:
 
 
 def events_of(text: Column) -> Column:
-    """Array of ``struct(pos, body, doc, failed)`` from the columns added by
-    :func:`parsed_columns` and ``_elements`` (:func:`element_column`).
+    """Array of ``struct(pos, body, doc, failed)`` from the columns ``_parsed``
+    (:func:`checked_parse`), ``_first``, ``_last`` and ``_elements``
+    (:func:`element_column`).
 
     ``body`` is the event's variant (null for failures) and ``doc`` its JSON
     text: the original text for a top-level object, a re-serialisation for
