@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a job relies on.  UTC is part of the data contract (days are UTC
+# Settings a job relies on.  UTC is part of the data model (days are UTC
 # dates); AQE re-plans joins and coalesces shuffle partitions at run time.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
