@@ -131,3 +131,22 @@ def distinct_keys_daily_approx(records: DataFrame, rsd: float = 0.01) -> DataFra
     return (accepted_with_copies(records)
             .groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys_est")))
+
+
+def key_state_growth_daily(records: DataFrame) -> DataFrame:
+    """Per UTC day: keys whose first record (in arrival order) falls on it, the
+    fallback keys among them, and all keys so far.
+
+    Every key stays in the job's state for good, so this is the daily growth
+    of state.  One partially aggregated pass per key, then one row per day;
+    the running total is a window over days, which the calendar bounds.
+    """
+    order = L.arrival_order(F.col("partition"), F.col("offset"))
+    firsts = (accepted(records).groupBy("key")
+              .agg(F.min_by(F.to_date("timestamp"), order).alias("day"),
+                   F.max(F.col("outcome") == L.FALLBACK).alias("fallback")))
+    per_day = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("new_keys"),
+                                        F.count_if("fallback").alias("new_fallback_keys"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select("day", "new_keys", "new_fallback_keys",
+                          F.sum("new_keys").over(so_far).alias("total_keys"))

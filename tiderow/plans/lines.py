@@ -93,3 +93,7 @@ def key_timeouts_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The line job's printed output in batch: partition, offset, value, printed."""
     return L.main_output(_source(spark, tables_dir))
+
+
+def key_state_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.key_state_growth_daily(_source(spark, tables_dir))

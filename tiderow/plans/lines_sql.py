@@ -218,3 +218,15 @@ SELECT coalesce(s.key, n.key) AS key,
        coalesce(n.le, s.lm, n.f) AS last_modified_ms,
        coalesce(n.n, 0) AS new_records
 FROM saved s FULL JOIN new n ON s.key = n.key"""
+
+KEY_STATE_GROWTH_DAILY_SQL = _classified() + """
+, firsts AS (
+  SELECT key, first(day ORDER BY partition, "offset") AS day, bool_or(outcome = 'fallback') AS fallback
+  FROM acc GROUP BY key
+), per_day AS (
+  SELECT day, count(*) AS new_keys, CAST(count_if(fallback) AS BIGINT) AS new_fallback_keys
+  FROM firsts GROUP BY day
+)
+SELECT day, new_keys, new_fallback_keys,
+       CAST(sum(new_keys) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_keys
+FROM per_day"""
