@@ -13,14 +13,12 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiderow.functions.events import (DECORATION_TAGS, JSON_FAILURE_TAG, TIMESTAMP_FAILURE_TAG,
+                                      as_double, as_integral_long, field)
+
 INDEX_PREFIX = "video-metrics-"
 DAY_FORMAT = "yyyy.MM.dd"
 
-# Tags appended to every indexed event, in order.
-DECORATION_TAGS = ["log", "kafka_source"]
-JSON_FAILURE_TAG = "_jsonparsefailure"
-TIMESTAMP_FAILURE_TAG = "_timestampparsefailure"
-
 EVENT_ID = ["partition", "seq", "pos"]
 ARCHIVE_COLUMNS = ["partition", "seq", "pos", "event_ts", "doc", "message", "type", "tags",
                    "index_name", "day"]
@@ -133,7 +131,6 @@ def tag_counts(archive: DataFrame) -> DataFrame:
 
 def _doc_field(name: str) -> Column:
     """A top-level field of the stored ``doc`` text as a variant (null unless doc is an object)."""
-    from tiderow.functions.events import field
     doc = F.col("doc")
     is_object = F.btrim(doc, F.lit(" \t\n\r")).startswith("{")
     return F.when(is_object, field(F.try_parse_json(doc), name))
@@ -142,13 +139,11 @@ def _doc_field(name: str) -> Column:
 def field_as_long(archive: DataFrame, name: str) -> DataFrame:
     """Every stored row with ``value``: the field as a 64-bit integer when it is an
     integral JSON number in range, else null."""
-    from tiderow.functions.events import as_integral_long
     return archive.select(*EVENT_ID, "day", as_integral_long(_doc_field(name)).alias("value"))
 
 
 def field_values(archive: DataFrame, name: str) -> DataFrame:
     """Stored rows whose doc has the field as a JSON number, with ``value`` as a double."""
-    from tiderow.functions.events import as_double
     return (archive.withColumn("value", as_double(_doc_field(name)))
             .where(F.col("value").isNotNull()))
 
