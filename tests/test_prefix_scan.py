@@ -1,0 +1,47 @@
+"""The blocked prefix scan against a direct computation, on random rows."""
+
+from __future__ import annotations
+
+import random
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from tiderow.operators.scan import prefix_scan
+
+
+def brute(rows, exclusive):
+    out = {}
+    groups = {}
+    for r in rows:
+        groups.setdefault(r[0], []).append(r)
+    for g, items in groups.items():
+        items.sort(key=lambda r: r[1])
+        for i, (_, pos, v, w) in enumerate(items):
+            seen = items[:i] if exclusive else items[: i + 1]
+            vs = [x[2] for x in seen]
+            ws = [x[3] for x in seen if x[3] is not None]
+            out[(g, pos)] = (sum(vs), max(vs) if vs else None, ws[-1] if ws else None,
+                             items[0][2], items[i + 1][2] if i + 1 < len(items) else None)
+    return out
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(0, 10_000), st.sampled_from([1, 2, 3, 7, 1000]), st.booleans())
+def test_prefix_scan_matches_brute_force(spark, seed, block, exclusive):
+    rnd = random.Random(seed)
+    rows, used = [], set()
+    for _ in range(rnd.randint(1, 80)):
+        g = rnd.choice(["hot", "hot", "hot", "a", "b"])
+        pos = rnd.randint(0, 200)
+        if (g, pos) in used:
+            continue
+        used.add((g, pos))
+        rows.append((g, pos, rnd.randint(-5, 5), rnd.choice([None, rnd.randint(0, 9)])))
+    df = spark.createDataFrame(rows, "g string, pos long, v long, w long")
+    got = prefix_scan(df, by=["g"], blocks=[F.floor(F.col("pos") / block)], order=["pos"],
+                      sums={"s": F.col("v")}, maxes={"m": F.col("v")}, lasts={"l": F.col("w")},
+                      firsts={"f": F.col("v")}, nexts={"n": F.col("v")}, exclusive=exclusive)
+    result = {(r.g, r.pos): (r.s, r.m, r.l, r.f, r.n) for r in got.collect()}
+    assert result == brute(rows, exclusive)
