@@ -27,9 +27,11 @@ def brute(rows, exclusive):
     return out
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.integers(0, 10_000), st.sampled_from([1, 2, 3, 7, 1000]), st.booleans())
-def test_prefix_scan_matches_brute_force(spark, seed, block, exclusive):
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(0, 10_000), st.sampled_from([1, 2, 3, 7, 1000]), st.booleans(),
+       st.sampled_from([(1, 2), (2, 2), (2, 3), (3, 2), (2, 1024)]))
+def test_prefix_scan_matches_brute_force(spark, seed, block, exclusive, shape):
+    levels, fanout = shape
     rnd = random.Random(seed)
     rows, used = [], set()
     for _ in range(rnd.randint(1, 80)):
@@ -42,6 +44,7 @@ def test_prefix_scan_matches_brute_force(spark, seed, block, exclusive):
     df = spark.createDataFrame(rows, "g string, pos long, v long, w long")
     got = prefix_scan(df, by=["g"], blocks=[F.floor(F.col("pos") / block)], order=["pos"],
                       sums={"s": F.col("v")}, maxes={"m": F.col("v")}, lasts={"l": F.col("w")},
-                      firsts={"f": F.col("v")}, nexts={"n": F.col("v")}, exclusive=exclusive)
+                      firsts={"f": F.col("v")}, nexts={"n": F.col("v")}, exclusive=exclusive,
+                      levels=levels, fanout=fanout, max_window_rows=0)
     result = {(r.g, r.pos): (r.s, r.m, r.l, r.f, r.n) for r in got.collect()}
     assert result == brute(rows, exclusive)

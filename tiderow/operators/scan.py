@@ -36,6 +36,10 @@ from pyspark.sql import functions as F
 from tiderow.session import checkpoint_root
 
 DEFAULT_BLOCK = 1 << 16
+# Blocks per super-block when the block table is itself scanned in blocks.
+FANOUT = 1 << 10
+# Largest block table of one group carried by a single window task.
+MAX_WINDOW_ROWS = 1 << 20
 
 
 def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
@@ -46,81 +50,123 @@ def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
                 nexts: dict[str, Column] | None = None,
                 exclusive: bool = False,
                 dedupe: Sequence[str] | None = None,
-                materialize: bool = True) -> DataFrame:
+                materialize: bool = True,
+                levels: int = 2,
+                fanout: int = FANOUT,
+                max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """Add running values to ``df``.
 
     ``blocks`` are expressions that are non-decreasing along ``order`` within
-    each group (for example the partition and ``offset div 65536``).  Rows are
+    each group (for example the partition and ``offset div 65536``); the last
+    one must be numeric, since super-blocks divide it.  Rows are
     ordered by ``order`` (all ascending); ties must not matter to the caller.
     With ``dedupe`` (the columns that with ``by`` identify a row), identical
     copies of a row are dropped on the shuffle that places the blocks.  Without
     ``materialize`` the block pass is recomputed for the summaries (for
     callers that cannot write to the checkpoint folder).
+
+    With ``levels`` > 1 and a group with more than ``max_window_rows`` blocks
+    (counted on the checkpointed block table), the block table is carried by
+    the same procedure over super-blocks of ``fanout`` blocks, so a hot
+    group's block rows are not sorted in one task either: the top level holds
+    about ``offsets / (block * fanout ** (levels - 1))`` rows per group.
     """
     sums, maxes, lasts = sums or {}, maxes or {}, lasts or {}
     firsts, nexts = firsts or {}, nexts or {}
     by = list(by)
-    blk = [f"_blk{i}" for i in range(len(blocks))]
+    tag = f"__scan{levels}_"  # internal names of this level; removed at the end
+
+    def name(kind: str, n: str = "") -> str:
+        return f"{tag}{kind}{n}"
 
+    blk = [name("blk", str(i)) for i in range(len(blocks))]
     staged = df
-    for name, expr in zip(blk, blocks):
-        staged = staged.withColumn(name, expr)
+    for col_name, expr in zip(blk, blocks):
+        staged = staged.withColumn(col_name, expr)
     for group in (sums, maxes, lasts, firsts, nexts):
-        for name, expr in group.items():
-            staged = staged.withColumn(f"_v_{name}", expr)
+        for n, expr in group.items():
+            staged = staged.withColumn(name("v_", n), expr)
     staged = staged.repartition(*[F.col(c) for c in by + blk])
     if dedupe:
         # Copies are identical rows: ``distinct`` drops them with a hash
         # aggregate that reuses the placement above (no further shuffle).
         staged = staged.distinct()
-    staged = staged.withColumn("_seq", F.struct(*[F.col(c) for c in order]))
+    seq = name("seq")
+    staged = staged.withColumn(seq, F.struct(*[F.col(c) for c in order]))
 
     # Pass 1: within each block, running values and the block's totals.
-    inner = Window.partitionBy(*by, *blk).orderBy("_seq")
+    inner = Window.partitionBy(*by, *blk).orderBy(seq)
     frame = inner.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     upto = inner.rowsBetween(Window.unboundedPreceding, 0)
     whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cols = [F.col(c) for c in staged.columns if c != "_seq"]
+    cols = [F.col(c) for c in staged.columns if c != seq]
     for n in sums:
-        cols += [F.sum(f"_v_{n}").over(frame).alias(f"_ls_{n}"), F.sum(f"_v_{n}").over(whole).alias(f"_bs_{n}")]
+        v = name("v_", n)
+        cols += [F.sum(v).over(frame).alias(name("ls_", n)), F.sum(v).over(whole).alias(name("bs_", n))]
     for n in maxes:
-        cols += [F.max(f"_v_{n}").over(frame).alias(f"_lm_{n}"), F.max(f"_v_{n}").over(whole).alias(f"_bm_{n}")]
+        v = name("v_", n)
+        cols += [F.max(v).over(frame).alias(name("lm_", n)), F.max(v).over(whole).alias(name("bm_", n))]
     for n in lasts:
-        cols += [F.last(f"_v_{n}", ignorenulls=True).over(frame).alias(f"_ll_{n}"),
-                 F.last(f"_v_{n}", ignorenulls=True).over(whole).alias(f"_bl_{n}")]
+        v = name("v_", n)
+        cols += [F.last(v, ignorenulls=True).over(frame).alias(name("ll_", n)),
+                 F.last(v, ignorenulls=True).over(whole).alias(name("bl_", n))]
     for n in firsts:
-        cols += [F.first(f"_v_{n}").over(upto).alias(f"_lf_{n}")]
+        cols += [F.first(name("v_", n)).over(upto).alias(name("lf_", n))]
     for n in nexts:
-        cols += [F.lead(f"_v_{n}").over(inner).alias(f"_ln_{n}"), F.first(f"_v_{n}").over(upto).alias(f"_lf_{n}")]
-    cols.append((F.row_number().over(inner) == 1).alias("_head"))
+        v = name("v_", n)
+        cols += [F.lead(v).over(inner).alias(name("ln_", n)), F.first(v).over(upto).alias(name("lf_", n))]
+    head = name("head")
+    cols.append((F.row_number().over(inner) == 1).alias(head))
     local = staged.select(*cols)
     if materialize:
         checkpoint_root(local.sparkSession)
         local = local.checkpoint(eager=True)
 
     # Pass 2: carry the totals of earlier blocks (block rows only).
-    heads = local.where("_head")
-    ordered = Window.partitionBy(*by).orderBy(*blk)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    carried = heads.select(
-        *by, *blk,
-        *[F.sum(f"_bs_{n}").over(before).alias(f"_cs_{n}") for n in sums],
-        *[F.max(f"_bm_{n}").over(before).alias(f"_cm_{n}") for n in maxes],
-        *[F.last(f"_bl_{n}", ignorenulls=True).over(before).alias(f"_cl_{n}") for n in lasts],
-        *[F.first(f"_lf_{n}").over(before).alias(f"_cf_{n}") for n in firsts],
-        *[F.lead(f"_lf_{n}").over(ordered).alias(f"_cn_{n}") for n in nexts],
-    )
+    heads = local.where(F.col(head))
+    deep = levels > 1
+    if deep and materialize:
+        widest = heads.groupBy(*by).count().agg(F.max("count")).first()[0]
+        deep = (widest or 0) > max_window_rows
+    carry = {"cs_": (sums, "bs_"), "cm_": (maxes, "bm_"), "cl_": (lasts, "bl_"),
+             "cf_": (firsts, "lf_"), "cn_": (nexts, "lf_")}
+    if deep:
+        # The block table is scanned in super-blocks, exclusively: each block
+        # sees the blocks before it.  An empty sum is 0 where the window form
+        # gives null; both mean "nothing earlier" below.
+        super_blocks = [F.col(c) for c in blk[:-1]] + [F.floor(F.col(blk[-1]) / fanout)]
+        keep = [name(src, n) for _, (group, src) in carry.items() for n in group]
+        spec = {kind: {name(kind, n): F.col(name(src, n)) for n in group}
+                for kind, (group, src) in carry.items()}
+        scanned = prefix_scan(
+            heads.select(*by, *blk, *dict.fromkeys(keep)), by=by, blocks=super_blocks, order=blk,
+            sums=spec["cs_"], maxes=spec["cm_"], lasts=spec["cl_"], firsts=spec["cf_"],
+            nexts=spec["cn_"], exclusive=True, materialize=False, levels=levels - 1, fanout=fanout,
+            max_window_rows=max_window_rows)
+        carried = scanned.select(*by, *blk, *[c for c in scanned.columns
+                                                if c.startswith(tuple(tag + k for k in carry))])
+    else:
+        ordered = Window.partitionBy(*by).orderBy(*blk)
+        before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        carried = heads.select(
+            *by, *blk,
+            *[F.sum(name("bs_", n)).over(before).alias(name("cs_", n)) for n in sums],
+            *[F.max(name("bm_", n)).over(before).alias(name("cm_", n)) for n in maxes],
+            *[F.last(name("bl_", n), ignorenulls=True).over(before).alias(name("cl_", n)) for n in lasts],
+            *[F.first(name("lf_", n)).over(before).alias(name("cf_", n)) for n in firsts],
+            *[F.lead(name("lf_", n)).over(ordered).alias(name("cn_", n)) for n in nexts],
+        )
 
     out = local.join(carried, on=by + blk, how="inner")
     for n in sums:
-        out = out.withColumn(n, F.coalesce(F.col(f"_cs_{n}"), F.lit(0)) + F.coalesce(F.col(f"_ls_{n}"), F.lit(0)))
+        out = out.withColumn(n, F.coalesce(F.col(name("cs_", n)), F.lit(0))
+                             + F.coalesce(F.col(name("ls_", n)), F.lit(0)))
     for n in maxes:
-        out = out.withColumn(n, F.greatest(F.col(f"_cm_{n}"), F.col(f"_lm_{n}")))
+        out = out.withColumn(n, F.greatest(F.col(name("cm_", n)), F.col(name("lm_", n))))
     for n in lasts:
-        out = out.withColumn(n, F.coalesce(F.col(f"_ll_{n}"), F.col(f"_cl_{n}")))
+        out = out.withColumn(n, F.coalesce(F.col(name("ll_", n)), F.col(name("cl_", n))))
     for n in firsts:
-        out = out.withColumn(n, F.coalesce(F.col(f"_cf_{n}"), F.col(f"_lf_{n}")))
+        out = out.withColumn(n, F.coalesce(F.col(name("cf_", n)), F.col(name("lf_", n))))
     for n in nexts:
-        out = out.withColumn(n, F.coalesce(F.col(f"_ln_{n}"), F.col(f"_cn_{n}")))
-    helpers = [c for c in out.columns if c.startswith("_") and c not in (sums | maxes | lasts | firsts | nexts)]
-    return out.drop(*helpers)
+        out = out.withColumn(n, F.coalesce(F.col(name("ln_", n)), F.col(name("cn_", n))))
+    return out.drop(*[c for c in out.columns if c.startswith(tag)])
