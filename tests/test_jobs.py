@@ -111,4 +111,5 @@ def test_keyed_line_load_rejects(spark, scratch):
 def test_line_timeout_channels_are_separate_folders(spark, scratch):
     J.line_timeout_job(spark, tables_dir("sf0.001"), out_dir=scratch)
     import os
-    assert sorted(d for d in os.listdir(scratch) if d.startswith("channel=")) == ["channel=main", "channel=side"]
+    folder = os.path.join(scratch, "channels")
+    assert sorted(d for d in os.listdir(folder) if d.startswith("channel=")) == ["channel=main", "channel=side"]

@@ -29,16 +29,17 @@ def archive_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_compact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each event once, rewriting only the days that hold copies.
 
-    The rewritten days are written, partitioned by day, to ``out_dir``; the
-    returned table is the untouched days of the archive plus the rewritten ones.
+    The rewritten days are written, partitioned by day, to ``<out_dir>/days``;
+    the returned table is the untouched days of the archive plus the rewritten
+    ones.
     """
     out = out_dir or run_folder(spark, "archive_compact")
     archive = _archive(spark, tables_dir)
     touched = A.days_with_copies(archive)
     rewritten = A.one_copy_per_event(archive.join(touched, "day", "left_semi"))
-    rewritten.write.mode("overwrite").partitionBy("day").parquet(out)
+    rewritten.write.partitionBy("day").parquet(f"{out}/days")
     kept = archive.join(touched, "day", "left_anti").select(*A.ARCHIVE_COLUMNS)
-    return kept.unionByName(spark.read.parquet(out).select(*A.ARCHIVE_COLUMNS))
+    return kept.unionByName(spark.read.parquet(f"{out}/days").select(*A.ARCHIVE_COLUMNS))
 
 
 def archive_retention(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,15 +53,15 @@ def archive_retention(spark: SparkSession, tables_dir: str, out_dir: str | None
     archive = _archive(spark, tables_dir)
     report = A.retention(archive, KEEP_DAYS)
     kept_days = report.where("kept").select("day")
-    archive.join(kept_days, "day", "left_semi").write.mode("overwrite").partitionBy("day").parquet(out)
+    archive.join(kept_days, "day", "left_semi").write.partitionBy("day").parquet(f"{out}/kept")
     return report
 
 
 def archive_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write rows failing an index rule to a quarantine folder and return them."""
     out = out_dir or run_folder(spark, "archive_quarantine")
-    A.validation(_archive(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    A.validation(_archive(spark, tables_dir)).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def index_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

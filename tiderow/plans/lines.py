@@ -26,13 +26,13 @@ def line_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Classify every record; the rejected ones land in a quarantine folder.
 
     The outcome table is written once, partitioned by outcome, so
-    ``<out>/outcome=rejected`` is the quarantine folder and the returned
+    ``<out>/outcomes/outcome=rejected`` is the quarantine folder and the returned
     DataFrame reads the written table (no recomputation, lineage cut).
     """
     out = out_dir or run_folder(spark, "line_outcomes")
     outcomes = L.line_outcomes(_source(spark, tables_dir))
-    outcomes.write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return spark.read.parquet(out).select(*L.OUTCOME_COLUMNS)
+    outcomes.write.partitionBy("outcome").parquet(f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes").select(*L.OUTCOME_COLUMNS)
 
 
 def line_counters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,8 +47,8 @@ def invalid_utf8_records(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Write ill-formed records to a quarantine folder and return what was written."""
     out = out_dir or run_folder(spark, "invalid_utf8_quarantine")
-    O.invalid_utf8(_captures(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    O.invalid_utf8(_captures(spark, tables_dir)).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,8 +60,8 @@ def latest_key_state(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Compact the state log and write the compacted table in place of the log's history."""
     out = out_dir or run_folder(spark, "key_state_compacted")
     O.latest_key_state(read_table(spark, tables_dir, "key_state_log")) \
-        .write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+        .write.parquet(f"{out}/state")
+    return spark.read.parquet(f"{out}/state")
 
 
 def heavy_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
