@@ -158,6 +158,7 @@ def events_of(text: Column) -> Column:
 
 
 def failure_type() -> str:
+    """Spark type of the event array built by :func:`events_of`."""
     return "array<struct<pos:int,body:variant,doc:string,failed:boolean>>"
 
 

@@ -23,6 +23,7 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events stored more than once, whether their copies agree, and on how many days."""
     return A.duplicates(_archive(spark, tables_dir))
 
 
@@ -65,35 +66,43 @@ def archive_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def index_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per daily index and type, as stored (the basic dashboard reading)."""
     return A.daily_counts(_archive(spark, tables_dir))
 
 
 def daily_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived rows in an inclusive time range, reading only the days it covers."""
     start, end = (utc(t) for t in RANGE_SCAN)
     return A.in_range(_archive(spark, tables_dir), start, end)
 
 
 def event_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per UTC hour and type in the dashboard range."""
     start, end = (utc(t) for t in DASHBOARD_RANGE)
     return A.hourly_histogram(_archive(spark, tables_dir), start, end)
 
 
 def parse_failure_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: events, JSON failures, timestamp failures and untagged rows."""
     return A.parse_failures_daily(_archive(spark, tables_dir))
 
 
 def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and tag, the events carrying it."""
     return A.tag_counts(_archive(spark, tables_dir))
 
 
 def doc_field_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``bitrate_kbps`` field of every stored row as a 64-bit integer, or null."""
     return A.field_as_long(_archive(spark, tables_dir), EXTRACT_FIELD)
 
 
 def metric_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly count, average, minimum and maximum of ``buffer_ms`` per type in the range."""
     start, end = (utc(t) for t in DASHBOARD_RANGE)
     return A.hourly_rollup(_archive(spark, tables_dir), ROLLUP_FIELD, start, end)
 
 
 def metric_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily approximate median, 95th and 99th percentile of ``buffer_ms``."""
     return A.daily_percentiles(_archive(spark, tables_dir), ROLLUP_FIELD)

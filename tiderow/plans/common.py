@@ -15,6 +15,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` with the session settings the jobs rely on."""
     apply_conf(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 

@@ -36,30 +36,37 @@ def line_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def line_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records, rejected lines, pairs and fallbacks over the whole capture."""
     return L.line_counters(_source(spark, tables_dir))
 
 
 def line_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, rejected, pairs and fallbacks per UTC day of record time."""
     return L.line_outcomes_daily(_source(spark, tables_dir))
 
 
 def main_output_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each upper-cased payload was printed."""
     return L.main_output_counts(_source(spark, tables_dir))
 
 
 def key_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and empty-payload records per key and UTC day."""
     return L.key_activity_daily(_source(spark, tables_dir))
 
 
 def key_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that differ only in letter case, per lower-cased fold."""
     return L.key_case_variants(_source(spark, tables_dir))
 
 
 def key_volume_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 keys with the most accepted records, with their share."""
     return L.key_volume_top(_source(spark, tables_dir))
 
 
 def distinct_keys_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct keys per UTC day."""
     return L.distinct_keys_daily_approx(_source(spark, tables_dir))
 
 
@@ -69,10 +76,12 @@ def key_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_timeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, what its timer reports once all input is applied (drain)."""
     return K.key_timeouts_drain(key_state(spark, tables_dir))
 
 
 def key_timeouts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose current deadline has passed by the watermark."""
     return K.key_timeouts_as_of(key_state(spark, tables_dir), utc_ms(AS_OF_WATERMARK))
 
 
@@ -83,10 +92,12 @@ def fallback_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_state_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key state after every accepted record."""
     return K.key_state_trace(L.accepted_with_copies(_source(spark, tables_dir)), dedupe=True)
 
 
 def key_timeouts_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every timer report if time followed the input record by record."""
     return K.key_timeouts_replay(L.accepted_with_copies(_source(spark, tables_dir)), dedupe=True)
 
 
@@ -96,4 +107,5 @@ def main_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_state_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys first seen per UTC day and the running total of state keys."""
     return L.key_state_growth_daily(_source(spark, tables_dir))

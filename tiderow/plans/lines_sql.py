@@ -48,6 +48,7 @@ _SPECIAL_UPPER = [("ß", "SS"), ("ﬀ", "FF"), ("ﬁ", "FI"), ("ﬂ", "FL"),
 
 
 def upper_full_sql(text: str) -> str:
+    """SQL upper-casing ``text`` with the multi-character mappings above."""
     expr = text
     for src, dst in _SPECIAL_UPPER:
         expr = f"replace({expr}, '{src}', '{dst}')"

@@ -23,23 +23,28 @@ def _captures(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
 
 
 def restart_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each consumer group resumes per topic partition."""
     return O.restart_offsets(read_table(spark, tables_dir, "offset_commits"))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records at or after each group's restart offset, and the end offset."""
     return O.consumer_lag(read_table(spark, tables_dir, "offset_commits"),
                           _captures(spark, tables_dir))
 
 
 def offset_reset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits that moved a group backwards."""
     return O.offset_resets(read_table(spark, tables_dir, "offset_commits"))
 
 
 def capture_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records captured more than once."""
     return O.capture_copies(_captures(spark, tables_dir))
 
 
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing offsets inside each captured partition."""
     return O.offset_gaps(_captures(spark, tables_dir))
 
 
@@ -52,6 +57,7 @@ def invalid_utf8_records(spark: SparkSession, tables_dir: str,
 
 
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records stamped earlier than an earlier record of their partition."""
     apply_conf(spark)
     return O.late_records(read_capture(spark, table_path(tables_dir, "source_records")))
 
@@ -65,6 +71,7 @@ def latest_key_state(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def heavy_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys holding at least 1% of accepted records, from a bounded-memory sketch."""
     apply_conf(spark)
     accepted = L.accepted(read_capture(spark, table_path(tables_dir, "source_records")))
     return heavy_hitters(accepted, "key", HEAVY_SHARE)

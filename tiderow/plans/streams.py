@@ -20,6 +20,7 @@ DESTINATION_FILE = "destination_records.parquet"
 
 
 def line_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The line job as a stream: printed output per pair record."""
     out = out_dir or run_folder(spark, "line_job")
     records = read_capture_stream(spark, tables_dir, SOURCE_FILE)
     SL.start_line_job(spark, records, f"{out}/output", f"{out}/checkpoint")
@@ -27,6 +28,7 @@ def line_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
 
 
 def line_state_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The per-key state kept by a stream and upserted by key."""
     out = out_dir or run_folder(spark, "line_state_job")
     records = read_capture_stream(spark, tables_dir, SOURCE_FILE)
     SL.start_line_state_job(spark, records, f"{out}/output", f"{out}/checkpoint")
@@ -34,6 +36,7 @@ def line_state_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The indexing job as a stream into a day-partitioned table."""
     out = out_dir or run_folder(spark, "index_job")
     records = read_capture_stream(spark, tables_dir, DESTINATION_FILE)
     SI.start_index_job(spark, records, f"{out}/table", f"{out}/checkpoint")
@@ -42,6 +45,7 @@ def index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 def key_timeouts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Live key timeouts fired by the watermark."""
     out = out_dir or run_folder(spark, "key_timeouts_stream")
     records = read_capture_stream(spark, tables_dir, SOURCE_FILE)
     ST.start_key_timeouts(spark, records, f"{out}/fired", f"{out}/checkpoint")
@@ -49,6 +53,7 @@ def key_timeouts_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def event_type_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily per-type event counts, each day final once the watermark passes it."""
     out = out_dir or run_folder(spark, "event_type_counts_stream")
     records = read_capture_stream(spark, tables_dir, DESTINATION_FILE)
     SI.start_event_type_counts(spark, records, f"{out}/counts", f"{out}/checkpoint")

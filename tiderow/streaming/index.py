@@ -38,6 +38,7 @@ def event_type_counts(records: DataFrame, lateness: str = "1 day") -> DataFrame:
 
 def start_event_type_counts(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
                             lateness: str = "1 day", trigger: str | None = None):
+    """Append each finalised day's per-type counts to a Parquet folder."""
     prepare(spark)
     return run(event_type_counts(records, lateness).writeStream.format("parquet")
                .outputMode("append").option("path", out), checkpoint, trigger)
