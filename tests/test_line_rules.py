@@ -13,7 +13,7 @@ from tiderow.functions import lines as L
 from tiderow.operators import lines as ops
 from tiderow.sources.topics import ENVELOPE_SCHEMA
 
-# [line, outcome, key, payload, printed value]
+# Made-up lines for the test: [line, outcome, key, payload, printed value]
 GOLDEN = [
     [None, "rejected", None, None, None],
     ["", "rejected", None, None, None],
@@ -75,6 +75,7 @@ def test_counters_law_and_copies(spark):
 
 
 def test_invalid_utf8_decodes_with_replacement(spark):
+    # A made-up value with a deliberately invalid byte.
     rows = [(None, b"k|a\xffb", "source", 0, 0, datetime(2026, 3, 1), 0)]
     df = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
     r = ops.line_outcomes(df).collect()[0]

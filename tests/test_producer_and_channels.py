@@ -15,6 +15,7 @@ T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
 def test_split_at_first_colon(spark):
+    # Made-up console input lines.
     texts = ["1:a|b", "1:a|b:c", "1:", "x", "", ":a|b", " 7 : a|b ", "k:straße|x"]
     lines = spark.createDataFrame([(i, T0, t) for i, t in enumerate(texts)], "seq long, event_ts timestamp, text string")
     records, rejects = P.split_producer_lines(lines)
@@ -29,6 +30,7 @@ def test_split_at_first_colon(spark):
 
 
 def test_drained_channels(spark):
+    # Made-up records with hand-picked times around the 60-second deadline.
     rows = [(0, "a|x", 0), (1, "b|", 10_000), (2, "a|y", 20_000), (3, "b|", 70_000),
             (4, "a|z", 100_000), (5, "b|", 130_001)]
     data = [(None, line.encode(), "source", 0, seq, T0 + timedelta(milliseconds=ms), 0) for seq, line, ms in rows]
