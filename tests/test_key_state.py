@@ -20,6 +20,7 @@ def rows_df(spark, rows):
     return spark.createDataFrame(data, SCHEMA)
 
 
+# Made-up records: (seq, key, payload, event ms), with out-of-order times.
 STATE_ROWS = [
     (0, "m", "x", 5000), (1, "m", "y", 9000), (2, "m", "", 8000), (3, "m", "", 2000),
     (4, "e", "", 1000), (5, "p", "x", 7000), (6, "p", "y", 3000),

@@ -87,6 +87,7 @@ def test_key_timeouts_stream_reports_current_deadlines(spark, tmp_path):
     from datetime import datetime, timezone
     live = tmp_path / "live"
     live.mkdir()
+    # Made-up records around the 60-second deadline, then a far-future one.
     rows = [("a", "x", 0), ("b|", "", 10_000), ("a", "y", 20_000), ("b|", "", 70_000),
             ("a", "z", 100_000), ("b|", "", 130_001)]
     base = datetime(2026, 3, 1, tzinfo=timezone.utc).timestamp() * 1000
