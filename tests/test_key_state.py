@@ -76,7 +76,7 @@ def model(rows, timeout=60000):
     return state, trace, sorted(fires)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.integers(min_value=0, max_value=10_000))
 def test_against_model(spark, seed):
     rnd = random.Random(seed)

@@ -94,7 +94,7 @@ def _model(line):
 alphabet = st.sampled_from(["a", "B", "|", " ", "\n", "\t", "ß", "\x00"])
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=40, deadline=None, derandomize=True)
 @given(st.lists(st.text(alphabet=alphabet, max_size=6), min_size=1, max_size=40))
 def test_pair_rule_matches_pattern(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
@@ -103,7 +103,7 @@ def test_pair_rule_matches_pattern(spark, lines):
         assert (r.outcome, r.raw_key, r.payload) == _model(r.line), repr(r.line)
 
 
-@settings(max_examples=20, deadline=None)
+@settings(max_examples=20, deadline=None, derandomize=True)
 @given(st.lists(st.text(alphabet=alphabet, max_size=6), min_size=1, max_size=30))
 def test_upper_casing_keeps_outcome(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line string")

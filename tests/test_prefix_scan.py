@@ -27,7 +27,7 @@ def brute(rows, exclusive):
     return out
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(0, 10_000), st.sampled_from([1, 2, 3, 7, 1000]), st.booleans(),
        st.sampled_from([(1, 2), (2, 2), (2, 3), (3, 2), (2, 1024)]))
 def test_prefix_scan_matches_brute_force(spark, seed, block, exclusive, shape):
