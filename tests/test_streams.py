@@ -42,6 +42,16 @@ def test_line_job_equals_batch(spark, scratch):
     assert os.listdir(f"{scratch}/output/printed")
 
 
+def test_line_job_reports_counters_in_progress(spark, tmp_path):
+    stream = read_capture_stream(spark, tables_dir("sf0.001"), "source_records.parquet")
+    query = SL.start_line_job(spark, stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    observed = [p["observedMetrics"][SL.COUNTERS] for p in query.recentProgress
+                if SL.COUNTERS in p.get("observedMetrics", {})]
+    totals = duck(tables_dir("sf0.001")).execute(LS.LINE_COUNTERS_SQL).fetchall()[0]
+    assert sum(o["pairs"] for o in observed) == totals[2]
+    assert sum(o["rejected"] for o in observed) == totals[1]
+
+
 def test_line_jobs_survive_restart(spark, tmp_path):
     """Half the files, stop, the rest (with copies of earlier records), restart."""
     src = f"{tables_dir('odd')}/source_records.parquet"

@@ -23,6 +23,9 @@ from tiderow.sources.topics import RECORD_ID
 from tiderow.streaming.common import prepare, run
 
 
+COUNTERS = "line_counters"
+
+
 def _classified_stream(records: DataFrame) -> DataFrame:
     decoded = records.select(*RECORD_ID, "timestamp", L.decode_utf8(F.col("value")).alias("line"))
     return L.split_lines(decoded.dropDuplicates(RECORD_ID))  # state keyed by record id
@@ -38,6 +41,12 @@ def start_line_job(spark: SparkSession, records: DataFrame, out: str, checkpoint
         "partition", "offset", "outcome",
         F.when(F.col("outcome") == L.PAIR, value).alias("value"),
         F.when(F.col("outcome") == L.PAIR, F.concat(F.lit(label + "> "), value)).alias("printed"))
+    # Per-batch counters in the query's progress (``observedMetrics``), for
+    # monitoring; the durable totals are the per-batch rows written below.
+    rows = rows.observe(COUNTERS,
+                        F.count_if(F.col("outcome") == L.REJECTED).alias("rejected"),
+                        F.count_if(F.col("outcome") == L.PAIR).alias("pairs"),
+                        F.count_if(F.col("outcome") == L.FALLBACK).alias("fallbacks"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{out}/records/batch_id={batch_id}"
