@@ -113,3 +113,12 @@ def test_line_timeout_channels_are_separate_folders(spark, scratch):
     import os
     folder = os.path.join(scratch, "channels")
     assert sorted(d for d in os.listdir(folder) if d.startswith("channel=")) == ["channel=main", "channel=side"]
+
+
+def test_line_job_resume_commits_next_offsets(spark, scratch):
+    J.line_job_resume(spark, tables_dir("odd"), out_dir=scratch)
+    commits = spark.read.parquet(f"{scratch}/commits").collect()
+    path = f"{tables_dir('odd')}/source_records.parquet"
+    ends = dict(duckdb.sql(f"SELECT partition, max(\"offset\") + 1 FROM read_parquet('{path}') GROUP BY 1").fetchall())
+    assert {(c.group_id, c.topic) for c in commits} == {("line-counter", "source")}
+    assert {c.partition: c.committed_offset for c in commits} == ends
