@@ -10,7 +10,6 @@ Only the small summaries (partitions x capacity rows) are shuffled.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import pandas as pd

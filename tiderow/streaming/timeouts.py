@@ -16,7 +16,6 @@ and topic partitions deliver offsets in increasing order.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
