@@ -122,3 +122,19 @@ def test_line_job_resume_commits_next_offsets(spark, scratch):
     ends = dict(duckdb.sql(f"SELECT partition, max(\"offset\") + 1 FROM read_parquet('{path}') GROUP BY 1").fetchall())
     assert {(c.group_id, c.topic) for c in commits} == {("line-counter", "source")}
     assert {c.partition: c.committed_offset for c in commits} == ends
+
+
+def test_side_outputs_are_written(spark, tmp_path):
+    from tiderow.plans import archive as AR
+    from tiderow.plans import offsets as OF
+    folder = tables_dir("odd")
+    printed = J.line_job_from_time(spark, folder, out_dir=str(tmp_path / "from_time"))
+    text = spark.read.text(str(tmp_path / "from_time" / "printed")).collect()
+    assert len(text) == printed.count() and all(r.value.startswith("Print Sink> ") for r in text)
+    J.producer_line_job(spark, folder, out_dir=str(tmp_path / "producer"))
+    rejects = spark.read.parquet(str(tmp_path / "producer" / "rejects")).collect()
+    assert rejects and all(":" not in (r.text or "") for r in rejects)
+    bad = OF.invalid_utf8_records(spark, folder, out_dir=str(tmp_path / "utf8"))
+    assert bad.count() == spark.read.parquet(str(tmp_path / "utf8" / "quarantine")).count() > 0
+    failing = AR.archive_validation(spark, folder, out_dir=str(tmp_path / "validation"))
+    assert failing.count() == spark.read.parquet(str(tmp_path / "validation" / "quarantine")).count()
