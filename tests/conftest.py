@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -26,10 +25,6 @@ def tables_dir(name: str) -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="tiderow-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tiderow-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

@@ -8,7 +8,6 @@ create a private folder and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,25 +52,21 @@ def apply_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (local runs and tests), a private folder is
-    created and registered, so that ``DataFrame.checkpoint`` works too.
+    A local session without the setting gets a private temporary folder.  On a
+    cluster no machine-local folder would do, so the setting is required there.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tiderow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    context.setCheckpointDir(local)
-    return local
+    configured = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
+    if not configured:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="tiderow-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/tiderow-runs/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A path for one run of ``job`` under the checkpoint root; Spark makes the
+    folder when it writes there."""
+    return f"{checkpoint_root(spark)}/tiderow-runs/{job}/{uuid.uuid4().hex}"
