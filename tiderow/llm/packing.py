@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tiderow.llm.texts import bound_batches, map_texts
-from tiderow.llm.vocabulary import load_encoder
+from tiderow.llm.vocabulary import TokenizerFile
 from tiderow.session import run_folder
 
 WINDOW = 1024
@@ -123,10 +123,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "packing")
-    end = np.array([END_ID], "<u4").tobytes()
+    tokenizer, end = TokenizerFile(spark, tokenizer_path), np.array([END_ID], "<u4").tobytes()
 
     def start():
-        encode = load_encoder(tokenizer_path)
+        encode = tokenizer.encoder()
         return lambda texts: [[ids + end for ids in encode(texts)]]
 
     map_texts(docs, start, [("ids", "binary")]).write.option("compression", "zstd").parquet(folder)

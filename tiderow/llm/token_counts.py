@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiderow.llm.texts import map_texts
-from tiderow.llm.vocabulary import file_version, load_encoder
+from tiderow.llm.vocabulary import TokenizerFile
 from tiderow.session import run_folder
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens bigint"
@@ -26,7 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     give repeated rows; an empty table gives none and adds nothing to the cache.
     """
     spark = docs.sparkSession
-    version = file_version(tokenizer_path)
+    tokenizer = TokenizerFile(spark, tokenizer_path)
     text = F.coalesce(F.col("text"), F.lit(""))
     keyed = docs.select("doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"),
                         F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text"))
@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     def cached() -> DataFrame:
         rows = spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
         # A run that was repeated may have stored a count twice.
-        return rows.where(F.col("tokenizer") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+        return rows.where(F.col("tokenizer") == tokenizer.version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
     # One document stands for each distinct text that the cache lacks.  The list
     # is written, so that the planner knows its size when it joins the texts.
@@ -47,10 +47,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
                                         ["doc_id", "digest"], "left_semi")
 
     def start():
-        encode = load_encoder(tokenizer_path)
+        encode = tokenizer.encoder()
         return lambda texts: [[len(ids) // 4 for ids in encode(texts)]]
 
     (map_texts(misses, start, [("n_tokens", "bigint")], keep=("digest",))
-     .select("digest", F.lit(version).alias("tokenizer"), "n_tokens")
+     .select("digest", F.lit(tokenizer.version).alias("tokenizer"), "n_tokens")
      .write.mode("append").parquet(cache_path))
     return keyed.drop("text").join(cached(), "digest").select("doc_id", "n_bytes", "n_tokens")

@@ -9,6 +9,8 @@ import re
 from array import array
 from collections.abc import Callable
 
+from pyspark.sql import SparkSession
+
 #: Words that a task remembers before it starts anew, and the longest of them.
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 100
@@ -18,10 +20,26 @@ WORD_START = re.compile(r"(?<=\S)(?= )")
 Encode = Callable[[list[str]], list[bytes]]
 
 
-def file_version(path: str) -> str:
-    """Digest of a tokenizer file; another vocabulary has another version."""
-    with open(path, "rb") as file:
-        return hashlib.file_digest(file, "sha256").hexdigest()
+#: Encoders of this process by tokenizer version, so that later tasks know the words of earlier ones.
+ENCODERS: dict[str, Encode] = {}
+
+
+class TokenizerFile:
+    """A tokenizer file, read once and sent to the tasks; ``version`` is its digest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        with open(path, "rb") as file:
+            data = file.read()
+        self.version = hashlib.sha256(data).hexdigest()
+        self.is_model = path.endswith(".model")
+        self.data = spark.sparkContext.broadcast(data)
+
+    def encoder(self) -> Encode:
+        """The encoder of the process that asks."""
+        if self.version not in ENCODERS:
+            ENCODERS.clear()
+            ENCODERS[self.version] = load_encoder(self.data.value, self.is_model)
+        return ENCODERS[self.version]
 
 
 def splits_at_words(config: dict) -> bool:
@@ -34,32 +52,30 @@ def splits_at_words(config: dict) -> bool:
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added))
 
 
-def load_encoder(path: str) -> Encode:
+def load_encoder(data: bytes, is_model: bool) -> Encode:
     """Function from texts to their ids as little-endian unsigned 32-bit integers.
 
-    ``.json`` files are read by ``tokenizers``, ``.model`` files by
-    ``sentencepiece``.  No begin, end or added special tokens, no truncation and
+    JSON files are read by ``tokenizers``, models by ``sentencepiece``.  No begin, end or added special tokens, no truncation and
     no padding; special strings inside texts are handled as the library does.
     """
-    if path.endswith(".model"):
+    if is_model:
         from sentencepiece import SentencePieceProcessor
 
-        pieces = SentencePieceProcessor(model_file=path)
+        pieces = SentencePieceProcessor(model_proto=data)
         return lambda texts: [array("I", ids).tobytes() for ids in pieces.encode(texts, num_threads=1)]
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_buffer(data)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode_all(texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    with open(path, encoding="utf-8") as file:
-        if not splits_at_words(json.load(file)):
-            return encode_all
+    if not splits_at_words(json.loads(data)):
+        return encode_all
     known: dict[str, bytes] = {}
 
     def encode(texts: list[str]) -> list[bytes]:
