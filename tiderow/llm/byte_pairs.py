@@ -16,6 +16,7 @@ from array import array
 from collections.abc import Iterable
 
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tiderow.llm.texts import map_texts
@@ -26,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED = 400_000
 #: Longer pieces are encoded each time and not remembered.
 LONGEST_REMEMBERED = 100
+ENCODER: dict = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -34,6 +36,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
+def shared_encoder(ranks: Broadcast, pattern: str) -> PrefixEncoder:
+    """The encoder of this process; later tasks know the pieces of earlier ones."""
+    if (ranks.value is not ENCODER.get("ranks")) or pattern != ENCODER.get("pattern"):
+        ENCODER.update(ranks=ranks.value, pattern=pattern, encoder=PrefixEncoder(ranks.value, pattern))
+    return ENCODER["encoder"]
+
+
 class PrefixEncoder:
     """Encodes pieces of text by the last valid token of each prefix."""
 
@@ -141,7 +150,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def start():
-        encoder = PrefixEncoder(ranks.value, pattern)
+        encoder = shared_encoder(ranks, pattern)
         return lambda texts: [encoder.encode(texts)]
 
     return map_texts(docs, start, [("ids", "binary")])
@@ -152,7 +161,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PA
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def start():
-        encoder = PrefixEncoder(ranks.value, pattern)
+        encoder = shared_encoder(ranks, pattern)
 
         def work(texts):
             encoded = encoder.encode(texts)
