@@ -39,16 +39,19 @@ def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int, int]:
     Tasks count for themselves; what reaches the driver is as long as the vocabulary.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, total, holding = 0, 0, np.zeros(1, np.int64)
+        docs, total, holding, seen = 0, 0, np.zeros(0, np.int32), np.zeros(0, np.int8)
         for batch in batches:
-            for ids in as_ids(batch.column(0)):
+            texts = as_ids(batch.column(0))
+            missing = max((int(ids.max()) for ids in texts), default=0) + 1 - len(seen)
+            if missing > 0:
+                holding, seen = np.pad(holding, (0, missing)), np.pad(seen, (0, missing))
+            for ids in texts:
                 docs, total = docs + 1, total + len(ids)
-                seen = np.bincount(ids) > 0
-                if len(seen) > len(holding):
-                    holding = np.pad(holding, (0, len(seen) - len(holding)))
-                holding[:len(seen)] += seen
+                seen[:] = 0
+                seen[ids] = 1
+                holding += seen
         at = np.flatnonzero(holding)
-        yield pa.RecordBatch.from_pydict({"id": np.append(at, [-1, -2]), "n": np.append(holding[at], [docs, total])})
+        yield pa.RecordBatch.from_pydict({"id": np.append(at, [-1, -2]), "n": np.append(holding[at].astype(np.int64), [docs, total])})
 
     counts = {r.id: r.n for r in tokens.select("ids").mapInArrow(run, "id bigint, n bigint")
               .groupBy("id").agg({"n": "sum"}).withColumnRenamed("sum(n)", "n").collect()}
@@ -64,9 +67,11 @@ class Index:
     def __init__(self, docs: list[np.ndarray], rarity: np.ndarray, mean_length: float):
         lengths = np.array([len(d) for d in docs])
         self.size = len(docs)
-        key = np.concatenate(docs).astype(np.uint64) * np.uint64(len(docs)) + np.repeat(np.arange(len(docs), dtype=np.uint64), lengths)
+        # Half as wide keys sort about twice as fast; any vocabulary up to two million ids fits.
+        kind = np.uint32 if len(rarity) * len(docs) < 1 << 32 else np.uint64
+        key = np.concatenate(docs).astype(kind) * kind(len(docs)) + np.repeat(np.arange(len(docs), dtype=kind), lengths)
         pairs, count = np.unique(key, return_counts=True)
-        term, self.doc = (pairs // np.uint64(len(docs))).astype(np.int64), (pairs % np.uint64(len(docs))).astype(np.int64)
+        term, self.doc = (x.astype(np.int64) for x in np.divmod(pairs, kind(len(docs))))
         norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths / max(1, mean_length))
         self.weight = rarity[term] * count * (SATURATION + 1) / (count + norm[self.doc])
         first = np.flatnonzero(np.diff(term, prepend=-1))

@@ -9,13 +9,17 @@ import re
 from array import array
 from collections.abc import Callable
 
+import tiktoken
 from pyspark.sql import SparkSession
 
+from tiderow.llm.byte_pairs import SPLIT_PATTERN
+
 #: Words that a task remembers before it starts anew, and the longest of them.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 100
 #: A byte-level tokenizer never joins a space to the character before it.
 WORD_START = re.compile(r"(?<=\S)(?= )")
+GAP = re.compile(r"\s ")
 
 Encode = Callable[[list[str]], list[bytes]]
 
@@ -52,6 +56,29 @@ def splits_at_words(config: dict) -> bool:
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added))
 
 
+def words_of(text: str) -> list[str]:
+    """Parts of a text that are encoded alone; all but the first begin with a space."""
+    if GAP.search(text) or text[:1] == " ":
+        return WORD_START.split(text)
+    return text.replace(" ", "\0 ").split("\0") if "\0" not in text else WORD_START.split(text)
+
+
+def merge_ranks(config: dict) -> dict[bytes, int] | None:
+    """Ids of a byte-level BPE vocabulary by the tokens' bytes, or none if its
+    merges don't come in the order of their ids."""
+    model = config["model"]
+    vocabulary, merges = model["vocab"], [m.split(" ") if isinstance(m, str) else m for m in model.get("merges", [])]
+    ids = [vocabulary.get(a + b, -1) for a, b in merges]
+    if model.get("type") != "BPE" or model.get("dropout") or model.get("ignore_merges") or ids != sorted(set(ids)):
+        return None
+    # Printable bytes stand for themselves; the others follow from U+0100 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"] for t in config.get("added_tokens") or []}
+    return {bytes(map(byte.__getitem__, token)): rank for token, rank in vocabulary.items() if token not in special}
+
+
 def load_encoder(data: bytes, is_model: bool) -> Encode:
     """Function from texts to their ids as little-endian unsigned 32-bit integers.
 
@@ -74,16 +101,28 @@ def load_encoder(data: bytes, is_model: bool) -> Encode:
     def encode_all(texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if not splits_at_words(json.loads(data)):
+    config = json.loads(data)
+    if not splits_at_words(config):
         return encode_all
+    special = [t["content"] for t in config.get("added_tokens") or []]
+    ranks = merge_ranks(config)
+    # The same vocabulary in the library that merges by rank, for single words.
+    by_rank = ranks and tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     known: dict[str, bytes] = {}
 
+    def learn(words: list[str]) -> None:
+        if by_rank:
+            plain = [w for w in words if not any(s in w for s in special)]
+            known.update((w, array("I", by_rank.encode_ordinary(w)).tobytes()) for w in plain)
+            words = [w for w in words if w not in known]
+        known.update(zip(words, encode_all(words), strict=True))
+
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > REMEMBERED:
             known.clear()
-        split = [WORD_START.split(text) for text in texts]
-        new = list({w for words in split for w in words if w not in known})
-        known.update(zip(new, encode_all(new), strict=True))
+        split = list(map(words_of, texts))
+        new = list(set().union(*split).difference(known))
+        learn(new)
         out = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
