@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tiderow.llm.byte_pairs import SPLIT_PATTERN
 
 #: Words that a task remembers before it starts anew, and the longest of them.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 LONGEST_REMEMBERED = 100
 #: A byte-level tokenizer never joins a space to the character before it.
 WORD_START = re.compile(r"(?<=\S)(?= )")
