@@ -43,7 +43,7 @@ def test_line_job_equals_batch(spark, scratch):
 
 
 def test_line_job_reports_counters_in_progress(spark, tmp_path):
-    stream = read_capture_stream(spark, tables_dir("sf0.001"), "source_records.parquet")
+    stream = read_capture_stream(spark, tables_dir("sf0.001") + "/source_records.parque[t]")
     query = SL.start_line_job(spark, stream, str(tmp_path / "out"), str(tmp_path / "ck"))
     observed = [p["observedMetrics"][SL.COUNTERS] for p in query.recentProgress
                 if SL.COUNTERS in p.get("observedMetrics", {})]

@@ -15,8 +15,8 @@ that names a real instant; otherwise it is the record time, and an existing
 but invalid ``@timestamp`` earns the tag ``_timestampparsefailure``.
 
 Parsing uses Spark's variant type (``try_parse_json``), which is strict about
-duplicate field names.  Its parser stops after the first complete value, so
-:func:`single_value` rejects trailing text (``{"a":1}}``, ``[1],[2]``).
+duplicate field names; :func:`one_value` also rejects text after the value
+(``{"a":1}}``, ``[1],[2]``).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIMESTAMP_FIELD = "@timestamp"
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 JSON_SPACE = " \t\n\r"
 
 DEFAULT_TYPE = "log"
@@ -64,67 +64,39 @@ def as_double(value: Column) -> Column:
 def as_integral_long(value: Column) -> Column:
     """A JSON number with an integral value that fits a 64-bit integer, else null."""
     as_long = F.try_variant_get(value, "$", "bigint")
-    exact = as_long.cast("double") == F.try_variant_get(value, "$", "double")
+    # A decimal may differ from an integer by less than a double can tell.
+    exact = F.when(F.schema_of_variant(value).startswith("DECIMAL"),
+                   F.try_variant_get(value, "$", "string").rlike(r"\A-?\d+(\.0+)?\z")
+                   ).otherwise(as_long.cast("double") == F.try_variant_get(value, "$", "double"))
     return F.when((json_kind(value) == "number") & exact, as_long)
 
 
+def one_value(text: Column) -> Column:
+    """The JSON value that ``text`` holds, or null if it holds anything else.
+
+    The parser stops after the first value, so the text is parsed inside a list
+    and inside an object: only one whole value leaves both valid and gives the
+    list one element.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(listed) == 1) & named.isNotNull(), F.get(listed, F.lit(0)))
+
+
 def parsed_columns(text: Column) -> dict[str, Column]:
-    """Columns to add before :func:`checked_parse`: the raw parse of the text
-    and its first and last non-space characters.
+    """Columns to add before :func:`events_of`: the parsed text and its first
+    and last non-space characters.
 
     Parsing happens once per value in this projection; expressions built on
     ``try_parse_json`` inside conditionals or generators would parse the text
     once per reference.
     """
     trimmed = F.btrim(text, F.lit(JSON_SPACE))
-    return {"_raw": F.try_parse_json(text),
+    return {"_parsed": one_value(text),
             "_first": F.substring(trimmed, 1, 1),
             "_last": F.substring(trimmed, -1, 1)}
 
 
-def checked_parse(text: Column) -> Column:
-    """``_raw`` unless it is a container followed by trailing text (then null)."""
-    raw, first, last = F.col("_raw"), F.col("_first"), F.col("_last")
-    container = raw.isNotNull() & (((first == "{") & (last == "}")) | ((first == "[") & (last == "]")))
-    return F.when(container & ~single_value(text, raw), F.lit(None).cast("variant")).otherwise(raw)
-
-
-# A JSON string literal, written as an unrolled loop with possessive
-# quantifiers: no backtracking and no recursion per character (long texts
-# would overflow the stack otherwise).
-STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# Everything but braces and brackets outside string literals, in one pass.
-NOT_BRACKETS = STRING_LITERAL + r'|[^\[\]{}"]++'
-PAIR_ROUNDS = 4
-
-
-def _opener_count(text: Column, ch: str) -> Column:
-    skeleton = F.regexp_replace(text, STRING_LITERAL, "")
-    return F.length(skeleton) - F.length(F.replace(skeleton, F.lit(ch), F.lit("")))
-
-
-def single_value(text: Column, parsed: Column) -> Column:
-    """True when a container text holds one JSON value and nothing after it.
-
-    Outside string literals, keep only braces and brackets.  If the text is one
-    value, the brackets inside its outermost pair form a well-nested word;
-    anything after the first value adds a closer at depth zero.  A few rounds
-    of deleting adjacent ``{}``/``[]`` pairs decide almost every text: nothing
-    left means one value, a leading closer means trailing text.  Deeper
-    leftovers compare opener counts with the parser's own serialisation.
-    """
-    brackets = F.regexp_replace(text, NOT_BRACKETS, "")
-    rest = F.substring(brackets, F.lit(2), F.length(brackets) - F.lit(2))
-    for _ in range(PAIR_ROUNDS):
-        rest = F.replace(F.replace(rest, F.lit("{}"), F.lit("")), F.lit("[]"), F.lit(""))
-    canonical = F.to_json(parsed)
-    same_openers = ((_opener_count(text, "{") == _opener_count(canonical, "{"))
-                    & (_opener_count(text, "[") == _opener_count(canonical, "[")))
-    return (F.when(rest == "", F.lit(True))
-            .when(rest.startswith("}") | rest.startswith("]"), F.lit(False))
-            .otherwise(same_openers))
-
-
 def element_column() -> Column:
     """The elements of a parsed top-level array (null for anything else)."""
     parsed = F.col("_parsed")
@@ -133,9 +105,8 @@ def element_column() -> Column:
 
 
 def events_of(text: Column) -> Column:
-    """Array of ``struct(pos, body, doc, failed)`` from the columns ``_parsed``
-    (:func:`checked_parse`), ``_first``, ``_last`` and ``_elements``
-    (:func:`element_column`).
+    """Array of ``struct(pos, body, doc, failed)`` from the columns of
+    :func:`parsed_columns` and ``_elements`` (:func:`element_column`).
 
     ``body`` is the event's variant (null for failures) and ``doc`` its JSON
     text: the original text for a top-level object, a re-serialisation for

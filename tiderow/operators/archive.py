@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiderow.functions.events import (DECORATION_TAGS, JSON_FAILURE_TAG, TIMESTAMP_FAILURE_TAG,
-                                      as_double, as_integral_long, field)
+                                      as_double, as_integral_long, field, one_value)
 
 INDEX_PREFIX = "video-metrics-"
 DAY_FORMAT = "yyyy.MM.dd"
@@ -129,22 +129,23 @@ def tag_counts(archive: DataFrame) -> DataFrame:
             .groupBy("day", "tag").agg(F.count(F.lit(1)).alias("events")))
 
 
-def _doc_field(name: str) -> Column:
-    """A top-level field of the stored ``doc`` text as a variant (null unless doc is an object)."""
-    doc = F.col("doc")
-    is_object = F.btrim(doc, F.lit(" \t\n\r")).startswith("{")
-    return F.when(is_object, field(F.try_parse_json(doc), name))
+def _with_field(archive: DataFrame, name: str) -> DataFrame:
+    """Add ``_field``, a top-level field of ``doc`` as a variant (null unless doc is
+    one JSON object).  The text is parsed in a step of its own, once."""
+    is_object = F.btrim(F.col("doc"), F.lit(" \t\n\r")).startswith("{")
+    return (archive.withColumn("_body", F.when(is_object, one_value(F.col("doc"))))
+            .withColumn("_field", field(F.col("_body"), name)).drop("_body"))
 
 
 def field_as_long(archive: DataFrame, name: str) -> DataFrame:
     """Every stored row with ``value``: the field as a 64-bit integer when it is an
     integral JSON number in range, else null."""
-    return archive.select(*EVENT_ID, "day", as_integral_long(_doc_field(name)).alias("value"))
+    return _with_field(archive, name).select(*EVENT_ID, "day", as_integral_long(F.col("_field")).alias("value"))
 
 
 def field_values(archive: DataFrame, name: str) -> DataFrame:
     """Stored rows whose doc has the field as a JSON number, with ``value`` as a double."""
-    return (archive.withColumn("value", as_double(_doc_field(name)))
+    return (_with_field(archive, name).withColumn("value", as_double(F.col("_field"))).drop("_field")
             .where(F.col("value").isNotNull()))
 
 

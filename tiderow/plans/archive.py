@@ -40,7 +40,8 @@ def archive_compact(spark: SparkSession, tables_dir: str, out_dir: str | None =
     rewritten = A.one_copy_per_event(archive.join(touched, "day", "left_semi"))
     rewritten.write.partitionBy("day").parquet(f"{out}/days")
     kept = archive.join(touched, "day", "left_anti").select(*A.ARCHIVE_COLUMNS)
-    return kept.unionByName(spark.read.parquet(f"{out}/days").select(*A.ARCHIVE_COLUMNS))
+    # Without copies nothing was written, so the schema can't come from the files.
+    return kept.unionByName(spark.read.schema(kept.schema).parquet(f"{out}/days").select(*A.ARCHIVE_COLUMNS))
 
 
 def archive_retention(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

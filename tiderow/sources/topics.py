@@ -35,31 +35,34 @@ def read_capture(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def read_capture_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a folder of capture files, oldest files first.
 
     Stands in for a topic read from the earliest offset: every file present
     or added later is processed once, and the checkpoint remembers which.
-    ``file_glob`` limits the files read (for a folder holding several tables).
+    ``path`` is a folder or a pattern of files and folders.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("latestFirst", "false")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def read_kafka_stream(spark: SparkSession, brokers: str, topic: str,
                       starting_offsets: str = "earliest",
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Live topic read with the Kafka connector, from the earliest offset by default."""
+                      max_offsets_per_trigger: int | None = None,
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """Live topic read with the Kafka connector, from the earliest offset by default.
+
+    ``options`` are passed on, such as ``kafka.security.protocol``.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
               .option("failOnDataLoss", "true"))
+    if options:
+        reader = reader.options(**options)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load().select(*[F.col(f.name) for f in ENVELOPE_SCHEMA.fields])

@@ -7,10 +7,10 @@ the timer still equals the current deadline.  Time is the watermark, so rows
 later than the watermark delay are dropped before they reach the processor;
 that is the price of live timers (the batch replay keeps every row).
 
-Records of one key are applied in arrival order ``(partition, offset)`` across
-all of the key's rows in a micro-batch.  Captured copies of a record are skipped:
-per key the processor remembers the highest offset applied per partition,
-and topic partitions deliver offsets in increasing order.
+Arrival order is ``(partition, offset)``; the rows of a key are folded in one
+pass, whatever their number.  Captured copies of a record are dropped before,
+within the watermark delay, so no record is taken for a copy because of its
+offset.  A key reports again when records arrive after a report.
 """
 
 from __future__ import annotations
@@ -38,13 +38,11 @@ OUTPUT_SCHEMA = "key string, count long, deadline_ms long, fired_at_watermark_ms
 class KeyTimeoutProcessor(StatefulProcessor):
     """Count records per key and report ``key:count`` when the key's deadline passes.
 
-    One value state per key holds the count, last-modified time, registered
-    deadline and the highest offset applied per topic partition, so a key
-    costs one state read and one write per micro-batch.
+    One value state per key holds the count, last-modified time and registered
+    deadline, so a key costs one state read and one write per micro-batch.
     """
 
-    STATE_SCHEMA = ("count long, last_modified_ms long, deadline_ms long, "
-                    "partitions array<int>, offsets array<long>")
+    STATE_SCHEMA = "count long, last_modified_ms long, deadline_ms long"
 
     def __init__(self, timeout_ms: int = TIMEOUT_MS):
         self.timeout_ms = timeout_ms
@@ -54,43 +52,39 @@ class KeyTimeoutProcessor(StatefulProcessor):
         self.state = handle.getValueState("state", self.STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
-        records = sorted((r.partition, r.offset, r.event_ms, r.payload) for r in rows)
-        current = self.state.get()
-        if current is None:
-            count = last_ms = deadline = None
-            applied = {}
-        else:
-            count, last_ms, deadline = current[0], current[1], current[2]
-            applied = dict(zip(current[3], current[4]))
-        for partition, offset, event_ms, payload in records:
-            if offset <= applied.get(partition, -1):
-                continue  # a captured copy of a record already applied
-            applied[partition] = offset
-            if count is None:
-                count, last_ms = 0, event_ms
-            else:
-                count += 1
-            if payload == "":
-                count += 1
-                last_ms = event_ms
-        if count is None:
+        # One pass in any order: only the first record and the last empty payload matter.
+        added, first, last_empty = 0, None, None
+        for r in rows:
+            at = (r.partition, r.offset, r.event_ms)
+            added += 1 + r.is_empty
+            if first is None or at < first:
+                first = at
+            if r.is_empty and (last_empty is None or at > last_empty):
+                last_empty = at
+        if first is None:
             return iter([])
+        current = self.state.get()
+        # The very first record of a key starts the count at zero.
+        count, last_ms, deadline = current if current is not None else (-1, first[2], None)
+        if last_empty is not None:
+            last_ms = last_empty[2]
         new_deadline = last_ms + self.timeout_ms
         if deadline != new_deadline:
             if deadline is not None:
                 self.handle.deleteTimer(deadline)
             self.handle.registerTimer(new_deadline)
-        keys = sorted(applied)
-        self.state.update((count, last_ms, new_deadline, keys, [applied[k] for k in keys]))
+        self.state.update((count + added, last_ms, new_deadline))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
         fired = expiredTimerInfo.getExpiryTimeInMs()
         current = self.state.get()
-        if current is None or fired != current[1] + self.timeout_ms:
+        if current is None or fired != current[2]:
             return iter([])
+        # Without a deadline, the key's next record registers one anew.
         name, count = key[0], current[0]
+        self.state.update((count, current[1], None))
         return iter([Row(key=name, count=count, deadline_ms=fired,
                          fired_at_watermark_ms=timerValues.getCurrentWatermarkInMs(),
                          value=f"{name}:{count}")])
@@ -102,11 +96,12 @@ class KeyTimeoutProcessor(StatefulProcessor):
 def key_timeout_stream(records: DataFrame, watermark_delay: str = "10 minutes",
                        timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     """Streaming DataFrame of fired timeouts for a stream of topic records."""
-    decoded = records.select("partition", "offset", "timestamp", L.decode_utf8(F.col("value")).alias("line"))
+    once = (records.withWatermark("timestamp", watermark_delay)
+            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    decoded = once.select("partition", "offset", "timestamp", L.decode_utf8(F.col("value")).alias("line"))
     accepted = L.split_lines(decoded).where(F.col("outcome") != L.REJECTED)
-    keyed = (accepted.withWatermark("timestamp", watermark_delay)
-             .select("key", "partition", "offset", "timestamp", "payload",
-                     L.epoch_ms(F.col("timestamp")).alias("event_ms")))
+    keyed = accepted.select("key", "partition", "offset", "timestamp", (F.col("payload") == "").alias("is_empty"),
+                            L.epoch_ms(F.col("timestamp")).alias("event_ms"))
     return keyed.groupBy("key").transformWithState(
         statefulProcessor=KeyTimeoutProcessor(timeout_ms), outputStructType=OUTPUT_SCHEMA,
         outputMode="Append", timeMode="EventTime")
