@@ -21,6 +21,8 @@ duplicate field names; :func:`one_value` also rejects text after the value
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -141,11 +143,11 @@ def event_time(body: Column, record_ts: Column) -> tuple[Column, Column]:
     return F.coalesce(valid, record_ts), raw.isNotNull() & valid.isNull()
 
 
-def own_type(body: Column) -> Column:
-    """The event's own non-empty string ``type``, else ``log``."""
+def own_type(body: Column, default: str = DEFAULT_TYPE) -> Column:
+    """The event's own non-empty string ``type``, else ``default``."""
     raw = field(body, "type")
     text = F.when(json_kind(raw) == "string", F.try_variant_get(raw, "$", "string"))
-    return F.when(text != "", text).otherwise(F.lit(DEFAULT_TYPE))
+    return F.when(text != "", text).otherwise(F.lit(default))
 
 
 def own_tags(body: Column) -> Column:
@@ -160,9 +162,10 @@ def own_tags(body: Column) -> Column:
             .otherwise(F.array().cast("array<string>")))
 
 
-def decorated_tags(own: Column, json_failed: Column, ts_failed: Column) -> Column:
+def decorated_tags(own: Column, json_failed: Column, ts_failed: Column,
+                   tags: Sequence[str] = DECORATION_TAGS) -> Column:
     """Own tags, then failure tags, then the decoration tags, in that order."""
     failures = F.concat(
         F.when(json_failed, F.array(F.lit(JSON_FAILURE_TAG))).otherwise(F.array().cast("array<string>")),
         F.when(ts_failed, F.array(F.lit(TIMESTAMP_FAILURE_TAG))).otherwise(F.array().cast("array<string>")))
-    return F.concat(own, failures, F.array(*[F.lit(t) for t in DECORATION_TAGS]))
+    return F.concat(own, failures, F.array(*[F.lit(t) for t in tags]).cast("array<string>"))
