@@ -45,6 +45,6 @@ def test_prefix_scan_matches_brute_force(spark, seed, block, exclusive, shape):
     got = prefix_scan(df, by=["g"], blocks=[F.floor(F.col("pos") / block)], order=["pos"],
                       sums={"s": F.col("v")}, maxes={"m": F.col("v")}, lasts={"l": F.col("w")},
                       firsts={"f": F.col("v")}, nexts={"n": F.col("v")}, exclusive=exclusive,
-                      levels=levels, fanout=fanout, max_window_rows=0)
+                      levels=levels, fanout=fanout)
     result = {(r.g, r.pos): (r.s, r.m, r.l, r.f, r.n) for r in got.collect()}
     assert result == brute(rows, exclusive)

@@ -85,6 +85,11 @@ def one_value(text: Column) -> Column:
     return F.when((F.size(listed) == 1) & named.isNotNull(), F.get(listed, F.lit(0)))
 
 
+def one_object(text: Column) -> Column:
+    """The JSON object that ``text`` holds, or null if it holds anything else."""
+    return F.when(F.btrim(text, F.lit(JSON_SPACE)).startswith("{"), one_value(text))
+
+
 def parsed_columns(text: Column) -> dict[str, Column]:
     """Columns to add before :func:`events_of`: the parsed text and its first
     and last non-space characters.
@@ -143,10 +148,15 @@ def event_time(body: Column, record_ts: Column) -> tuple[Column, Column]:
     return F.coalesce(valid, record_ts), raw.isNotNull() & valid.isNull()
 
 
+def string_field(body: Column, name: str) -> Column:
+    """A top-level field if it is a JSON string, else null."""
+    raw = field(body, name)
+    return F.when(json_kind(raw) == "string", F.try_variant_get(raw, "$", "string"))
+
+
 def own_type(body: Column, default: str = DEFAULT_TYPE) -> Column:
     """The event's own non-empty string ``type``, else ``default``."""
-    raw = field(body, "type")
-    text = F.when(json_kind(raw) == "string", F.try_variant_get(raw, "$", "string"))
+    text = string_field(body, "type")
     return F.when(text != "", text).otherwise(F.lit(default))
 
 

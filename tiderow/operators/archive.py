@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiderow.functions.events import (DECORATION_TAGS, JSON_FAILURE_TAG, TIMESTAMP_FAILURE_TAG,
-                                      as_double, as_integral_long, field, one_value)
+                                      as_double, as_integral_long, field, one_object)
 
 INDEX_PREFIX = "video-metrics-"
 DAY_FORMAT = "yyyy.MM.dd"
@@ -29,39 +29,45 @@ def index_name(day: Column, prefix: str = INDEX_PREFIX) -> Column:
     return F.concat(F.lit(prefix), F.date_format(day, DAY_FORMAT))
 
 
+def repeated_ids(archive: DataFrame) -> DataFrame:
+    """Ids of the events stored more than once.  Only ids are read and shuffled."""
+    return archive.groupBy(*EVENT_ID).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*EVENT_ID)
+
+
 def duplicates(archive: DataFrame) -> DataFrame:
     """Events stored more than once: copies, whether all copies agree, and their days.
 
-    Three partially aggregated steps (distinct contents, per day, per event)
-    instead of collecting copies: a hot event never lands whole in one task.
+    Whole rows are compared only for repeated ids, in three partially aggregated
+    steps (distinct contents, per day, per event) instead of collecting copies:
+    a hot event never lands whole in one task.
     """
     content = F.struct(*[F.col(c) for c in ARCHIVE_COLUMNS if c not in EVENT_ID])
-    variants = archive.groupBy(*EVENT_ID, "day", content.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    copies = archive.join(repeated_ids(archive), EVENT_ID, "left_semi")
+    variants = copies.groupBy(*EVENT_ID, "day", content.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     per_day = variants.groupBy(*EVENT_ID, "day").agg(F.sum("_n").alias("_n"),
                                                      F.count(F.lit(1)).alias("_variants"))
     per_event = per_day.groupBy(*EVENT_ID).agg(F.sum("_n").alias("copies"),
                                                F.sum("_variants").alias("_variants"),
                                                F.count(F.lit(1)).alias("days"))
-    return (per_event.where(F.col("copies") > 1)
+    return (per_event
             .select(*EVENT_ID, "copies", (F.col("_variants") == 1).alias("identical"), "days"))
 
 
 def days_with_copies(archive: DataFrame) -> DataFrame:
-    """Days holding at least one stored copy of an event stored more than once.
-
-    One aggregation per event: its row count and the set of its days (at most
-    one entry per calendar day, so bounded however hot the event).
-    """
-    per_event = archive.groupBy(*EVENT_ID).agg(F.count(F.lit(1)).alias("_n"),
-                                                F.collect_set("day").alias("_days"))
-    return per_event.where(F.col("_n") > 1).select(F.explode("_days").alias("day")).distinct()
+    """Days holding at least one stored copy of an event stored more than once."""
+    return archive.join(repeated_ids(archive), EVENT_ID, "left_semi").select("day").distinct()
 
 
 def one_copy_per_event(rows: DataFrame) -> DataFrame:
-    """Keep one whole stored row per event (all columns from the same copy)."""
+    """Keep one whole stored row per event (all columns from the same copy).
+
+    Rows without copies pass through; only the others are grouped.
+    """
     content = F.struct(*[F.col(c) for c in ARCHIVE_COLUMNS if c not in EVENT_ID])
-    return (rows.groupBy(*EVENT_ID).agg(F.min(content).alias("_row"))
-            .select(*EVENT_ID, "_row.*").select(*ARCHIVE_COLUMNS))
+    repeated = repeated_ids(rows)
+    chosen = (rows.join(repeated, EVENT_ID, "left_semi").groupBy(*EVENT_ID).agg(F.min(content).alias("_row"))
+              .select(*EVENT_ID, "_row.*").select(*ARCHIVE_COLUMNS))
+    return rows.join(repeated, EVENT_ID, "left_anti").select(*ARCHIVE_COLUMNS).unionByName(chosen)
 
 
 def retention(archive: DataFrame, keep_days: int = 7) -> DataFrame:
@@ -132,8 +138,7 @@ def tag_counts(archive: DataFrame) -> DataFrame:
 def _with_field(archive: DataFrame, name: str) -> DataFrame:
     """Add ``_field``, a top-level field of ``doc`` as a variant (null unless doc is
     one JSON object).  The text is parsed in a step of its own, once."""
-    is_object = F.btrim(F.col("doc"), F.lit(" \t\n\r")).startswith("{")
-    return (archive.withColumn("_body", F.when(is_object, one_value(F.col("doc"))))
+    return (archive.withColumn("_body", one_object(F.col("doc")))
             .withColumn("_field", field(F.col("_body"), name)).drop("_body"))
 
 

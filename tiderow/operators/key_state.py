@@ -80,10 +80,11 @@ def key_state_trace(accepted: DataFrame, block: int = DEFAULT_BLOCK,
 
 def _running_state(accepted: DataFrame, block: int, dedupe: bool,
                    with_next: bool = False) -> DataFrame:
-    empty = F.col("payload") == ""
+    # Of the payload only its emptiness matters, so no text is shuffled or stored.
+    empty = F.col("_empty")
     ms = epoch_ms(F.col("timestamp"))
     scanned = prefix_scan(
-        accepted.select("key", "topic", "partition", "offset", "timestamp", "payload"),
+        accepted.select("key", "topic", "partition", "offset", "timestamp", (F.col("payload") == "").alias("_empty")),
         by=["key"],
         blocks=[F.col("partition"), F.floor(F.col("offset") / block)],
         order=ARRIVAL,

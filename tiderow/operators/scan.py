@@ -9,12 +9,14 @@ task, so one hot key or one large topic partition becomes one straggler.
    every row its running values within the block and its block's totals;
 2. that result is checkpointed to the session's checkpoint folder, so the
    input is read, decoded and shuffled once and the lineage is cut;
-3. the head row of every block carries the block totals; a window over
-   these (small) block rows carries the totals of all earlier blocks forward;
+3. the head row of every block carries the block totals; these (few and
+   small) rows are scanned in the same way over *super-blocks*, which carries
+   the totals of all earlier blocks forward;
 4. a join on (group, block) adds the carried values to every row -- the
    planner broadcasts the block table when its measured size allows.
 
-No task ever holds more than one block of rows plus block summaries.
+The plan is the same at every size.  No task ever holds more than one block of
+rows, one super-block of block rows, or a group's super-blocks.
 
 Supported running values, each evaluated over the rows *up to and including*
 the current one unless ``exclusive`` is set:
@@ -36,10 +38,8 @@ from pyspark.sql import functions as F
 from tiderow.session import checkpoint_root
 
 DEFAULT_BLOCK = 1 << 16
-# Blocks per super-block when the block table is itself scanned in blocks.
+# Blocks per super-block.
 FANOUT = 1 << 10
-# Largest block table of one group carried by a single window task.
-MAX_WINDOW_ROWS = 1 << 20
 
 
 def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
@@ -52,8 +52,7 @@ def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
                 dedupe: Sequence[str] | None = None,
                 materialize: bool = True,
                 levels: int = 2,
-                fanout: int = FANOUT,
-                max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+                fanout: int = FANOUT) -> DataFrame:
     """Add running values to ``df``.
 
     ``blocks`` are expressions that are non-decreasing along ``order`` within
@@ -65,11 +64,10 @@ def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
     ``materialize`` the block pass is recomputed for the summaries (for
     callers that cannot write to the checkpoint folder).
 
-    With ``levels`` > 1 and a group with more than ``max_window_rows`` blocks
-    (counted on the checkpointed block table), the block table is carried by
-    the same procedure over super-blocks of ``fanout`` blocks, so a hot
-    group's block rows are not sorted in one task either: the top level holds
-    about ``offsets / (block * fanout ** (levels - 1))`` rows per group.
+    With ``levels`` > 1 the block table is carried by the same procedure over
+    super-blocks of ``fanout`` blocks, so a hot group's block rows are not
+    sorted in one task either: the top level holds about
+    ``offsets / (block * fanout ** (levels - 1))`` rows per group.
     """
     sums, maxes, lasts = sums or {}, maxes or {}, lasts or {}
     firsts, nexts = firsts or {}, nexts or {}
@@ -124,13 +122,9 @@ def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
 
     # Pass 2: carry the totals of earlier blocks (block rows only).
     heads = local.where(F.col(head))
-    deep = levels > 1
-    if deep and materialize:
-        widest = heads.groupBy(*by).count().agg(F.max("count")).first()[0]
-        deep = (widest or 0) > max_window_rows
     carry = {"cs_": (sums, "bs_"), "cm_": (maxes, "bm_"), "cl_": (lasts, "bl_"),
              "cf_": (firsts, "lf_"), "cn_": (nexts, "lf_")}
-    if deep:
+    if levels > 1:
         # The block table is scanned in super-blocks, exclusively: each block
         # sees the blocks before it.  An empty sum is 0 where the window form
         # gives null; both mean "nothing earlier" below.
@@ -141,8 +135,7 @@ def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
         scanned = prefix_scan(
             heads.select(*by, *blk, *dict.fromkeys(keep)), by=by, blocks=super_blocks, order=blk,
             sums=spec["cs_"], maxes=spec["cm_"], lasts=spec["cl_"], firsts=spec["cf_"],
-            nexts=spec["cn_"], exclusive=True, materialize=False, levels=levels - 1, fanout=fanout,
-            max_window_rows=max_window_rows)
+            nexts=spec["cn_"], exclusive=True, materialize=False, levels=levels - 1, fanout=fanout)
         carried = scanned.select(*by, *blk, *[c for c in scanned.columns
                                                 if c.startswith(tuple(tag + k for k in carry))])
     else:

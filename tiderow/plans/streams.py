@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiderow.session import run_folder
 from tiderow.sources.topics import read_capture_stream
+from tiderow.streaming import dead_letters as SD
 from tiderow.streaming import index as SI
 from tiderow.streaming import lines as SL
 from tiderow.streaming import timeouts as ST
@@ -45,6 +46,16 @@ def index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
         "partition", "offset", "pos", "event_ts", "doc", "message", "type", "tags", "index_name", "day")
 
 
+def dead_letter_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records that neither the line job nor the indexing job can use, as records of
+    topic ``missing`` with their origin and the reason."""
+    out = out_dir or run_folder(spark, "dead_letter_job")
+    lines = read_capture_stream(spark, f"{tables_dir}/{SOURCE_FILE}")
+    events = read_capture_stream(spark, f"{tables_dir}/{DESTINATION_FILE}")
+    SD.start_dead_letter_job(spark, lines, events, f"{out}/checkpoint", out=f"{out}/missing")
+    return spark.read.parquet(f"{out}/missing")
+
+
 def key_timeouts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live key timeouts fired by the watermark."""
     out = out_dir or run_folder(spark, "key_timeouts_stream")

@@ -68,6 +68,19 @@ def read_kafka_stream(spark: SparkSession, brokers: str, topic: str,
     return reader.load().select(*[F.col(f.name) for f in ENVELOPE_SCHEMA.fields])
 
 
+def kafka_rows(records: DataFrame) -> DataFrame:
+    """Rows for Spark's Kafka sink: topic, key and value; other columns but the
+    timestamp become headers, as text."""
+    others = [c for c in records.columns if c not in ("topic", "key", "value", "timestamp")]
+    headers = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in others])
+    return records.select("topic", "key", "value", *([headers.alias("headers")] if others else []))
+
+
+def write_kafka(records: DataFrame, brokers: str, options: dict[str, str] | None = None) -> None:
+    """Write records to the topics they name, with the caller's client ``options``."""
+    kafka_rows(records).write.format("kafka").option("kafka.bootstrap.servers", brokers).options(**options or {}).save()
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 

@@ -19,10 +19,13 @@ from tiderow.streaming.common import prepare, run
 
 
 def start_index_job(spark: SparkSession, records: DataFrame, table: str, checkpoint: str,
-                    trigger: str | None = None):
-    """Index a stream of destination records into a day-partitioned table."""
+                    trigger: str | None = None, dedupe: bool = True):
+    """Index a stream of destination records into a day-partitioned table.
+
+    ``dedupe`` drops captured copies, which keeps one state entry per record; a
+    live topic gives each record once, so turn it off there."""
     prepare(spark)
-    events = V.index_events(records)  # drops copies statefully, then parses
+    events = V.index_events(records, dedupe)
     return run(events.writeStream.format("parquet").outputMode("append")
                .partitionBy("day").option("path", table), checkpoint, trigger)
 

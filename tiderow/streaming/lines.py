@@ -26,16 +26,18 @@ from tiderow.streaming.common import prepare, run
 COUNTERS = "line_counters"
 
 
-def _classified_stream(records: DataFrame) -> DataFrame:
+def _classified_stream(records: DataFrame, dedupe: bool) -> DataFrame:
+    """Split lines.  ``dedupe`` drops captured copies, which keeps one state entry
+    per record; a live topic gives each record once, so turn it off there."""
     decoded = records.select(*RECORD_ID, "timestamp", L.decode_utf8(F.col("value")).alias("line"))
-    return L.split_lines(decoded.dropDuplicates(RECORD_ID))  # state keyed by record id
+    return L.split_lines(decoded.dropDuplicates(RECORD_ID) if dedupe else decoded)
 
 
 def start_line_job(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
-                   label: str = PRINT_LABEL, trigger: str | None = None):
+                   label: str = PRINT_LABEL, trigger: str | None = None, dedupe: bool = True):
     """Run the line job on a streaming DataFrame of topic records."""
     prepare(spark)
-    classified = _classified_stream(records)
+    classified = _classified_stream(records, dedupe)
     value = L.upper_full(F.col("payload"))
     rows = classified.select(
         "partition", "offset", "outcome",
@@ -76,10 +78,10 @@ def line_job_counters(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_line_state_job(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
-                         trigger: str | None = None):
+                         trigger: str | None = None, dedupe: bool = True):
     """Keep the per-key state of the line job and upsert changed keys per micro-batch."""
     prepare(spark)
-    accepted = _classified_stream(records).where(F.col("outcome") != L.REJECTED)
+    accepted = _classified_stream(records, dedupe).where(F.col("outcome") != L.REJECTED)
     empty = F.col("payload") == ""
     ms = L.epoch_ms(F.col("timestamp"))
     order = L.arrival_order(F.col("partition"), F.col("offset"))
