@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from conftest import tables_dir
 from tiderow.operators import archive as A
 from tiderow.operators import lines as L
+from tiderow.operators.resume import records_before, records_from
 from tiderow.sources.topics import read_capture
 
 
@@ -47,3 +48,11 @@ def test_counters_shuffle_only_ids_and_outcome(spark):
     exchanges = [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 1
     assert "value" not in plan_text(df).split("Exchange hashpartitioning")[0].split("\n")[-1]
+
+
+def test_restart_offsets_reach_the_scan(spark):
+    root = tables_dir("sf0.001")
+    starts = spark.createDataFrame([("source", 0, 77)], "topic string, partition int, committed_offset long")
+    for chosen in (records_from, records_before):
+        plan = plan_text(chosen(read_capture(spark, f"{root}/source_records.parquet"), starts))
+        assert "offset" in plan.split("PushedFilters: [")[1].split("]")[0]
