@@ -38,6 +38,14 @@ def test_near_vectors_equal_brute_force(spark):
     assert not near_vectors(rows.where("false")).count()
 
 
+def test_rows_with_one_vector_link_with_each_other(spark):
+    same, close, far = [1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [-3.0, 1.0, 0.0]
+    rows = [*((i, same) for i in range(5, 3000)), (1, close), (2, far), (3, [0.0] * 3), (4, [0.0] * 3), (None, same)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found}
+    assert got == {i: (2995, 1, False) for i in range(5, 3000)} | {1: (2995, 1, True)} | {i: (0, i, True) for i in (2, 3, 4)}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rows, values = vectors(spark)
     got = nearest_vectors(rows, F.col("vec_id") % 20 == 0, 5).collect()

@@ -9,8 +9,10 @@ The work follows the data in three ways.  Equal sets are one class from the
 start, however many documents share them.  Within a bucket, a text that was
 reached is never compared again with the others that were, so a group of
 copies costs about one pass per round, and only a spanning set of links leaves
-it.  Buckets beyond a block are cut into blocks, and every pair of blocks is
-compared, so nothing is lost and no task holds a whole hot bucket.
+it.  Buckets beyond a block are cut into blocks that share a few texts, through
+which a large group of copies grows together at once; only the texts outside
+it then meet the other blocks.  So nothing is lost, no task holds a whole hot
+bucket, and a hot bucket of copies is read about once.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ BAND_ROWS = 4
 BUCKET_BLOCK = 1024
 #: Shingles of a cluster that one task holds.
 CLUSTER_BLOCK = 2_000_000
+#: One text in so many of a block is in all blocks of its group.
+SHARED_EVERY = 64
 #: Bytes of text that are hashed at once.
 CHUNK = 1 << 20
 
@@ -139,20 +143,8 @@ def spanning_links(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray
     return a, b
 
 
-def in_blocks(df: DataFrame, key: str, blocks: Column, member: Column) -> DataFrame:
-    """One row per group of ``key`` with ``members``; a group with more than one
-    block comes as one row per pair of its blocks."""
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    return (df.withColumn("blocks", blocks.cast("bigint")).withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-            # Among several blocks, a block meets itself in its pairs with the others.
-            .where("blocks = 1 or own <> other")
-            .groupBy(key, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-            .agg(F.collect_list(member).alias("members")).select("members"))
-
-
-def link_groups(groups: DataFrame, near_of: Callable[[pa.Array], Callable]) -> DataFrame:
-    """Spanning links ``a, b`` of groups from :func:`in_blocks`."""
+def link_groups(members: DataFrame, near_of: Callable[[pa.Array], Callable]) -> DataFrame:
+    """Spanning links ``a, b`` between ``doc_id, data`` rows that share ``key`` and one of their ``cells``."""
     def run(batches):
         for batch in batches:
             a, b = [], []
@@ -163,11 +155,46 @@ def link_groups(groups: DataFrame, near_of: Callable[[pa.Array], Callable]) -> D
                 b += found[1]
             yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    conf = groups.sparkSession.conf
-    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(32 << 20))
+    groups = (members.withColumn("cell", F.explode("cells")).groupBy("key", "cell")
+              .agg(F.collect_list(F.struct("doc_id", "data")).alias("members")).select("members"))
+    members.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(32 << 20))
     return groups.mapInArrow(run, "a bigint, b bigint")
 
 
+def group_components(filed: DataFrame, with_data: Callable[[DataFrame], DataFrame], near_of: Callable) -> DataFrame:
+    """``id, component`` of texts that near pairs within groups connect.
+
+    ``filed`` has ``doc_id, key, blocks``: the group of a text and the number of
+    blocks it is cut into.  ``with_data`` adds the column ``data`` that ``near_of``
+    compares.  Texts first meet those of their own block and the texts that all
+    blocks share.  Afterwards only pairs in different components are open, and
+    one of the two is outside the group's largest component: those texts meet
+    every block.
+    """
+    def place(seed: int, n: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col(n))
+
+    def numbers(n: str) -> Column:
+        return F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
+
+    filed = filed.select("doc_id", "key", F.col("blocks").cast("bigint").alias("blocks"))
+    is_shared = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks") * SHARED_EVERY) == 0)
+    cells = F.when(is_shared, numbers("blocks")).otherwise(F.array(place(0, "blocks")))
+    linked = connected_components(link_groups(with_data(filed.withColumn("cells", cells)), near_of))
+
+    crowded = (filed.where("blocks > 1").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+               .withColumn("component", F.coalesce("component", "doc_id")))
+    largest = (crowded.groupBy("key", "component").agg(F.count("*").alias("n"))
+               .groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"))
+               .where("n > most.n"))
+    others = crowded.join(largest, "key").withColumn("parts", F.ceil((F.col("n") - F.col("most.n")) * F.col("blocks") / F.col("n")))
+    as_any = F.transform(numbers("parts"), lambda part: part * F.col("blocks") + place(0, "blocks"))
+    as_other = F.transform(numbers("blocks"), lambda block: place(2, "parts") * F.col("blocks") + block)
+    cells = F.when(F.col("component") == F.col("most.component"), as_any).otherwise(F.array_union(as_any, as_other))
+    more = link_groups(with_data(others.select("doc_id", "key", "blocks", cells.alias("cells"))), near_of).checkpoint()
+    return linked if more.isEmpty() else connected_components(more.union(linked))
+
+
 def similar_signatures(least: float) -> Callable:
     """Nearness of signatures: agreement of at least ``least``."""
     def near_of(data: list[bytes]) -> Callable:
@@ -211,7 +238,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     fewer.  Documents link when their sets overlap by ``percent`` or more;
     ``component_id`` is the smallest ``doc_id`` that links lead to, and the
     document that has it is kept.  Null, empty and blank texts link with
-    nothing.  Repeated rows give repeated rows; an empty table gives none.
+    nothing.  Repeated rows give repeated rows; an empty table gives none.  A
+    document without an id is only compared for equal sets, and kept if no
+    document with an id has the same.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near_copies")
@@ -242,14 +271,12 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     first = found.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
     # Buckets with company, and the clusters of texts whose signatures agree there.
-    filed = first.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = filed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    member = F.struct("doc_id", F.col("signature").alias("data"))
-    buckets = in_blocks(filed.join(shared, "bucket").join(first.select("doc_id", "signature"), "doc_id"),
-                        "bucket", F.ceil(F.col("n") / BUCKET_BLOCK), member)
+    filed = first.select("doc_id", F.explode("bands").alias("key"))
+    shared = filed.groupBy("key").agg(F.ceil(F.count("*") / BUCKET_BLOCK).alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    signatures = first.select("doc_id", F.col("signature").alias("data"))
     # Four standard deviations below the threshold.
     least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / (2 * FUNCTIONS)) ** 0.5
-    clusters = connected_components(link_groups(buckets, similar_signatures(least)))
+    clusters = group_components(filed.join(shared, "key"), lambda some: some.join(signatures, "doc_id"), similar_signatures(least))
     clusters.write.mode("overwrite").parquet(f"{folder}/clusters")
     clusters = spark.read.schema("id bigint, component bigint").parquet(f"{folder}/clusters")
 
@@ -258,16 +285,16 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         shingles = Shingler(words)
         return lambda texts: [[s.tobytes() for s in shingles(texts)]]
 
-    of_cluster = clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"))
-    sizes = (found.join(of_cluster, "doc_id").groupBy("cluster").agg(F.sum("n_shingles").alias("n")))
-    sets = map_texts(docs.select("doc_id", "text").join(of_cluster, "doc_id").join(sizes, "cluster"),
-                     whole_sets, [("data", "binary")], keep=("doc_id", "cluster", "n"))
-    links = link_groups(in_blocks(sets, "cluster", F.ceil(F.col("n") / CLUSTER_BLOCK), F.struct("doc_id", "data")),
-                        similar_sets(percent))
-    components = connected_components(links)
+    def with_sets(some: DataFrame) -> DataFrame:
+        return map_texts(docs.select("doc_id", "text").join(some, "doc_id"), whole_sets, [("data", "binary")],
+                         keep=("doc_id", "key", "cells"))
+
+    of_cluster = clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("key"))
+    sizes = (found.join(of_cluster, "doc_id").groupBy("key").agg(F.ceil(F.sum("n_shingles") / CLUSTER_BLOCK).alias("blocks")))
+    components = group_components(of_cluster.join(sizes, "key"), with_sets, similar_sets(percent))
 
     of_class = (classes.join(components, F.col("class_id") == F.col("id"), "left")
                 .select("digest", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
     return (found.select("doc_id", "n_shingles", "digest").join(of_class, ["digest", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -5,6 +5,7 @@ lose little, which makes a 64-bit code.  Parts of the code index the vectors in
 several hash tables; a vector is filed under its part and under each value that
 sets one more bit, so parts that differ by one bit, or by one bit each way,
 meet.  Codes within a Hamming radius are compared by their original vectors.
+Equal vectors are one class from the start, however many rows share them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiderow.llm.components import connected_components
-from tiderow.session import checkpoint_root
+from tiderow.session import checkpoint_root, run_folder
 
 CODE_BITS, TABLE_BITS = 64, 16
 #: Vectors that the rotation is learned from, and its passes.
@@ -137,44 +138,49 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = SAMPLE)
     smallest ``vec_id`` that links lead to; the vector that has it is kept.
     Links found are exact, and the tables find nearly all.  Pairs are counted
     where they meet, so only counts and a spanning set of links leave a bucket.
-    Rows that repeat a ``vec_id`` count once.
+    Rows that repeat a ``vec_id`` count once, and rows without one are left out.
     """
     spark = vectors.sparkSession
-    rows = vectors.select("vec_id", "embedding").dropDuplicates(["vec_id"])
-    chosen = rows.where("embedding is not null").orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
+    rows = vectors.select("vec_id", "embedding").where("vec_id is not null").dropDuplicates(["vec_id"])
+    # The smallest id stands for all rows with the same vector.
+    classes = rows.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("size"))
+    chosen = classes.orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
     _, known = usable(chosen.column("embedding"))
     size = known.shape[1]
     quantiser = Quantiser.learn(unit(known), least) if len(known) else None
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, values = usable(batch.column(1), size)
+            at, values = usable(batch.column(0), size)
             if len(at):
                 codes = quantiser.codes(unit(values))
-                yield pa.RecordBatch.from_pydict({
-                    "vec_id": batch.column(0).take(pa.array(at)), "code": codes.view(np.int64),
-                    "data": pa.array([v.tobytes() for v in unit(values)], pa.binary()),
-                    "keys": pa.array(bucket_keys(codes), pa.list_(pa.int64()))})
+                yield pa.RecordBatch.from_arrays([
+                    *(column.take(pa.array(at)) for column in batch.columns), pa.array(codes.view(np.int64)),
+                    pa.array([v.tobytes() for v in unit(values)], pa.binary()),
+                    pa.array(bucket_keys(codes), pa.list_(pa.int64()))], names=[*batch.schema.names, "code", "data", "keys"])
 
     if quantiser is None:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    filed = rows.mapInArrow(file, "vec_id bigint, code bigint, data binary, keys array<bigint>")
-    filed = filed.select("vec_id", "code", "data", F.explode("keys").alias("key"))
+    folder, kind = run_folder(spark, "near_vectors"), dict(rows.dtypes)["embedding"]
+    schema = f"embedding {kind}, vec_id bigint, size bigint, code bigint, data binary, keys array<bigint>"
+    classes.mapInArrow(file, schema).write.parquet(folder)
+    classes = spark.read.schema(schema).parquet(folder)
+    filed = classes.select("vec_id", "size", "code", "data", F.explode("keys").alias("key"))
     shared = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     # A crowded bucket is cut into blocks, and each pair of blocks is a group.
     groups = (filed.join(shared, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("bigint"))
               .withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
               .groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-              .agg(F.collect_list(F.struct("vec_id", "code", "data", "own")).alias("members")))
+              .agg(F.collect_list(F.struct("vec_id", "code", "data", "own", "size")).alias("members")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = batch.column("members")
             sizes = np.diff(members.offsets.to_numpy())
             flat = members.flatten()
-            ids, code, own = (flat.field(i).to_numpy() for i in (0, 1, 3))
+            ids, code, own, rows_of = (flat.field(i).to_numpy() for i in (0, 1, 3, 4))
             code = code.view(np.uint64)
             values = np.frombuffer(b"".join(flat.field(2).to_pylist()), float).reshape(len(ids), size)
             key, low, high = (np.repeat(batch.column(c).to_numpy(), sizes) for c in ("key", "low", "high"))
@@ -189,7 +195,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = SAMPLE)
             a, b = (np.concatenate([f[i] for f in found] or [np.zeros(0, int)]) for i in (0, 1))
             once = meeting_here(code[a], code[b], key[a]) if len(a) else np.zeros(0, bool)
             names, place = np.unique(ids, return_inverse=True)
-            links = np.bincount(np.concatenate([place[a[once]], place[b[once]]]), minlength=len(names))
+            # A link to a class is one to each of its rows.
+            links = np.bincount(np.concatenate([place[a[once]], place[b[once]]]),
+                                np.concatenate([rows_of[b[once]], rows_of[a[once]]]), len(names)).astype(np.int64)
             linked = np.unique(np.concatenate([place[a], place[b]]))
             root = roots(place[a], place[b], len(names))
             yield pa.RecordBatch.from_pydict({"vec_id": names[linked], "n": links[linked], "root": names[root[linked]]})
@@ -201,8 +209,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = SAMPLE)
     found = found.checkpoint()
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    return (rows.select("vec_id").join(counts, "vec_id", "left")
-            .join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    of_class = (classes.select("embedding", "vec_id", "size").join(counts, "vec_id", "left")
+                .join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+                .select("embedding", (F.col("size") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
+                        F.coalesce("component", "vec_id").alias("component")))
+    return (rows.join(of_class, "embedding", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

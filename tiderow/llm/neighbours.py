@@ -119,10 +119,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, factor: f
     Queries are the rows where ``is_query`` holds; candidates are all rows but
     the query's own.  ``score`` is the inner product in double precision, ties go
     to the smaller ``vec_id``.  Vectors without a direction take no part, and rows
-    that repeat a ``vec_id`` count once.  ``factor`` above 1 prunes more.
+    that repeat a ``vec_id`` count once; those without one are left out.  ``factor`` above 1 prunes more.
     """
     spark = vectors.sparkSession
-    rows = vectors.select("vec_id", "embedding", is_query.alias("asks")).where("embedding is not null").dropDuplicates(["vec_id"])
+    rows = vectors.select("vec_id", "embedding", is_query.alias("asks")).where("vec_id is not null and embedding is not null").dropDuplicates(["vec_id"])
     sizes = rows.agg(F.count("*").alias("n"), F.sum(F.col("asks").cast("int")).alias("asking")).first()
     shards, blocks = -(-sizes.n // SHARD) or 1, -(-(sizes.asking or 0) // BLOCK) or 1
 
