@@ -22,13 +22,14 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     ``turns`` has ``conv_id, turn, role, text``.  Turns follow the number in
     ``turn``, a null number first; repeated rows count once, and different rows
-    with one number are one step.  A null role or text equals an empty one.  Of
+    with one number are one step.  A null role or text equals an empty one, and
+    turns without a ``conv_id`` are left out.  Of
     equal conversations the smallest ``conv_id`` stays, and ``n_snapshots`` tells
     how many were equal.
     """
     said = F.struct(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(-1)).alias("turn")
-    steps = (turns.select("conv_id", number, F.xxhash64(said).alias("one"),
+    steps = (turns.where("conv_id is not null").select("conv_id", number, F.xxhash64(said).alias("one"),
                           F.conv(F.substring(F.sha2(F.to_json(said), 256), 1, 15), 16, 10).cast("bigint").alias("two"))
              .distinct().groupBy("conv_id", "turn")
              .agg(F.count("*").alias("n"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two")))

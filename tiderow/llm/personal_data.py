@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiderow.llm.boosting import BoostedTrees
-from tiderow.llm.texts import map_texts
+from tiderow.llm.texts import free_spans, map_texts
 
 KINDS = ("email", "ip", "card", "phone", "model")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -111,10 +111,6 @@ class CandidateModel:
         return [s for s, p in zip(spans, scores) if p >= self.threshold]
 
 
-def overlaps(a: tuple, b: tuple) -> bool:
-    return a[-2] < b[-1] and b[-2] < a[-1]
-
-
 def fit_candidates(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> CandidateModel:
     """Fit on at most ``sample`` texts, those whose id digests come first.
 
@@ -125,9 +121,9 @@ def fit_candidates(docs: DataFrame, sample: int = SAMPLE, precision: float = PRE
 
     def start():
         def labelled(text):
-            known = known_personal_data(text)
-            return [f"{int(any(overlaps(c, k) for k in known))} " + " ".join(str(float(x)) for x in features(text, *c))
-                    for c in candidates(text)]
+            spans = candidates(text)
+            beside = set(free_spans(spans, [k[1:] for k in known_personal_data(text)]))
+            return [f"{int(c not in beside)} " + " ".join(str(float(x)) for x in features(text, *c)) for c in spans]
         return lambda texts: [list(map(labelled, texts))]
 
     found = map_texts(docs.join(F.broadcast(chosen), "doc_id"), start, [("found", "array<string>")])
@@ -148,12 +144,11 @@ def fit_candidates(docs: DataFrame, sample: int = SAMPLE, precision: float = PRE
 
 def find_personal_data(text: str, model: CandidateModel) -> list[Span]:
     """Known patterns by kind, then candidates beside them that the model accepts."""
-    known = known_personal_data(text)
-    beside = [c for c in candidates(text) if not any(overlaps(c, k) for k in known)]
-    spans = known
-    for start, end in sorted(model.accepted(text, beside)):
-        if spans is known or not spans or spans[-1][0] != "model" or spans[-1][2] <= start:
-            spans = [*spans, ("model", start, end)]
+    spans, last = known_personal_data(text), 0
+    for start, end in sorted(model.accepted(text, free_spans(candidates(text), [s[1:] for s in spans]))):
+        if start >= last:
+            spans.append(("model", start, end))
+            last = end
     return spans
 
 

@@ -6,7 +6,9 @@ at a time, so a lost executor costs only the partitions it was working on.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +35,13 @@ def bound_batches(df: DataFrame) -> None:
     conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def free_spans(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Those ``(start, end)`` spans that overlap none of the taken ones."""
+    taken = sorted(taken)
+    starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
+    return [(start, end) for start, end in spans if not (before := bisect_left(starts, end)) or reach[before - 1] <= start]
+
+
 def map_texts(docs: DataFrame, start: Callable[[], Callable[[list[str]], Columns]],
               added: Sequence[tuple[str, str]], keep: Sequence[str] = ("doc_id",),
               text: str = "text") -> DataFrame:

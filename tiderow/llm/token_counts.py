@@ -43,8 +43,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     missing = run_folder(spark, "token_counts")
     (keyed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
      .join(cached(), "digest", "left_anti").write.mode("overwrite").parquet(missing))
-    misses = keyed.drop("n_bytes").join(spark.read.schema("digest binary, doc_id bigint").parquet(missing),
-                                        ["doc_id", "digest"], "left_semi")
+    wanted = spark.read.schema(f"digest binary, doc_id {dict(docs.dtypes)['doc_id']}").parquet(missing)
+    misses = keyed.drop("n_bytes").alias("own").join(
+        wanted.alias("wanted"), F.expr("own.digest = wanted.digest and own.doc_id <=> wanted.doc_id"), "left_semi")
 
     def start():
         encode = tokenizer.encoder()
