@@ -191,8 +191,10 @@ def group_components(filed: DataFrame, with_data: Callable[[DataFrame], DataFram
     as_any = F.transform(numbers("parts"), lambda part: part * F.col("blocks") + place(0, "blocks"))
     as_other = F.transform(numbers("blocks"), lambda block: place(2, "parts") * F.col("blocks") + block)
     cells = F.when(F.col("component") == F.col("most.component"), as_any).otherwise(F.array_union(as_any, as_other))
-    more = link_groups(with_data(others.select("doc_id", "key", "blocks", cells.alias("cells"))), near_of).checkpoint()
-    return linked if more.isEmpty() else connected_components(more.union(linked))
+    still_open = others.select("doc_id", "key", cells.alias("cells")).checkpoint()
+    if still_open.isEmpty():
+        return linked
+    return connected_components(link_groups(with_data(still_open), near_of).union(linked))
 
 
 def similar_signatures(least: float) -> Callable:
