@@ -106,23 +106,19 @@ def load_encoder(data: bytes, is_model: bool) -> Encode:
         return encode_all
     special = [t["content"] for t in config.get("added_tokens") or []]
     ranks = merge_ranks(config)
-    # The same vocabulary in the library that merges by rank, for single words.
-    by_rank = ranks and tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    if ranks:
+        # The same vocabulary in the library that merges by rank; it knows no special strings.
+        by_rank = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return lambda texts: [encode_all([t])[0] if any(s in t for s in special)
+                              else array("I", by_rank.encode_ordinary(t)).tobytes() for t in texts]
     known: dict[str, bytes] = {}
 
-    def learn(words: list[str]) -> None:
-        if by_rank:
-            plain = [w for w in words if not any(s in w for s in special)]
-            known.update((w, array("I", by_rank.encode_ordinary(w)).tobytes()) for w in plain)
-            words = [w for w in words if w not in known]
-        known.update(zip(words, encode_all(words), strict=True))
-
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > REMEMBERED:
             known.clear()
         split = list(map(words_of, texts))
         new = list(set().union(*split).difference(known))
-        learn(new)
+        known.update(zip(new, encode_all(new), strict=True))
         out = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
