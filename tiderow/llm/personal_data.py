@@ -3,8 +3,9 @@
 Generators with high recall propose spans that may overlap: anything shaped
 like an address, and any long run of digits and separators.  Boosted trees
 score each by its format and by the characters around it.  They learn from
-candidates that a strict pattern confirms or that fail its checks, and a
-threshold is calibrated on candidates kept out of the fit.
+confirmed spans that are rewritten, in their own context, into formats the known
+patterns don't define, and from candidates that can't be personal data.  A
+threshold is calibrated on texts kept out of the fit.
 """
 
 from __future__ import annotations
@@ -30,9 +31,17 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: Candidates that are proposed beside the known patterns.
 ADDRESS_LIKE = re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]{1,63}"
-                          r"(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]{1,63})+")
+                          r"(?:(?:\.|\x20\.\x20|\x20?(?:\(dot\)|\[dot\])\x20?)[A-Za-z0-9-]{1,63})+")
 NUMBER_LIKE = re.compile(r"\+?\(?[0-9](?:[\x20().:/-]{0,2}[0-9]){6,}")
 AT_SIGN = re.compile(r"@|\(at\)|\[at\]")
+DATE = re.compile(r"(?:19|20)[0-9]{2}([./-]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])(?![0-9]{3})"
+                  r"|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9])")
+ANNOUNCED = re.compile(r"tel|fon|call|fax|mail|card|addr", re.I)
+#: Other ways to write the at sign and the dots of an address, and to part the digits of a number.
+ADDRESS_SIGNS = (("(at)", "(dot)"), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", " [dot] "), (" (at) ", "."), (" @ ", "."))
+CARD_SIGNS, PHONE_SIGNS = (".", "/", "  "), ("-", ".", " ", "/", "")
+#: Characters around a span that its candidate and features depend on.
+CONTEXT = 80
 
 #: Texts that the trees are fitted on, and the share of accepted candidates that must be right.
 SAMPLE = 4000
@@ -85,16 +94,75 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return spans
 
 
+def card_like(digits: str) -> bool:
+    return 13 <= len(digits) <= 19 and passes_luhn(digits)
+
+
+def rewritten(kind: str, span: str) -> list[str]:
+    """A span of a known kind in formats that its pattern doesn't define."""
+    if kind == "email":
+        name, host = span.split("@")
+        return [name + at + host.replace(".", dot) for at, dot in ADDRESS_SIGNS]
+    groups = re.findall(r"[0-9]+", span)
+    if kind == "card":
+        digits = "".join(groups)
+        return [sign.join(digits[i:i + 4] for i in range(0, len(digits), 4)) for sign in CARD_SIGNS]
+    if kind == "phone":
+        # Also without the country's number, where enough digits remain.
+        home = re.sub(r"^[0-9]+[^0-9(]*", "", span[1:])
+        return list(dict.fromkeys([span[1:], *(sign.join(groups) for sign in PHONE_SIGNS),
+                                   *([home] if sum(map(len, groups[1:])) >= 9 else [])]))
+    return []
+
+
+def may_be_personal(text: str, start: int, end: int) -> bool:
+    """Whether a candidate that no known pattern confirms may still be personal data.
+
+    A bare run of digits looks like any other number, so it only may be if the
+    words before it announce one.
+    """
+    span = text[start:end]
+    if AT_SIGN.search(span):
+        return True
+    digits = re.sub("[^0-9]", "", span)
+    if text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum() or DATE.match(span):
+        return False
+    return card_like(digits) or 9 <= len(digits) <= 15 and not IP.fullmatch(span) and (
+        len(digits) < len(span) or bool(ANNOUNCED.search(text[max(0, start - 12):start])))
+
+
+def examples(text: str) -> list[tuple[int, list[float]]]:
+    """``(label, features)`` of candidates like those that the trees will judge.
+
+    Confirmed spans count as personal data in each format they are rewritten to.
+    Card numbers with a wrong check digit are rewritten alike and count as
+    others, and so do candidates that can't be personal data.  Those that may
+    be, though no pattern confirms them, teach nothing.
+    """
+    known = known_personal_data(text)
+    found = [(0, features(text, *c)) for c in free_spans(candidates(text), [k[1:] for k in known])
+             if not may_be_personal(text, *c)]
+    wrong = [("card", *m.span()) for m in CARD.finditer(text)
+             if 13 <= len(digits := re.sub("[^0-9]", "", m.group())) <= 19 and not passes_luhn(digits)]
+    for label, spans in ((1, known), (0, wrong)):
+        for kind, start, end in spans:
+            before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
+            for other in rewritten(kind, text[start:end]):
+                changed, span = before + other + after, (len(before), len(before) + len(other))
+                if span in free_spans(candidates(changed), [k[1:] for k in known_personal_data(changed)]):
+                    found.append((label, features(changed, *span)))
+    return found
+
+
 def features(text: str, start: int, end: int) -> list[float]:
-    """Format of a span and its context.  The checks that give the labels, such
-    as a card's check digit, are not among them."""
+    """Format of a span, whether its digits pass the check of card numbers, and its context."""
     span, before, after = text[start:end], text[max(0, start - 12):start], text[end:end + 2]
     groups = [len(g) for g in re.findall(r"[0-9]+", span)] or [0]
     letters = sum(map(str.isalpha, span))
     return [end - start, sum(groups), len(groups), max(groups), min(groups), groups[0], groups[-1], letters,
             span.count("."), span.count("-"), span.count(" "), span.count(":") + span.count("/"), span.count("("),
-            span[0] == "+", "@" in span, before[-1:].isalnum(), after[:1].isalnum(), before[-1:] in "=:#/_-" and before != "",
-            sum(map(str.isdigit, before)), bool(re.search(r"tel|fon|call|fax|mail|card|addr", before, re.I))]
+            span[0] == "+", "@" in span, AT_SIGN.search(span) is not None, card_like(re.sub("[^0-9]", "", span)), before[-1:].isalnum(), after[:1].isalnum(), before[-1:] in "=:#/_-" and before != "",
+            sum(map(str.isdigit, before)), bool(ANNOUNCED.search(before))]
 
 
 @dataclass
@@ -114,24 +182,22 @@ class CandidateModel:
 def fit_candidates(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> CandidateModel:
     """Fit on at most ``sample`` texts, those whose id digests come first.
 
-    A candidate counts as personal data if a known pattern confirms it.  With
-    one class only, nothing beside the known patterns is accepted.
+    With examples of one class only, nothing beside the known patterns is accepted.
     """
     chosen = (docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
 
     def start():
         def labelled(text):
-            spans = candidates(text)
-            beside = set(free_spans(spans, [k[1:] for k in known_personal_data(text)]))
-            return [f"{int(c not in beside)} " + " ".join(str(float(x)) for x in features(text, *c)) for c in spans]
+            return [" ".join(str(float(x)) for x in (label, *values)) for label, values in examples(text)]
         return lambda texts: [list(map(labelled, texts))]
 
     found = map_texts(docs.join(F.broadcast(chosen), "doc_id"), start, [("found", "array<string>")])
-    rows = np.array([[float(x) for x in r.one.split()] for r in found.select("doc_id", F.explode("found").alias("one"))
-                     .orderBy("doc_id", "one").collect()])
+    found = found.select("doc_id", F.explode("found").alias("one")).orderBy("doc_id", "one").collect()
+    rows = np.array([[float(x) for x in r.one.split()] for r in found])
     if not len(rows) or len(set(rows[:, 0])) < 2:
         return CandidateModel()
-    fit = np.arange(len(rows)) % 3 > 0
+    # All examples of a text are on one side.
+    fit = np.cumsum([i > 0 and r.doc_id != found[i - 1].doc_id for i, r in enumerate(found)]) % 3 > 0
     if len(set(rows[fit, 0])) < 2 or fit.all():
         return CandidateModel()
     trees = BoostedTrees(rows[fit, 1:], rows[fit, 0])
