@@ -1,6 +1,8 @@
 """Pack documents into training sequences beside documents they resemble.
 
-Each shard of documents has an inverted index with BM25 weights.  The document
+Documents are dealt to shards by content: a sketch of its terms places each near
+its closest centres, so related documents of any files share a shard.
+Each shard has an inverted index with BM25 weights.  The document
 that opens a window is the query; its best unused neighbours fill the window,
 and what doesn't fit of the last one opens the next.  Only the last window of a
 shard may stay short.  Document frequencies are those of the whole corpus.
@@ -12,8 +14,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiderow.llm.texts import bound_batches, map_texts
 from tiderow.llm.vocabulary import TokenizerFile
@@ -22,8 +25,8 @@ from tiderow.session import run_folder
 WINDOW = 1024
 #: Documents and tokens of a shard; it closes when it reaches either.
 SHARD_DOCS, SHARD_TOKENS = 2048, 8_000_000
-#: Heaviest terms of a document that its neighbours are looked up by.
-QUERY_TERMS = 24
+#: Length of a sketch, most centres, and most sketches that centres and bounds are learned from.
+SKETCH, CENTRES, SAMPLE = 48, 1024, 1 << 17
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 #: Ends every document.
 END_ID = 0
@@ -76,20 +79,113 @@ class Index:
         self.weight = rarity[term] * count * (SATURATION + 1) / (count + norm[self.doc])
         first = np.flatnonzero(np.diff(term, prepend=-1))
         last = np.append(first[1:], len(term))
-        # The postings of each document's heaviest terms are its query.
-        order = np.lexsort((-self.weight, self.doc))
-        held = np.bincount(self.doc, minlength=len(docs))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(held) - held, held)
-        slot = np.searchsorted(first, order[rank < QUERY_TERMS], "right") - 1
-        self.begin, self.end = first[slot], last[slot]
-        self.query = np.concatenate([[0], np.cumsum(np.minimum(held, QUERY_TERMS))])
+        # Terms of many documents have a row with a weight for each document, others a list.
+        held = last - first
+        common = held * 4 > self.size
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((int(common.sum()), self.size), np.float32)
+        slot = np.repeat(np.arange(len(first)), held)
+        inside = common[slot]
+        self.rows[self.row[slot[inside]], self.doc[inside]] = self.weight[inside]
+        self.first, self.last = first, last
+        self.terms = slot[np.argsort(self.doc, kind="stable")]
+        self.begin = np.append(0, np.cumsum(np.bincount(self.doc, minlength=self.size)))
 
     def scores(self, doc: int) -> np.ndarray:
-        """BM25 scores of all documents of the shard for this one."""
-        span = slice(self.query[doc], self.query[doc + 1])
-        parts = [slice(a, b) for a, b in zip(self.begin[span], self.end[span])]
-        return np.bincount(np.concatenate([self.doc[p] for p in parts]),
-                           np.concatenate([self.weight[p] for p in parts]), self.size)
+        """BM25 scores of all documents of the shard for all terms of this one."""
+        terms = self.terms[self.begin[doc]:self.begin[doc + 1]]
+        row = self.row[terms]
+        total = self.rows[row[row >= 0]].sum(0, dtype=float)
+        rare = terms[row < 0]
+        parts = [slice(a, b) for a, b in zip(self.first[rare].tolist(), self.last[rare].tolist())]
+        if parts:
+            total += np.bincount(np.concatenate([self.doc[p] for p in parts]),
+                                 np.concatenate([self.weight[p] for p in parts]), self.size)
+        return total
+
+
+def term_signs(rarity: np.ndarray) -> np.ndarray:
+    """Random signs of each term, as heavy as it is rare."""
+    signs = np.random.default_rng(0).choice(np.array([-1, 1], np.float32), (len(rarity), SKETCH))
+    return signs * np.sqrt(rarity).astype(np.float32)[:, None]
+
+
+def sketches(docs: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
+    """Random projections of the documents' terms; near where BM25 scores are high."""
+    return np.array([signs[np.unique(ids)].sum(0) for ids in docs], np.float32).reshape(-1, SKETCH)
+
+
+class Placement:
+    """Deals documents to shards of about equal size by the centres next to their sketches."""
+
+    def __init__(self, sample: np.ndarray, shards: int):
+        self.middle = sample.mean(0) if len(sample) else np.zeros(SKETCH, np.float32)
+        near = self.directions(sample)
+        self.centres = near[:min(CENTRES, 4 * shards)]
+        for _ in range(8 if shards > 1 else 0):
+            some = near[:16 * len(self.centres)]
+            own = (some @ self.centres.T).argmax(1)
+            sums = np.zeros_like(self.centres)
+            np.add.at(sums, own, some)
+            length = np.linalg.norm(sums, axis=1, keepdims=True)
+            self.centres = np.where(length > 0, sums / np.maximum(length, 1e-9), self.centres)
+        # Centres next to each other get numbers next to each other.
+        at, left = 0, np.ones(len(self.centres), bool)
+        order = []
+        while left.any():
+            at = int(np.where(left, self.centres @ self.centres[at], -np.inf).argmax())
+            left[at] = False
+            order.append(at)
+        self.centres = self.centres[order]
+        places = np.sort(self.places(sample, 0)) if shards > 1 else np.zeros(0)
+        self.bounds = places[np.arange(1, shards) * len(places) // shards] if len(places) else places
+
+    def directions(self, sketch: np.ndarray) -> np.ndarray:
+        sketch = sketch - self.middle
+        return sketch / np.maximum(np.linalg.norm(sketch, axis=1, keepdims=True), 1e-9)
+
+    def places(self, sketch: np.ndarray, first: int) -> np.ndarray:
+        """Nearest centre, then the second; a fraction by row number parts a crowd of equals."""
+        n, rows = len(self.centres), np.arange(len(sketch))
+        close = self.directions(sketch) @ self.centres.T
+        nearest = close.argmax(1)
+        close[rows, nearest] = -np.inf
+        return nearest * float(n) + close.argmax(1) + (first + rows) * 0.6180339887498949 % 1
+
+    def shards(self, sketch: np.ndarray, first: int) -> np.ndarray:
+        if not len(self.bounds):
+            return np.zeros(len(sketch), np.int64)
+        return np.searchsorted(self.bounds, self.places(sketch, first), "right").astype(np.int64)
+
+
+def deal_by_content(tokens: DataFrame, rarity: Broadcast, total: int, length: int) -> DataFrame:
+    """``tokens`` and their ``shard``; the rows of a shard are next to each other."""
+    # A quarter of a shard's room is left, since bounds come from a sample.
+    shards = max(1, -(-4 * total // (3 * SHARD_DOCS)), -(-4 * length // (3 * SHARD_TOKENS)))
+    if shards == 1:
+        return tokens.withColumn("shard", F.lit(0).cast("bigint")).coalesce(1)
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signs = term_signs(rarity.value)
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"sketch": [s.tobytes() for s in sketches(as_ids(batch.column(0)), signs)]})
+
+    wanted = min(SAMPLE, 64 * shards)
+    some = tokens.select("ids").sample(min(1.0, wanted / total), seed=0).mapInArrow(sketched, "sketch binary").toArrow()
+    sample = np.frombuffer(b"".join(some.column(0).to_pylist()), np.float32).reshape(-1, SKETCH)
+    sample = np.random.default_rng(0).permutation(sample)
+    placement = tokens.sparkSession.sparkContext.broadcast(Placement(sample, shards))
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, signs = 0, term_signs(rarity.value)
+        for batch in batches:
+            shard = placement.value.shards(sketches(as_ids(batch.column(1)), signs), first)
+            first += batch.num_rows
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], names=[*batch.schema.names, "shard"])
+
+    kind = dict(tokens.dtypes)["doc_id"]
+    return (tokens.mapInArrow(dealt, f"doc_id {kind}, ids binary, shard bigint")
+            .repartition(shards, "shard").sortWithinPartitions("shard"))
 
 
 def fill_windows(docs: list[np.ndarray], index: Index, window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -157,10 +253,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
                     "offset": pa.array(offset, pa.int64())})
             first += pieces[-1][3] + 1
 
-        names, texts, size, id_type = [], [], 0, pa.int64()
+        names, texts, size, id_type, open_shard = [], [], 0, pa.int64(), None
         for batch in batches:
             id_type = batch.column(0).type
-            for name, ids in zip(batch.column(0).to_pylist(), as_ids(batch.column(1))):
+            for name, ids, shard in zip(batch.column(0).to_pylist(), as_ids(batch.column(1)), batch.column(2).to_pylist()):
+                if texts and shard != open_shard:
+                    yield from packed(names, texts)
+                    names, texts, size = [], [], 0
+                open_shard = shard
                 names.append(name)
                 texts.append(ids)
                 size += len(ids)
@@ -171,4 +271,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
             yield from packed(names, texts)
 
     bound_batches(docs)
-    return tokens.mapInArrow(run, f"doc_id {kind}, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+    return deal_by_content(tokens, rarity, total, length).mapInArrow(run, f"doc_id {kind}, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
