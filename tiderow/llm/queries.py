@@ -31,7 +31,7 @@ def held_out() -> Column:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts of the known patterns, their digest, and all spans."""
     docs = read_table(spark, tables_dir, "documents")
-    formats = secret_formats.learn_formats(secret_formats.labelled_by_pattern(docs))
+    formats = secret_formats.learn_formats(secret_formats.labelled_by_pattern(docs), docs)
     found = secret_formats.secret_spans(docs, formats)
     known = ("assign", "access", "hex")
     return found.select("doc_id", *count_kinds(known), F.sha2(secret_formats.span_list("spans", known), 256).alias("base_sha256"),
