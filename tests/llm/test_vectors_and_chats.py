@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from tiderow.llm import neighbours
 from tiderow.llm.chats import rendered_conversations
 from tiderow.llm.components import connected_components
 from tiderow.llm.near_vectors import near_vectors
@@ -85,3 +86,11 @@ def test_snapshots_collapse_into_the_longest_conversation(spark):
     assert {i: (r.n_turns, r.n_snapshots) for i, r in got.items()} == {2: (3, 2), 4: (3, 1), 5: (1, 1)}
     assert got[2].text == "<user\nhi>\n<assistant\nhello>\n<user\nbye>\n"
     assert not rendered_conversations(turns.where("false")).count()
+
+
+def test_a_vector_of_another_length_hides_no_others(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 4)
+    # Made up for the test: every fourth vector has a length that the others don't.
+    rows = [(i, [1.0, i / 100] if i % 4 else [1.0, 2.0, 3.0]) for i in range(80)]
+    found = neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 1, 80)
+    assert {r.vec_id for r in found.collect()} == {i for i in range(80) if i % 4 and i != 1}

@@ -118,12 +118,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, factor: f
 
     Queries are the rows where ``is_query`` holds; candidates are all rows but
     the query's own.  ``score`` is the inner product in double precision, ties go
-    to the smaller ``vec_id``.  Vectors without a direction take no part, and rows
+    to the smaller ``vec_id``.  Vectors without a direction or of another length than most take no part, and rows
     that repeat a ``vec_id`` count once; those without one are left out.  ``factor`` above 1 prunes more.
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", "embedding", is_query.alias("asks")).where("vec_id is not null and embedding is not null").dropDuplicates(["vec_id"])
     sizes = rows.agg(F.count("*").alias("n"), F.sum(F.col("asks").cast("int")).alias("asking")).first()
+    # Vectors of another length than most take no part.
+    common = (vectors.where("vec_id is not null and size(embedding) > 0").groupBy(F.size("embedding").alias("length")).count()
+              .orderBy(F.desc("count"), "length").first())
+    length = common.length if common else None
     shards, blocks = -(-sizes.n // SHARD) or 1, -(-(sizes.asking or 0) // BLOCK) or 1
 
     def gathered(some: DataFrame, n: int, key: str) -> DataFrame:
@@ -140,9 +144,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, factor: f
             for shard, own, asking in zip(*(batch.column(i) for i in range(3))):
                 if built != shard.as_py():
                     built = shard.as_py()
-                    at, values = usable(own.values.field(1))
+                    at, values = usable(own.values.field(1), length)
                     tree = VantagePointTree(own.values.field(0).to_numpy()[at], values)
-                at, queries = usable(asking.values.field(1), tree.values.shape[1])
+                at, queries = usable(asking.values.field(1), length)
                 names = asking.values.field(0).to_numpy()[at]
                 place, _ = tree.search(names, queries, k, factor)
                 query, rank = np.nonzero(place >= 0)
