@@ -36,7 +36,7 @@ TIMER_ROWS = [
 
 def test_trace_golden(spark):
     got = {r.offset: (r["count"], r.last_modified_ms)
-           for r in K.key_state_trace(rows_df(spark, STATE_ROWS), block=2).collect()}
+           for r in K.key_state_trace(rows_df(spark, STATE_ROWS)).collect()}
     assert got == STATE_AFTER
 
 
@@ -49,7 +49,7 @@ def test_timeouts_drain_and_replay(spark):
     df = rows_df(spark, TIMER_ROWS)
     drain = {(r.key, r["count"], r.deadline_ms) for r in K.key_timeouts_drain(K.key_state(df)).collect()}
     assert drain == {("a", 2, 60000), ("b|", 5, 190001)}
-    replay = sorted((r.key, r["count"], r.deadline_ms) for r in K.key_timeouts_replay(df, block=2).collect())
+    replay = sorted((r.key, r["count"], r.deadline_ms) for r in K.key_timeouts_replay(df).collect())
     assert replay == [("a", 1, 60000), ("a", 2, 60000), ("b|", 3, 130000), ("b|", 5, 190001)]
 
 
@@ -87,10 +87,10 @@ def test_against_model(spark, seed):
         rows.append((seq * 3, rnd.choice(["k", "hot", "hot", "x|"]), rnd.choice(["", "v", "w"]), ms))
     state, trace, fires = model(rows)
     df = rows_df(spark, rows)
-    got_trace = {r.offset: (r["count"], r.last_modified_ms) for r in K.key_state_trace(df, block=4).collect()}
+    got_trace = {r.offset: (r["count"], r.last_modified_ms) for r in K.key_state_trace(df).collect()}
     assert got_trace == trace
     got_state = {r.key: [r["count"], r.last_modified_ms] for r in K.key_state(df).collect()}
     assert got_state == state
     got_fires = sorted((r.key, r.offset, r["count"], r.deadline_ms)
-                       for r in K.key_timeouts_replay(df, block=4).collect())
+                       for r in K.key_timeouts_replay(df).collect())
     assert got_fires == fires

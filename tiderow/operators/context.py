@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from tiderow.functions import lines as L
 from tiderow.operators.lines import accepted_with_copies
-from tiderow.operators.scan import prefix_scan
+from tiderow.operators.scan import segmented_scan
 from tiderow.session import checkpoint_root
 
-#: Seconds of a device's lines and events that one task sorts.
-BLOCK_SECONDS = 60
 
-
-def with_last_line(events: DataFrame, records: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+def with_last_line(events: DataFrame, records: DataFrame) -> DataFrame:
     """``events`` with ``line_partition, line_offset, line_ts, payload`` of the latest
     pair line whose key is the event's ``session``, sent at or before ``event_ts``.
 
@@ -22,7 +19,7 @@ def with_last_line(events: DataFrame, records: DataFrame, block_seconds: int = B
     one time, the one in the larger partition, then at the larger offset, is the
     latest.  Without such a line the four columns are null.
 
-    Lines and events of a key are scanned together in order of time, in blocks,
+    Lines and events of a key are scanned together in order of time, in ranges,
     so a key with most of the records is spread over many tasks.  Only ids of
     lines take part; the payloads are looked up afterwards.
     """
@@ -37,9 +34,8 @@ def with_last_line(events: DataFrame, records: DataFrame, block_seconds: int = B
     happened = events.select(F.col("session").alias("key"), F.col("event_ts").alias("at"), F.lit(1).alias("is_event"),
                              "partition", "offset", "pos")
     # Copies of a line are equal, so they don't change which one is the last.
-    scanned = prefix_scan(sent.unionByName(happened), by=["key"],
-                          blocks=[F.floor(F.unix_seconds("at") / block_seconds)], order=order,
-                          lasts={"line": F.when(F.col("is_event") == 0, F.struct("partition", "offset", "at"))})
+    scanned = segmented_scan(sent.unionByName(happened), by=["key"], order=order,
+                             lasts={"line": F.when(F.col("is_event") == 0, F.struct("partition", "offset", "at"))})
     found = scanned.where("is_event = 1").select(
         "partition", "offset", "pos", F.col("line.partition").alias("line_partition"),
         F.col("line.offset").alias("line_offset"), F.col("line.at").alias("line_ts"))

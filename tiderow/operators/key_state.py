@@ -16,8 +16,8 @@ Every record registers a timer at ``last_modified + timeout``; a timer reports
 
 The closed form is an ordinary aggregation (partial aggregation absorbs hot
 keys).  The per-record trace and the replay of timers need running values in
-arrival order; they use :func:`tiderow.operators.scan.prefix_scan`, which never
-sorts a whole key in one task.
+arrival order; they use :func:`tiderow.operators.scan.segmented_scan`, which
+spreads a hot key over many tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiderow.functions.lines import arrival_order, epoch_ms
-from tiderow.operators.scan import DEFAULT_BLOCK, prefix_scan
+from tiderow.operators.scan import segmented_scan
 
 TIMEOUT_MS = 60_000
 
@@ -67,47 +67,42 @@ def key_timeouts_as_of(state: DataFrame, watermark_ms: int,
     return key_timeouts_drain(state, timeout_ms).where(F.col("deadline_ms") <= watermark_ms)
 
 
-def key_state_trace(accepted: DataFrame, block: int = DEFAULT_BLOCK,
-                    dedupe: bool = False) -> DataFrame:
+def key_state_trace(accepted: DataFrame, dedupe: bool = False) -> DataFrame:
     """The key's state just after each record: partition, offset, key, count, last_modified_ms.
 
     With ``dedupe`` the input may still hold captured copies; they are dropped
-    on the same shuffle that groups the key's blocks.
+    on the way.
     """
-    return _running_state(accepted, block, dedupe).select(
+    return _running_state(accepted, dedupe).select(
         "partition", "offset", "key", "count", "last_modified_ms")
 
 
-def _running_state(accepted: DataFrame, block: int, dedupe: bool,
-                   with_next: bool = False) -> DataFrame:
+def _running_state(accepted: DataFrame, dedupe: bool, with_next: bool = False) -> DataFrame:
     # Of the payload only its emptiness matters, so no text is shuffled or stored.
     empty = F.col("_empty")
     ms = epoch_ms(F.col("timestamp"))
-    scanned = prefix_scan(
+    scanned = segmented_scan(
         accepted.select("key", "topic", "partition", "offset", "timestamp", (F.col("payload") == "").alias("_empty")),
-        by=["key"],
-        blocks=[F.col("partition"), F.floor(F.col("offset") / block)],
-        order=ARRIVAL,
+        by=["key"], order=ARRIVAL,
         sums={"_n": F.lit(1), "_e": empty.cast("long")},
         lasts={"_last_empty_ms": F.when(empty, ms)},
         firsts={"_first_ms": ms},
         nexts={"_next_ms": ms} if with_next else None,
-        dedupe=["topic", "partition", "offset"] if dedupe else None)
+        dedupe=dedupe)
     return (scanned
             .withColumn("count", F.col("_n") - 1 + F.col("_e"))
             .withColumn("last_modified_ms", F.coalesce("_last_empty_ms", "_first_ms"))
             .withColumn("event_ms", ms))
 
 
-def key_timeouts_replay(accepted: DataFrame, timeout_ms: int = TIMEOUT_MS,
-                        block: int = DEFAULT_BLOCK, dedupe: bool = False) -> DataFrame:
+def key_timeouts_replay(accepted: DataFrame, timeout_ms: int = TIMEOUT_MS, dedupe: bool = False) -> DataFrame:
     """Every report of the key timer if time followed the input record by record.
 
     After record r, the key's deadline is ``last_modified + timeout``.  The
     timer fires before the key's next record when that record's time exceeds
     both the deadline and r's own time, or at the end when there is none.
     """
-    running = _running_state(accepted, block, dedupe, with_next=True)
+    running = _running_state(accepted, dedupe, with_next=True)
     deadline = F.col("last_modified_ms") + timeout_ms
     fires = (F.col("_next_ms").isNull()
              | ((F.col("_next_ms") > deadline) & (F.col("_next_ms") > F.col("event_ms"))))

@@ -71,8 +71,8 @@ def accepted(records: DataFrame) -> DataFrame:
 def accepted_with_copies(records: DataFrame) -> DataFrame:
     """Pair and fallback records as captured, copies included.
 
-    For operators that drop copies on a shuffle of their own (see
-    :func:`tiderow.operators.scan.prefix_scan`), saving a separate one.
+    For operators that drop copies on their way (see
+    :func:`tiderow.operators.scan.segmented_scan`), saving a separate one.
     """
     decoded = records.select(*RECORD_ID, "timestamp", L.decode_utf8(F.col("value")).alias("line"))
     return (L.split_lines(decoded).where(F.col("outcome") != L.REJECTED)

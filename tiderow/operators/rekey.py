@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiderow.functions import lines as L
-from tiderow.operators.scan import DEFAULT_BLOCK, prefix_scan
+from tiderow.operators.scan import segmented_scan
 
 #: Bits of a row number that count rows within a task.
 ROW_BITS = 33
 
 
-def in_new_partitions(records: DataFrame, partitions: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+def in_new_partitions(records: DataFrame, partitions: int) -> DataFrame:
     """Distinct records with ``key``, ``new_partition`` and ``row``, their place in the new order.
 
     Records without a line key are spread over all partitions.  One range
@@ -26,8 +26,8 @@ def in_new_partitions(records: DataFrame, partitions: int, block: int = DEFAULT_
     """
     line = records.select("topic", "partition", "offset", "timestamp", "value", L.decode_utf8(F.col("value")).alias("line"))
     keyed = L.split_lines(line).select("topic", "partition", "offset", "key", "value", "timestamp")
-    arrived = prefix_scan(keyed, by=["topic", "partition"], blocks=[F.floor(F.col("offset") / block)], order=["offset"],
-                          maxes={"arrival": F.col("timestamp")}, dedupe=["offset"])
+    arrived = segmented_scan(keyed, by=["topic", "partition"], order=["offset"],
+                             maxes={"arrival": F.col("timestamp")}, dedupe=True)
     spread = F.when(F.col("key").isNull(), F.xxhash64("partition", "offset")).otherwise(F.xxhash64("key"))
     order = ["new_partition", "arrival", "partition", "offset"]
     return (arrived.withColumn("new_partition", F.pmod(spread, F.lit(partitions)).cast("int"))

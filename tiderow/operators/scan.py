@@ -1,27 +1,21 @@
-"""Running (prefix) values over ordered groups without one task per group.
+"""Running values over ordered groups without one task per group.
 
 ``Window.partitionBy(group).orderBy(...)`` sorts each group inside a single
 task, so one hot key or one large topic partition becomes one straggler.
-:func:`prefix_scan` splits each group into *blocks* (ranges of the order key):
-
-1. one hash shuffle places the rows of each (group, block) together (copies
-   of a row are dropped on the same shuffle); one window pass per block gives
-   every row its running values within the block and its block's totals;
-2. that result is checkpointed to the session's checkpoint folder, so the
-   input is read, decoded and shuffled once and the lineage is cut;
-3. the head row of every block carries the block totals; these (few and
-   small) rows are scanned in the same way over *super-blocks*, which carries
-   the totals of all earlier blocks forward;
-4. a join on (group, block) adds the carried values to every row -- the
-   planner broadcasts the block table when its measured size allows.
-
-The plan is the same at every size.  No task ever holds more than one block of
-rows, one super-block of block rows, or a group's super-blocks.
+:func:`segmented_scan` sorts all rows by group and order into ranges of about
+equal size instead, whatever the sizes of the groups:
+
+1. a range shuffle gives every row the number of its range, and a window pass
+   per range and group computes the running values there (copies of a row are
+   dropped on the way);
+2. only the first and the last group of a range can go on in another one, so
+   the totals of these, at most two rows per range, are carried forward;
+3. the carried rows are broadcast and added to the rows of their group.
 
 Supported running values, each evaluated over the rows *up to and including*
 the current one unless ``exclusive`` is set:
 
-* ``sums``   -- running sum
+* ``sums``   -- running sum (0 before the first value)
 * ``maxes``  -- running maximum
 * ``lasts``  -- the value of the latest row (in order) where it is not null
 * ``firsts`` -- the value of the group's first row
@@ -31,135 +25,75 @@ the current one unless ``exclusive`` is set:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiderow.session import checkpoint_root
 
-DEFAULT_BLOCK = 1 << 16
-# Blocks per super-block.
-FANOUT = 1 << 10
-
-
-def prefix_scan(df: DataFrame, by: Sequence[str], blocks: Sequence[Column],
-                order: Sequence[str], *, sums: dict[str, Column] | None = None,
-                maxes: dict[str, Column] | None = None,
-                lasts: dict[str, Column] | None = None,
-                firsts: dict[str, Column] | None = None,
-                nexts: dict[str, Column] | None = None,
-                exclusive: bool = False,
-                dedupe: Sequence[str] | None = None,
-                materialize: bool = True,
-                levels: int = 2,
-                fanout: int = FANOUT) -> DataFrame:
-    """Add running values to ``df``.
-
-    ``blocks`` are expressions that are non-decreasing along ``order`` within
-    each group (for example the partition and ``offset div 65536``); the last
-    one must be numeric, since super-blocks divide it.  Rows are
-    ordered by ``order`` (all ascending); ties must not matter to the caller.
-    With ``dedupe`` (the columns that with ``by`` identify a row), identical
-    copies of a row are dropped on the shuffle that places the blocks.  Without
-    ``materialize`` the block pass is recomputed for the summaries (for
-    callers that cannot write to the checkpoint folder).
-
-    With ``levels`` > 1 the block table is carried by the same procedure over
-    super-blocks of ``fanout`` blocks, so a hot group's block rows are not
-    sorted in one task either: the top level holds about
-    ``offsets / (block * fanout ** (levels - 1))`` rows per group.
+RANGE = "__scan_range"
+HEAD = "__scan_head"
+
+
+def segmented_scan(df: DataFrame, by: Sequence[str], order: Sequence[str], *,
+                   sums: dict[str, Column] | None = None, maxes: dict[str, Column] | None = None,
+                   lasts: dict[str, Column] | None = None, firsts: dict[str, Column] | None = None,
+                   nexts: dict[str, Column] | None = None, exclusive: bool = False, dedupe: bool = False,
+                   ranges: int | None = None) -> DataFrame:
+    """Add running values to ``df``, over the rows of each group ``by`` in ascending ``order``.
+
+    Nulls come first, and a null group is a group.  Rows that tie in ``order``
+    take any order among themselves.  ``dedupe`` drops copies of whole rows.
+    ``ranges`` sets the number of ranges, which otherwise follows from the
+    session's shuffle partitions and the size of the data.
     """
-    sums, maxes, lasts = sums or {}, maxes or {}, lasts or {}
-    firsts, nexts = firsts or {}, nexts or {}
-    by = list(by)
-    tag = f"__scan{levels}_"  # internal names of this level; removed at the end
-
-    def name(kind: str, n: str = "") -> str:
-        return f"{tag}{kind}{n}"
-
-    blk = [name("blk", str(i)) for i in range(len(blocks))]
-    staged = df
-    for col_name, expr in zip(blk, blocks):
-        staged = staged.withColumn(col_name, expr)
-    for group in (sums, maxes, lasts, firsts, nexts):
-        for n, expr in group.items():
-            staged = staged.withColumn(name("v_", n), expr)
-    staged = staged.repartition(*[F.col(c) for c in by + blk])
+    sums, maxes, lasts, firsts, nexts = (group or {} for group in (sums, maxes, lasts, firsts, nexts))
+    # A first or next value may itself be null, so these travel inside a struct.
+    values = {**sums, **maxes, **lasts, **{n: F.struct(v.alias("v")) for n, v in {**firsts, **nexts}.items()}}
+    taken = df.withColumns({f"__scan_{n}": v for n, v in values.items()})
+    taken = taken.repartitionByRange(*([ranges] if ranges else []), *by, *order).withColumn(RANGE, F.spark_partition_id())
+    taken = taken.repartition(*([ranges] if ranges else []), RANGE, *by)
     if dedupe:
-        # Copies are identical rows: ``distinct`` drops them with a hash
-        # aggregate that reuses the placement above (no further shuffle).
-        staged = staged.distinct()
-    seq = name("seq")
-    staged = staged.withColumn(seq, F.struct(*[F.col(c) for c in order]))
-
-    # Pass 1: within each block, running values and the block's totals.
-    inner = Window.partitionBy(*by, *blk).orderBy(seq)
-    frame = inner.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
-    upto = inner.rowsBetween(Window.unboundedPreceding, 0)
-    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cols = [F.col(c) for c in staged.columns if c != seq]
-    for n in sums:
-        v = name("v_", n)
-        cols += [F.sum(v).over(frame).alias(name("ls_", n)), F.sum(v).over(whole).alias(name("bs_", n))]
-    for n in maxes:
-        v = name("v_", n)
-        cols += [F.max(v).over(frame).alias(name("lm_", n)), F.max(v).over(whole).alias(name("bm_", n))]
-    for n in lasts:
-        v = name("v_", n)
-        cols += [F.last(v, ignorenulls=True).over(frame).alias(name("ll_", n)),
-                 F.last(v, ignorenulls=True).over(whole).alias(name("bl_", n))]
-    for n in firsts:
-        cols += [F.first(name("v_", n)).over(upto).alias(name("lf_", n))]
-    for n in nexts:
-        v = name("v_", n)
-        cols += [F.lead(v).over(inner).alias(name("ln_", n)), F.first(v).over(upto).alias(name("lf_", n))]
-    head = name("head")
-    cols.append((F.row_number().over(inner) == 1).alias(head))
-    local = staged.select(*cols)
-    if materialize:
-        checkpoint_root(local.sparkSession)
-        local = local.checkpoint(eager=True)
-
-    # Pass 2: carry the totals of earlier blocks (block rows only).
-    heads = local.where(F.col(head))
-    carry = {"cs_": (sums, "bs_"), "cm_": (maxes, "bm_"), "cl_": (lasts, "bl_"),
-             "cf_": (firsts, "lf_"), "cn_": (nexts, "lf_")}
-    if levels > 1:
-        # The block table is scanned in super-blocks, exclusively: each block
-        # sees the blocks before it.  An empty sum is 0 where the window form
-        # gives null; both mean "nothing earlier" below.
-        super_blocks = [F.col(c) for c in blk[:-1]] + [F.floor(F.col(blk[-1]) / fanout)]
-        keep = [name(src, n) for _, (group, src) in carry.items() for n in group]
-        spec = {kind: {name(kind, n): F.col(name(src, n)) for n in group}
-                for kind, (group, src) in carry.items()}
-        scanned = prefix_scan(
-            heads.select(*by, *blk, *dict.fromkeys(keep)), by=by, blocks=super_blocks, order=blk,
-            sums=spec["cs_"], maxes=spec["cm_"], lasts=spec["cl_"], firsts=spec["cf_"],
-            nexts=spec["cn_"], exclusive=True, materialize=False, levels=levels - 1, fanout=fanout)
-        carried = scanned.select(*by, *blk, *[c for c in scanned.columns
-                                                if c.startswith(tuple(tag + k for k in carry))])
-    else:
-        ordered = Window.partitionBy(*by).orderBy(*blk)
-        before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        carried = heads.select(
-            *by, *blk,
-            *[F.sum(name("bs_", n)).over(before).alias(name("cs_", n)) for n in sums],
-            *[F.max(name("bm_", n)).over(before).alias(name("cm_", n)) for n in maxes],
-            *[F.last(name("bl_", n), ignorenulls=True).over(before).alias(name("cl_", n)) for n in lasts],
-            *[F.first(name("lf_", n)).over(before).alias(name("cf_", n)) for n in firsts],
-            *[F.lead(name("lf_", n)).over(ordered).alias(name("cn_", n)) for n in nexts],
-        )
-
-    out = local.join(carried, on=by + blk, how="inner")
-    for n in sums:
-        out = out.withColumn(n, F.coalesce(F.col(name("cs_", n)), F.lit(0))
-                             + F.coalesce(F.col(name("ls_", n)), F.lit(0)))
-    for n in maxes:
-        out = out.withColumn(n, F.greatest(F.col(name("cm_", n)), F.col(name("lm_", n))))
-    for n in lasts:
-        out = out.withColumn(n, F.coalesce(F.col(name("ll_", n)), F.col(name("cl_", n))))
-    for n in firsts:
-        out = out.withColumn(n, F.coalesce(F.col(name("cf_", n)), F.col(name("lf_", n))))
-    for n in nexts:
-        out = out.withColumn(n, F.coalesce(F.col(name("ln_", n)), F.col(name("cn_", n))))
-    return out.drop(*[c for c in out.columns if c.startswith(tag)])
+        taken = taken.distinct()  # a hash aggregate that reuses the placement above
+
+    segment = Window.partitionBy(RANGE, *by).orderBy(*order)
+    upto = segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = segment.rowsBetween(Window.unboundedPreceding, -1) if exclusive else upto
+    whole = segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = Window.partitionBy(*by).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*by).orderBy(RANGE)
+
+    running, totals, carried, result = {}, {}, {}, {}
+
+    def scan(n: str, own: Column, total: Column, carry: Column, combined: Column) -> None:
+        running[f"__own_{n}"], totals[f"__total_{n}"], carried[f"__carried_{n}"], result[n] = own, total, carry, combined
+
+    for n in values:
+        v, total, own, earlier = f"__scan_{n}", F.col(f"__total_{n}"), F.col(f"__own_{n}"), F.col(f"__carried_{n}")
+        if n in sums:
+            scan(n, F.sum(v).over(seen), F.sum(v).over(whole), F.sum(total).over(before),
+                 F.coalesce(earlier, F.lit(0)) + F.coalesce(own, F.lit(0)))
+        elif n in maxes:
+            scan(n, F.max(v).over(seen), F.max(v).over(whole), F.max(total).over(before), F.greatest(earlier, own))
+        elif n in lasts:
+            scan(n, F.last(v, ignorenulls=True).over(seen), F.last(v, ignorenulls=True).over(whole),
+                 F.last(total, ignorenulls=True).over(before), F.coalesce(own, earlier))
+        elif n in firsts:
+            scan(n, F.first(v).over(upto), F.first(v).over(upto), F.first(total).over(before), F.coalesce(earlier, own)["v"])
+        else:
+            scan(n, F.lead(v).over(segment), F.first(v).over(upto), F.lead(total).over(after), F.coalesce(own, earlier)["v"])
+
+    checkpoint_root(df.sparkSession)
+    local = taken.select(*df.columns, RANGE, *(c.alias(n) for n, c in {**running, **totals}.items()),
+                         (F.row_number().over(segment) == 1).alias(HEAD)).checkpoint()
+
+    heads, group = local.where(HEAD).select(RANGE, *by, *totals), F.struct(*by)
+    ends = heads.groupBy(F.col(RANGE).alias("__ends")).agg(F.min(group).alias("__low"), F.max(group).alias("__high"))
+    open_groups = heads.join(F.broadcast(ends), F.col(RANGE) == F.col("__ends")).where(
+        group.eqNullSafe(F.col("__low")) | group.eqNullSafe(F.col("__high")))
+    passed = open_groups.select(F.col(RANGE).alias("__to"), *(F.col(c).alias(f"__by_{c}") for c in by),
+                                *(c.alias(n) for n, c in carried.items()))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__by_{c}")) for c in by], F.col(RANGE) == F.col("__to"))
+    joined = local.join(F.broadcast(passed), same, "left")
+    return joined.select(*df.columns, *(c.alias(n) for n, c in result.items()))
