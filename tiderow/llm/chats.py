@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiderow.operators.scan import prefix_scan
+from tiderow.operators.scan import segmented_scan
 
 #: Turns that one row of rendered text holds; longer conversations take more rows.
 PART = 1000
@@ -35,10 +35,10 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
              .agg(F.count("*").alias("n"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two")))
     # Sums of hashes that include the turn's number: adding a turn only adds a term.
     wide = "decimal(38,0)"
-    rolled = prefix_scan(steps, by=["conv_id"], blocks=[F.floor(F.col("turn") / 65536)], order=["turn"],
-                         sums={"n_turns": F.col("n"), "hash_one": F.xxhash64("turn", "one").cast(wide),
-                               "hash_two": F.xxhash64("two", "turn").cast(wide)},
-                         nexts={"later": F.col("turn")})
+    rolled = segmented_scan(steps, by=["conv_id"], order=["turn"],
+                            sums={"n_turns": F.col("n"), "hash_one": F.xxhash64("turn", "one").cast(wide),
+                                  "hash_two": F.xxhash64("two", "turn").cast(wide)},
+                            nexts={"later": F.col("turn")})
     prefix = ["n_turns", "hash_one", "hash_two"]
     whole = (rolled.where("later is null").groupBy(*prefix)
              .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_snapshots")))
