@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiderow.llm import (byte_pairs, chats, languages, near_copies, near_vectors, neighbours, packing, personal_data,
-                         secret_formats, token_counts)
+                         records, secret_formats, token_counts)
 from tiderow.plans.common import read_table
 from tiderow.session import run_folder
 
 TOKEN_LIMIT = 1024
+END_OF_DOCUMENT = 2
 
 
 def tokenizer(name: str) -> str:
@@ -97,3 +98,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     return byte_pairs.round_trip_digests(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
+def training_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's token ids as binary records, and read them back."""
+    folder = run_folder(spark, "training_records")
+    records.write_records(read_table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT, folder)
+    found = records.read_records(records.read_index(spark, folder), folder)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

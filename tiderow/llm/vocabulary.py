@@ -20,6 +20,8 @@ LONGEST_REMEMBERED = 100
 #: A byte-level tokenizer never joins a space to the character before it.
 WORD_START = re.compile(r"(?<=\S)(?= )")
 GAP = re.compile(r"\s ")
+#: Split pattern of a word-level tokenizer, which drops white space.
+SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 Encode = Callable[[list[str]], list[bytes]]
 
@@ -56,6 +58,18 @@ def splits_at_words(config: dict) -> bool:
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added))
 
 
+def drops_spaces(config: dict) -> bool:
+    """Whether the parts of a text between spaces can be encoded alone: white space
+    only separates words, and no other step looks beyond one."""
+    changes = config.get("normalizer") or {}
+    steps = (config.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    added = config.get("added_tokens") or []
+    return (steps[0].get("pattern") == {"Regex": SPACELESS_PATTERN} and steps[0]["behavior"] == "Removed"
+            and all(s.get("type") == "ByteLevel" and not s["add_prefix_space"] for s in steps[1:])
+            and all(c["type"] in ("NFC", "Lowercase") or c.get("pattern") == {"Regex": r"\s+"} for c in changes.get("normalizers", [changes] if changes else []))
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added))
+
+
 def words_of(text: str) -> list[str]:
     """Parts of a text that are encoded alone; all but the first begin with a space."""
     if GAP.search(text) or text[:1] == " ":
@@ -79,6 +93,25 @@ def merge_ranks(config: dict) -> dict[bytes, int] | None:
     return {bytes(map(byte.__getitem__, token)): rank for token, rank in vocabulary.items() if token not in special}
 
 
+def by_words(encode_all: Encode, split_text: Callable[[str], list[str]]) -> Encode:
+    """An encoder that encodes each part of a text once and remembers it."""
+    known: dict[str, bytes] = {}
+
+    def encode(texts: list[str]) -> list[bytes]:
+        if len(known) > REMEMBERED:
+            known.clear()
+        parts = list(map(split_text, texts))
+        new = list(set().union(*parts).difference(known))
+        known.update(zip(new, encode_all(new), strict=True))
+        out = [b"".join(map(known.__getitem__, words)) for words in parts]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del known[word]
+        return out
+
+    return encode
+
+
 def load_encoder(data: bytes, is_model: bool) -> Encode:
     """Function from texts to their ids as little-endian unsigned 32-bit integers.
 
@@ -102,6 +135,8 @@ def load_encoder(data: bytes, is_model: bool) -> Encode:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     config = json.loads(data)
+    if drops_spaces(config):
+        return by_words(encode_all, lambda text: text.split(" "))
     if not splits_at_words(config):
         return encode_all
     special = [t["content"] for t in config.get("added_tokens") or []]
@@ -111,18 +146,4 @@ def load_encoder(data: bytes, is_model: bool) -> Encode:
         by_rank = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         return lambda texts: [encode_all([t])[0] if any(s in t for s in special)
                               else array("I", by_rank.encode_ordinary(t)).tobytes() for t in texts]
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > REMEMBERED:
-            known.clear()
-        split = list(map(words_of, texts))
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, encode_all(new), strict=True))
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del known[word]
-        return out
-
-    return encode
+    return by_words(encode_all, words_of)
