@@ -22,7 +22,7 @@ def tokenizer() -> str:
 @pytest.mark.parametrize("data, crc", [(bytes(32), 0x8A9136AA), (b"\xff" * 32, 0x62A8AB43), (bytes(range(32)), 0x46DD794E)])
 def test_checksums_are_the_published_ones(data, crc):
     masked = ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
-    assert R.masked_checksums(np.frombuffer(data, "<u4"), np.array([8])) == masked
+    assert R.masked_checksums(np.frombuffer(data, "<u2"), np.array([16])) == masked
 
 
 def test_checksums_of_many_runs_equal_those_of_each():
@@ -35,8 +35,8 @@ def test_checksums_of_many_runs_equal_those_of_each():
         crc ^= 0xFFFFFFFF
         return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
-    sizes = np.array([1, 2, 31, 32, 33, 1, 700])
-    words = np.random.default_rng(3).integers(0, 1 << 32, sizes.sum(), np.uint32)
+    sizes = np.array([1, 2, 63, 64, 65, 1, 700])
+    words = np.random.default_rng(3).integers(0, 1 << 16, sizes.sum(), np.uint16)
     want = [plain(run.tobytes()) for run in np.split(words, np.cumsum(sizes)[:-1])]
     assert R.masked_checksums(words, sizes).tolist() == want
 
@@ -49,9 +49,10 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id bigint, text string, file string"), rows
 
 
-def test_records_hold_the_library_s_ids_in_order(spark, scratch):
+@pytest.mark.parametrize("id_bytes", [2, 4])
+def test_records_hold_the_library_s_ids_in_order(spark, scratch, id_bytes):
     docs, rows = documents(spark)
-    R.write_records(docs, tokenizer(), 2, f"{scratch}/records")
+    R.write_records(docs, tokenizer(), 2, f"{scratch}/records", id_bytes)
     index = R.read_index(spark, f"{scratch}/records")
     found = sorted(R.read_records(index, f"{scratch}/records").collect(), key=lambda r: r.start)
     library = Tokenizer.from_file(tokenizer())

@@ -103,6 +103,6 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids as binary records, and read them back."""
     folder = run_folder(spark, "training_records")
-    records.write_records(read_table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT, folder)
+    records.write_records(read_table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT, folder, id_bytes=2)
     found = records.read_records(records.read_index(spark, folder), folder)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -2,7 +2,7 @@
 
 A record is the length of its data in bytes (64 bits), a masked CRC-32C of that
 length, the data, and a masked CRC-32C of the data, all little-endian.  The data
-are one document's token ids as unsigned 32-bit integers.  An index table beside
+are one document's token ids as unsigned integers of 16 or 32 bits.  An index table beside
 the files tells where each record lies, so records can also be read in any order.
 """
 
@@ -25,10 +25,10 @@ from tiderow.llm.vocabulary import TokenizerFile
 
 #: Bits of the CRC-32C polynomial, lowest power first, and what the mask adds.
 POLYNOMIAL, MASK = np.uint32(0x82F63B78), np.uint32(0xA282EAD8)
-#: Words that a checksum takes one by one before blocks are joined (a power of two).
-BLOCK = 32
-#: Words of a record besides its data, and bytes that are read at once.
-FRAME, READ = 4, 16 << 20
+#: Words (of 16 bits) that a checksum takes one by one before blocks are joined (a power of two).
+BLOCK = 64
+#: Words of a record besides its data, those before it, and bytes that are read at once.
+FRAME, BEFORE, READ = 8, 6, 16 << 20
 
 
 @cache
@@ -38,7 +38,7 @@ def skip(power: int) -> tuple[np.ndarray, np.ndarray]:
     if power:
         bits = after(power - 1, after(power - 1, bits))
     else:
-        for _ in range(32):
+        for _ in range(16):
             bits = (bits >> np.uint32(1)) ^ (POLYNOMIAL * (bits & np.uint32(1)))
     tables = []
     for half in (bits[:16], bits[16:]):
@@ -55,6 +55,15 @@ def after(power: int, state: np.ndarray) -> np.ndarray:
     return low[state & np.uint32(0xFFFF)] ^ high[state >> np.uint32(16)]
 
 
+def moved(state: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Checksums after as many zero words as given for each; changes them in place."""
+    for power in range(int(words.max(initial=0)).bit_length()):
+        some = (words >> power & 1) == 1
+        if some.any():
+            state[some] = after(power, state[some])
+    return state
+
+
 def masked_checksums(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Masked CRC-32C of consecutive runs of words; ``sizes`` are at least 1.
 
@@ -63,44 +72,41 @@ def masked_checksums(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """
     blocks = -(-sizes // BLOCK)
     ends = np.cumsum(blocks)
-    padded = np.zeros(ends[-1] * BLOCK, np.uint32)
+    padded = np.zeros(ends[-1] * BLOCK, np.uint16)
     padded[np.arange(len(words)) + np.repeat(ends * BLOCK - np.cumsum(sizes), sizes)] = words
-    padded[ends * BLOCK - sizes] ^= np.uint32(0xFFFFFFFF)
     state = np.zeros(ends[-1], np.uint32)
     for column in np.ascontiguousarray(padded.reshape(-1, BLOCK).T):
         state = after(0, state ^ column)
-    following = np.repeat(ends, blocks) - 1 - np.arange(len(state))
-    for bit in range(int(following.max()).bit_length()):
-        some = (following >> bit & 1) == 1
-        state[some] = after(bit + BLOCK.bit_length() - 1, state[some])
-    whole = ~np.bitwise_xor.reduceat(state, ends - blocks)
+    moved(state, (np.repeat(ends, blocks) - 1 - np.arange(len(state))) * BLOCK)
+    # A checksum starts with all bits set, which move on with every word.
+    whole = ~(np.bitwise_xor.reduceat(state, ends - blocks) ^ moved(np.full(len(sizes), 0xFFFFFFFF, np.uint32), sizes))
     return ((whole >> np.uint32(15)) | (whole << np.uint32(17))) + MASK
 
 
 def framed(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Records of consecutive runs of words."""
-    starts = np.cumsum(sizes + FRAME) - sizes - FRAME
-    lengths = (sizes * 4).astype("<u8").view("<u4")
-    out = np.empty(len(words) + FRAME * len(sizes), "<u4")
-    out[starts], out[starts + 1] = lengths[::2], lengths[1::2]
-    out[starts + 2] = masked_checksums(lengths, np.full(len(sizes), 2))
+    out = np.empty(len(words) + FRAME * len(sizes), "<u2")
+    starts = (np.cumsum(sizes + FRAME) - sizes - FRAME)[:, None]
+    lengths = (sizes * 2).astype("<u8").view("<u2")
+    out[starts + np.arange(4)] = lengths.reshape(-1, 4)
+    out[starts + np.arange(4, 6)] = masked_checksums(lengths, np.full(len(sizes), 4)).astype("<u4").view("<u2").reshape(-1, 2)
     out[data_places(sizes)] = words
-    out[starts + 3 + sizes] = masked_checksums(words, sizes)
+    out[starts + sizes[:, None] + np.arange(6, 8)] = masked_checksums(words, sizes).astype("<u4").view("<u2").reshape(-1, 2)
     return out
 
 
 def data_places(sizes: np.ndarray) -> np.ndarray:
     """Where the words of the data lie among those of their records."""
-    return np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * FRAME + 3, sizes)
+    return np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * FRAME + BEFORE, sizes)
 
 
-def write_records(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str) -> None:
+def write_records(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str, id_bytes: int = 4) -> None:
     """Write the token ids of ``docs``, each document's followed by ``end_id``, to ``folder``.
 
     Files under ``records`` follow each other in ascending ``doc_id``, nulls first,
     as do the records in them.  The Parquet table ``index`` has, for each record,
-    ``doc_id, file, position`` (its first byte), ``n_tokens`` and ``start`` (ids of
-    all records before it).  A null text is an empty one, rows that repeat are
+    ``doc_id, file, position`` (its first byte), ``n_tokens``, ``id_bytes`` and ``start``
+    (ids of all records before it).  Two ``id_bytes`` do for up to 65,536 ids.  A null text is an empty one, rows that repeat are
     records of their own, an empty table gives an empty index, and other columns
     don't matter.  ``folder`` must be new and shared by all executors.
     """
@@ -125,14 +131,17 @@ def write_records(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str
                 if not batch.num_rows:
                     continue
                 ids = [found + end for found in encode(batch.column(1).fill_null("").to_pylist())]
-                sizes = np.array([len(found) // 4 for found in ids])
-                out.write(framed(np.frombuffer(b"".join(ids), "<u4"), sizes).tobytes())
-                places, starts = (np.cumsum(s) - s for s in (4 * (sizes + FRAME), sizes))
+                sizes, values = np.array([len(found) // 4 for found in ids]), np.frombuffer(b"".join(ids), "<u4")
+                if int(values.max()) >> 8 * id_bytes:
+                    raise ValueError(f"token id {values.max()} needs more than {id_bytes} bytes")
+                lengths = sizes * id_bytes // 2
+                out.write(framed(values.astype(f"<u{id_bytes}").view("<u2"), lengths).tobytes())
+                places, starts = (np.cumsum(s) - s for s in (2 * (lengths + FRAME), sizes))
                 n = batch.num_rows
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([part] * n, pa.int32()), pa.array([name] * n), pa.array(places + position), pa.array(sizes), pa.array(starts + start)],
                     names=["doc_id", "part", "file", "position", "n_tokens", "start"])
-                position, start = position + int(4 * (sizes + FRAME).sum()), start + int(sizes.sum())
+                position, start = position + int(2 * (lengths + FRAME).sum()), start + int(sizes.sum())
         files.move(unfinished, f"{root}/{name}")
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, part int, file string, position bigint, n_tokens bigint, start bigint"
@@ -140,7 +149,7 @@ def write_records(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str
     written = spark.read.schema(schema).parquet(f"{folder}/written")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     before = written.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    (written.join(before, "part").select("doc_id", "file", "position", "n_tokens", (F.col("start") + F.col("before")).alias("start"))
+    (written.join(before, "part").select("doc_id", "file", "position", "n_tokens", F.lit(id_bytes).alias("id_bytes"), (F.col("start") + F.col("before")).alias("start"))
      .write.parquet(f"{folder}/index"))
 
 
@@ -161,24 +170,27 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(f"{folder}/records")
         for batch in batches:
-            names, position, sizes = batch.column(2).to_pylist(), batch.column(3).to_numpy(), batch.column(4).to_numpy()
+            names, (position, n, width) = batch.column(2).to_pylist(), (batch.column(i).to_numpy() for i in (3, 4, 5))
+            sizes = n * width // 2
+            ends = position + 2 * (sizes + FRAME)
             low = 0
             while low < len(names):
-                high, end = low + 1, position[low] + 4 * (sizes[low] + FRAME)
-                while high < len(names) and names[high] == names[low] and position[high] == end and end - position[low] < READ:
-                    end += 4 * (sizes[high] + FRAME)
+                high = low + 1
+                while (high < len(names) and (names[high], width[high], position[high]) == (names[low], width[low], ends[high - 1])
+                       and ends[high - 1] - position[low] < READ):
                     high += 1
                 with files.open_input_file(f"{root}/{names[low]}") as file:
-                    words = np.frombuffer(file.read_at(int(end - position[low]), int(position[low])), "<u4")
+                    words = np.frombuffer(file.read_at(int(ends[high - 1] - position[low]), int(position[low])), "<u2")
                 some = sizes[low:high]
-                places = data_places(some)
-                ids = words[places] if len(words) == len(places) + FRAME * len(some) else np.zeros(0, "<u4")
-                if not len(ids) or not np.array_equal(framed(ids, some), words):
+                whole = len(words) == some.sum() + FRAME * len(some)
+                data = words[data_places(some)] if whole else words
+                if not whole or not np.array_equal(framed(data, some), words):
                     raise ValueError(f"damaged record in {names[low]} from byte {position[low]} on")
+                ids = data.view(f"<u{width[low]}").astype("<u4")
                 data = pa.Array.from_buffers(pa.large_binary(), high - low, [
-                    None, pa.py_buffer(np.append(0, np.cumsum(4 * some)).astype(np.int64)), pa.py_buffer(ids)]).cast(pa.binary())
+                    None, pa.py_buffer(np.append(0, np.cumsum(4 * n[low:high])).astype(np.int64)), pa.py_buffer(ids)]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0)[low:high], batch.column(1)[low:high], data], names=["doc_id", "start", "ids"])
                 low = high
 
-    return (index.select("doc_id", "start", "file", "position", "n_tokens")
+    return (index.select("doc_id", "start", "file", "position", "n_tokens", "id_bytes")
             .mapInArrow(read, f"doc_id {dict(index.dtypes)['doc_id']}, start bigint, ids binary"))

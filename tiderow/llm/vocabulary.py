@@ -6,9 +6,11 @@ import hashlib
 import json
 import os
 import re
+import unicodedata
 from array import array
 from collections.abc import Callable
 
+import regex
 import tiktoken
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,11 @@ WORD_START = re.compile(r"(?<=\S)(?= )")
 GAP = re.compile(r"\s ")
 #: Split pattern of a word-level tokenizer, which drops white space.
 SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Ends each word where words are encoded together.
+WORD_END = "\0"
+#: Characters outside scripts that every version of Unicode treats alike: Latin, Greek,
+#: Cyrillic, usual punctuation, kana, Han and Hangul.
+RARE = re.compile("[^\x01-\u052f\u1e00-\u1fff\u2010-\u2027\u20ac\u3040-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]")
 
 Encode = Callable[[list[str]], list[bytes]]
 
@@ -59,14 +66,13 @@ def splits_at_words(config: dict) -> bool:
 
 
 def drops_spaces(config: dict) -> bool:
-    """Whether the parts of a text between spaces can be encoded alone: white space
-    only separates words, and no other step looks beyond one."""
-    changes = config.get("normalizer") or {}
+    """Whether a text is its words in lower case, between which white space is dropped."""
+    changes = [(c["type"], c.get("pattern")) for c in (config.get("normalizer") or {}).get("normalizers", [])]
     steps = (config.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
     added = config.get("added_tokens") or []
-    return (steps[0].get("pattern") == {"Regex": SPACELESS_PATTERN} and steps[0]["behavior"] == "Removed"
+    return (steps[0].get("pattern") == {"Regex": SPACELESS_PATTERN} and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
             and all(s.get("type") == "ByteLevel" and not s["add_prefix_space"] for s in steps[1:])
-            and all(c["type"] in ("NFC", "Lowercase") or c.get("pattern") == {"Regex": r"\s+"} for c in changes.get("normalizers", [changes] if changes else []))
+            and changes == [("NFC", None), ("Replace", {"Regex": r"\s+"}), ("Lowercase", None)]
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added))
 
 
@@ -79,8 +85,8 @@ def words_of(text: str) -> list[str]:
 
 def merge_ranks(config: dict) -> dict[bytes, int] | None:
     """Ids of a byte-level BPE vocabulary by the tokens' bytes, or none if its
-    merges don't come in the order of their ids."""
-    model = config["model"]
+    merges don't come in the order of their ids.  The end of a word is a byte of its own."""
+    model, end = config["model"], config["model"].get("end_of_word_suffix") or ""
     vocabulary, merges = model["vocab"], [m.split(" ") if isinstance(m, str) else m for m in model.get("merges", [])]
     ids = [vocabulary.get(a + b, -1) for a, b in merges]
     if model.get("type") != "BPE" or model.get("dropout") or model.get("ignore_merges") or ids != sorted(set(ids)):
@@ -90,26 +96,12 @@ def merge_ranks(config: dict) -> dict[bytes, int] | None:
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     special = {t["content"] for t in config.get("added_tokens") or []}
-    return {bytes(map(byte.__getitem__, token)): rank for token, rank in vocabulary.items() if token not in special}
 
+    def to_bytes(token: str) -> bytes:
+        inner = token.removesuffix(end) if end else token
+        return bytes(map(byte.__getitem__, inner)) + (WORD_END.encode() if inner != token else b"")
 
-def by_words(encode_all: Encode, split_text: Callable[[str], list[str]]) -> Encode:
-    """An encoder that encodes each part of a text once and remembers it."""
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > REMEMBERED:
-            known.clear()
-        parts = list(map(split_text, texts))
-        new = list(set().union(*parts).difference(known))
-        known.update(zip(new, encode_all(new), strict=True))
-        out = [b"".join(map(known.__getitem__, words)) for words in parts]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del known[word]
-        return out
-
-    return encode
+    return {to_bytes(token): rank for token, rank in vocabulary.items() if token not in special}
 
 
 def load_encoder(data: bytes, is_model: bool) -> Encode:
@@ -135,15 +127,39 @@ def load_encoder(data: bytes, is_model: bool) -> Encode:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     config = json.loads(data)
-    if drops_spaces(config):
-        return by_words(encode_all, lambda text: text.split(" "))
-    if not splits_at_words(config):
-        return encode_all
     special = [t["content"] for t in config.get("added_tokens") or []]
     ranks = merge_ranks(config)
+    if ranks and drops_spaces(config):
+        words = regex.compile(SPACELESS_PATTERN)
+        by_end = tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]*{WORD_END}", mergeable_ranks=ranks, special_tokens={})
+
+        def encode_words(text: str) -> bytes:
+            if RARE.search(text) or any(s in text for s in special):
+                return encode_all([text])[0]
+            # One letter has two lower-case forms, of which the library takes this one everywhere.
+            plain = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+            return array("I", by_end.encode_ordinary(WORD_END.join([*words.findall(plain), ""]))).tobytes()
+
+        return lambda texts: list(map(encode_words, texts))
+    if not splits_at_words(config):
+        return encode_all
     if ranks:
         # The same vocabulary in the library that merges by rank; it knows no special strings.
         by_rank = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         return lambda texts: [encode_all([t])[0] if any(s in t for s in special)
                               else array("I", by_rank.encode_ordinary(t)).tobytes() for t in texts]
-    return by_words(encode_all, words_of)
+    known: dict[str, bytes] = {}
+
+    def encode(texts: list[str]) -> list[bytes]:
+        if len(known) > REMEMBERED:
+            known.clear()
+        split = list(map(words_of, texts))
+        new = list(set().union(*split).difference(known))
+        known.update(zip(new, encode_all(new), strict=True))
+        out = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del known[word]
+        return out
+
+    return encode
