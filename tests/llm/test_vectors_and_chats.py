@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tiderow.llm import neighbours
@@ -94,3 +95,34 @@ def test_a_vector_of_another_length_hides_no_others(spark, monkeypatch):
     rows = [(i, [1.0, i / 100] if i % 4 else [1.0, 2.0, 3.0]) for i in range(80)]
     found = neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 1, 80)
     assert {r.vec_id for r in found.collect()} == {i for i in range(80) if i % 4 and i != 1}
+
+
+@pytest.mark.parametrize("scale", [1e-9, 1.0, 1e9])
+def test_neighbours_are_the_same_at_every_scale(spark, scale):
+    _, values = vectors(spark)
+    rows = spark.createDataFrame([(i, (v * scale).tolist()) for i, v in enumerate(values)], "vec_id bigint, embedding array<double>")
+    got = nearest_vectors(rows, F.col("vec_id") % 40 == 0, 8).collect()
+    for query in range(0, len(values), 40):
+        score = np.einsum("j,ij->i", values[query], values)
+        score[query] = -np.inf
+        assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == query] == np.lexsort((np.arange(len(values)), -np.round(score, 12)))[:8].tolist()
+
+
+def test_a_vector_of_another_length_takes_no_links(spark):
+    rows, _ = vectors(spark)
+    # Made up for the test: a few vectors of another length, with ids of all kinds.
+    odd = spark.createDataFrame([(i, [1.0, 2.0], 0) for i in range(1000, 1040)], SCHEMA)
+    got = {r.vec_id: r.n_links for r in near_vectors(rows.unionByName(odd)).collect()}
+    assert all(got.pop(i) == 0 for i in range(1000, 1040))
+    assert got == {r.vec_id: r.n_links for r in near_vectors(rows).collect()}
+
+
+def test_near_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(7)
+    base = rng.normal(size=(700, 64))
+    values = np.concatenate([base, base + 0.6 * rng.normal(size=base.shape)]) + 1.8
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93).sum() - len(unit)
+    assert near > 500
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id bigint, embedding array<double>")
+    assert near_vectors(rows, 0.93).agg(F.sum("n_links")).first()[0] >= 0.9 * near

@@ -162,10 +162,10 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     no language and calls every text undetermined.
     """
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
+    chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang").distinct()
               .withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample).select("doc_id"))
     rows = sorted((r.lang, r.doc_id, r.text) for r in docs.select("doc_id", "lang", "text").where("lang is not null and text is not null")
-                  .join(F.broadcast(chosen.distinct()), "doc_id").collect())
+                  .join(F.broadcast(chosen.distinct()), "doc_id").dropDuplicates(["doc_id"]).collect())
     languages = sorted({lang for lang, _, _ in rows})
     n = len(languages)
     weights, moves = np.zeros((BUCKETS, n), np.float32), np.zeros((n, n))

@@ -270,7 +270,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     # Equal sets are one class; its smallest document stands for it.
     classes = found.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("class_id"))
-    first = found.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    first = found.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     # Buckets with company, and the clusters of texts whose signatures agree there.
     filed = first.select("doc_id", F.explode("bands").alias("key"))
@@ -288,11 +288,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         return lambda texts: [[s.tobytes() for s in shingles(texts)]]
 
     def with_sets(some: DataFrame) -> DataFrame:
-        return map_texts(docs.select("doc_id", "text").join(some, "doc_id"), whole_sets, [("data", "binary")],
+        return map_texts(docs.select("doc_id", "text").join(some, "doc_id").dropDuplicates(["doc_id", "key"]), whole_sets, [("data", "binary")],
                          keep=("doc_id", "key", "cells"))
 
     of_cluster = clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("key"))
-    sizes = (found.join(of_cluster, "doc_id").groupBy("key").agg(F.ceil(F.sum("n_shingles") / CLUSTER_BLOCK).alias("blocks")))
+    sizes = (first.join(of_cluster, "doc_id").groupBy("key").agg(F.ceil(F.sum("n_shingles") / CLUSTER_BLOCK).alias("blocks")))
     components = group_components(of_cluster.join(sizes, "key"), with_sets, similar_sets(percent))
 
     of_class = (classes.join(components, F.col("class_id") == F.col("id"), "left")

@@ -49,13 +49,34 @@ def unit(values: np.ndarray) -> np.ndarray:
     return values / np.sqrt((values * values).sum(1, keepdims=True))
 
 
+def common_length(vectors: DataFrame) -> int | None:
+    """The length that most vectors have; of equally common ones the smallest."""
+    most = (vectors.where("vec_id is not null and size(embedding) > 0").groupBy(F.size("embedding").alias("length")).count()
+            .orderBy(F.desc("count"), "length").first())
+    return most.length if most else None
+
+
+def part_bits(chance: float) -> int:
+    """Bits of a table's part: as many as let near codes, whose bits differ by
+    ``chance``, meet in some table all but one time in twenty."""
+    for bits in (TABLE_BITS, TABLE_BITS // 2):
+        alike = (1 - chance) ** bits
+        odds = chance / max(1 - chance, 1e-9)
+        meets = alike * (1 + bits * odds + bits * (bits - 1) / 4 * odds ** 2)
+        if (1 - meets) ** (CODE_BITS // bits) <= 0.05:
+            return bits
+    return TABLE_BITS // 4
+
+
 @dataclass
 class Quantiser:
-    """Centre and rotation that turn directions into codes, and the radius of near codes."""
+    """Centre and rotation that turn directions into codes, the radius of near codes,
+    and the bits of each table's part."""
 
     centre: np.ndarray
     rotation: np.ndarray
     radius: int
+    bits: int
 
     @classmethod
     def learn(cls, sample: np.ndarray, least: float) -> Quantiser:
@@ -73,30 +94,30 @@ class Quantiser:
             turn = left @ right
         # A bit differs as often as the angle seen from the centre, over half a turn.
         chance = 2 * math.asin(min(1.0, math.sqrt((1 - least) / 2) / max(spread, 1e-9))) / math.pi
-        return cls(centre, axes @ turn, math.ceil(CODE_BITS * chance + 5 * math.sqrt(CODE_BITS * chance * (1 - chance))))
+        return cls(centre, axes @ turn, math.ceil(CODE_BITS * chance + 5 * math.sqrt(CODE_BITS * chance * (1 - chance))), part_bits(chance))
 
     def codes(self, directions: np.ndarray) -> np.ndarray:
         bits = (directions - self.centre) @ self.rotation > 0
         return np.packbits(bits, axis=1, bitorder="little").view(np.uint64)[:, 0]
 
 
-def parts(codes: np.ndarray) -> np.ndarray:
+def parts(codes: np.ndarray, bits: int) -> np.ndarray:
     """The bits of each code that index each table."""
-    return codes[:, None] >> np.arange(0, CODE_BITS, TABLE_BITS, dtype=np.uint64) & np.uint64((1 << TABLE_BITS) - 1)
+    return codes[:, None] >> np.arange(0, CODE_BITS, bits, dtype=np.uint64) & np.uint64((1 << bits) - 1)
 
 
-def bucket_keys(codes: np.ndarray) -> list[np.ndarray]:
+def bucket_keys(codes: np.ndarray, bits: int) -> list[np.ndarray]:
     """Buckets of each code: its part of every table, also with one more bit set."""
-    own = parts(codes)
-    more = np.append(np.uint64(0), np.uint64(1) << np.arange(TABLE_BITS, dtype=np.uint64))
+    own = parts(codes, bits)
+    more = np.append(np.uint64(0), np.uint64(1) << np.arange(bits, dtype=np.uint64))
     keys = (own[:, :, None] | more) + (np.arange(own.shape[1], dtype=np.uint64) << np.uint64(TABLE_BITS))[:, None]
     return [np.unique(k).astype(np.int64) for k in keys.reshape(len(codes), -1)]
 
 
-def meeting_here(a: np.ndarray, b: np.ndarray, key: np.ndarray) -> np.ndarray:
+def meeting_here(a: np.ndarray, b: np.ndarray, key: np.ndarray, bits: int) -> np.ndarray:
     """Whether ``key`` is the one bucket of a pair in which it is counted: in the
     first table where both meet, the one with the bits of both."""
-    a, b = parts(a), parts(b)
+    a, b = parts(a, bits), parts(b, bits)
     meet = (np.bitwise_count(a & ~b) <= 1) & (np.bitwise_count(b & ~a) <= 1)
     table = meet.argmax(1)
     at = np.arange(len(a))
@@ -134,7 +155,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = SAMPLE)
     """``vec_id, n_links, component_id, kept`` of every ``vec_id, embedding`` row.
 
     Vectors link when their cosine in double precision is ``least`` or more;
-    vectors without a direction link with nothing.  ``component_id`` is the
+    vectors without a direction, or of another length than most, link with nothing.  ``component_id`` is the
     smallest ``vec_id`` that links lead to; the vector that has it is kept.
     Links found are exact, and the tables find nearly all.  Pairs are counted
     where they meet, so only counts and a spanning set of links leave a bucket.
@@ -144,9 +165,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = SAMPLE)
     rows = vectors.select("vec_id", "embedding").where("vec_id is not null").dropDuplicates(["vec_id"])
     # The smallest id stands for all rows with the same vector.
     classes = rows.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("size"))
-    chosen = classes.orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
-    _, known = usable(chosen.column("embedding"))
-    size = known.shape[1]
+    size = common_length(rows)
+    chosen = classes.where(F.size("embedding") == (size or 0)).orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
+    _, known = usable(chosen.column("embedding"), size)
     quantiser = Quantiser.learn(unit(known), least) if len(known) else None
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +178,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = SAMPLE)
                 yield pa.RecordBatch.from_arrays([
                     *(column.take(pa.array(at)) for column in batch.columns), pa.array(codes.view(np.int64)),
                     pa.array([v.tobytes() for v in unit(values)], pa.binary()),
-                    pa.array(bucket_keys(codes), pa.list_(pa.int64()))], names=[*batch.schema.names, "code", "data", "keys"])
+                    pa.array(bucket_keys(codes, quantiser.bits), pa.list_(pa.int64()))], names=[*batch.schema.names, "code", "data", "keys"])
 
     if quantiser is None:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
@@ -193,7 +214,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = SAMPLE)
                     near = np.einsum("ij,ij->i", values[x], values[y]) >= least
                     found.append((x[near], y[near]))
             a, b = (np.concatenate([f[i] for f in found] or [np.zeros(0, int)]) for i in (0, 1))
-            once = meeting_here(code[a], code[b], key[a]) if len(a) else np.zeros(0, bool)
+            once = meeting_here(code[a], code[b], key[a], quantiser.bits) if len(a) else np.zeros(0, bool)
             names, place = np.unique(ids, return_inverse=True)
             # A link to a class is one to each of its rows.
             links = np.bincount(np.concatenate([place[a[once]], place[b[once]]]),

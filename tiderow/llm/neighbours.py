@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiderow.llm.near_vectors import usable
+from tiderow.llm.near_vectors import common_length, usable
 
 #: Vectors of a shard, of a leaf, and queries of a block.
 SHARD, LEAF, BLOCK = 8192, 256, 1024
@@ -59,20 +59,22 @@ class VantagePointTree:
         lengths = (queries ** 2).sum(1) + self.longest
         best = np.full((len(queries), k), -np.inf)
         place = np.full((len(queries), k), -1)
-        slack = 1e-9 * np.sqrt(lengths)
+        slack = 1e-7 * np.sqrt(lengths)
+        #: The largest product that a query can have.
+        scale = np.maximum(np.sqrt((queries ** 2).sum(1) * self.longest), np.finfo(float).tiny)
 
         def look(low: int, high: int, who: np.ndarray) -> None:
             """Compare with vectors themselves; equal products go to the smaller id."""
             product = queries[who] @ self.values[low:high].T
             product[names[who][:, None] == self.ids[low:high]] = -np.inf
-            worth = product.max(1) >= best[who, -1] - slack[who]
+            worth = product.max(1) >= best[who, -1] - 1e-12 * scale[who]
             who, product = who[worth], product[worth]
             if not len(who):
                 return
             product = np.concatenate([best[who], product], 1)
             where = np.concatenate([place[who], np.broadcast_to(np.arange(low, high), (len(who), high - low))], 1)
             # Rounded, since equal vectors may differ in the last bits here.
-            key = np.lexsort((np.where(where < 0, np.iinfo(np.int64).max, self.ids[where]), -np.round(product, 12)), axis=1)[:, :k]
+            key = np.lexsort((np.where(where < 0, np.iinfo(np.int64).max, self.ids[where]), -np.round(product / scale[who, None], 13)), axis=1)[:, :k]
             best[who] = np.take_along_axis(product, key, 1)
             place[who] = np.where(np.isneginf(best[who]), -1, np.take_along_axis(where, key, 1))
 
@@ -124,10 +126,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, factor: f
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", "embedding", is_query.alias("asks")).where("vec_id is not null and embedding is not null").dropDuplicates(["vec_id"])
     sizes = rows.agg(F.count("*").alias("n"), F.sum(F.col("asks").cast("int")).alias("asking")).first()
-    # Vectors of another length than most take no part.
-    common = (vectors.where("vec_id is not null and size(embedding) > 0").groupBy(F.size("embedding").alias("length")).count()
-              .orderBy(F.desc("count"), "length").first())
-    length = common.length if common else None
+    length = common_length(vectors)
     shards, blocks = -(-sizes.n // SHARD) or 1, -(-(sizes.asking or 0) // BLOCK) or 1
 
     def gathered(some: DataFrame, n: int, key: str) -> DataFrame:

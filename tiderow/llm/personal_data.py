@@ -184,14 +184,14 @@ def fit_candidates(docs: DataFrame, sample: int = SAMPLE, precision: float = PRE
 
     With examples of one class only, nothing beside the known patterns is accepted.
     """
-    chosen = (docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    chosen = (docs.where("text is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
 
     def start():
         def labelled(text):
             return [" ".join(str(float(x)) for x in (label, *values)) for label, values in examples(text)]
         return lambda texts: [list(map(labelled, texts))]
 
-    found = map_texts(docs.join(F.broadcast(chosen), "doc_id"), start, [("found", "array<string>")])
+    found = map_texts(docs.where("text is not null").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), start, [("found", "array<string>")])
     found = found.select("doc_id", F.explode("found").alias("one")).orderBy("doc_id", "one").collect()
     rows = np.array([[float(x) for x in r.one.split()] for r in found])
     if not len(rows) or len(set(rows[:, 0])) < 2:
