@@ -137,8 +137,9 @@ def tag_counts(archive: DataFrame) -> DataFrame:
 
 def _with_field(archive: DataFrame, name: str) -> DataFrame:
     """Add ``_field``, a top-level field of ``doc`` as a variant (null unless doc is
-    one JSON object).  The text is parsed in a step of its own, once."""
-    return (archive.withColumn("_body", one_object(F.col("doc")))
+    one JSON object).  Expanding a list of one keeps the planner from copying the
+    parse into every expression that uses the field."""
+    return (archive.withColumn("_body", F.explode(F.array(one_object(F.col("doc")))))
             .withColumn("_field", field(F.col("_body"), name)).drop("_body"))
 
 

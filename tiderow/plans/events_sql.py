@@ -88,3 +88,17 @@ SELECT field,
        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS kind,
   count(*) AS events
 FROM fields GROUP BY ALL"""
+
+
+PLAYBACK_SESSIONS_SQL = _EVENTS + """
+, s AS (
+  SELECT json_extract_string(body, '$.session') AS session, event_ts, (event_ts, partition, "offset", pos) AS place, json_type(body, '$.error_code') = 'VARCHAR' AS is_error,
+         CASE WHEN json_type(body, '$.buffer_ms') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(body->'$.buffer_ms' AS DOUBLE) END AS buffer_ms,
+         CASE WHEN json_type(body, '$.bitrate_kbps') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(body->'$.bitrate_kbps' AS DOUBLE) END AS bitrate_kbps
+  FROM events WHERE NOT failed AND json_type(body, '$.session') = 'VARCHAR'
+), g AS (
+  SELECT *, coalesce(event_ts - lag(event_ts) OVER (PARTITION BY session ORDER BY place) >= INTERVAL 30 MINUTE, true) AS begins FROM s
+), v AS (SELECT *, sum(begins::INT) OVER (PARTITION BY session ORDER BY place ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT session, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*) AS events, count_if(coalesce(is_error, false))::BIGINT AS errors,
+       sum(buffer_ms) AS buffer_ms, avg(bitrate_kbps) AS bitrate_kbps
+FROM v GROUP BY session, visit"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiderow.operators import key_state as K
 from tiderow.operators import lines as L
+from tiderow.operators import line_faults, rates
 from tiderow.plans.common import table_path, utc_ms
 from tiderow.session import apply_conf, run_folder
 from tiderow.sources.topics import read_capture
@@ -109,3 +110,18 @@ def main_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_state_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys first seen per UTC day and the running total of state keys."""
     return L.key_state_growth_daily(_source(spark, tables_dir))
+
+
+def malformed_line_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed lines grouped by the words they share, to see the few mistakes behind them."""
+    return line_faults.malformed_templates(_source(spark, tables_dir))
+
+
+def mistyped_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of line keys one typing error apart, each of which splits a device's state."""
+    return line_faults.mistyped_keys(_source(spark, tables_dir))
+
+
+def device_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When a device began to send clearly more or fewer lines."""
+    return rates.rate_changes(_source(spark, tables_dir))

@@ -231,3 +231,22 @@ KEY_STATE_GROWTH_DAILY_SQL = _classified() + """
 SELECT day, new_keys, new_fallback_keys,
        CAST(sum(new_keys) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_keys
 FROM per_day"""
+
+MALFORMED_LINE_TEMPLATES_SQL = _classified() + r"""
+, bad AS (SELECT line, regexp_extract_all(line, '[^|\x00-\x20]+') AS words FROM rec
+          WHERE line IS NOT NULL AND NOT regexp_matches(line, '\A([^|]*)\|([^|]+)\|*\z')),
+w AS (SELECT generate_subscripts(words, 1) AS place, unnest(words) AS word FROM bad),
+constant AS (SELECT place, word FROM w GROUP BY ALL HAVING count(*) * 100 >= (SELECT count(*) FROM bad)),
+known AS (SELECT list((place, word)) AS known FROM constant),
+t AS (SELECT line, list_transform(words, lambda x, i: CASE WHEN list_contains(known, (i, x)) THEN x ELSE '*' END) AS kept,
+             regexp_split_to_array(line, '[^|\x00-\x20]+') AS gaps FROM bad, known)
+SELECT array_to_string(list_transform(gaps, lambda g, i: g || coalesce(kept[i], '')), '') AS template,
+       count(*) AS lines, min(line) AS example
+FROM t GROUP BY ALL"""
+
+MISTYPED_KEYS_SQL = _classified() + """
+, k AS (SELECT key, count(*) AS n FROM lines WHERE outcome = 'pair' GROUP BY key)
+SELECT a.key AS key_a, b.key AS key_b, a.n AS records_a, b.n AS records_b
+FROM k a JOIN k b ON a.key < b.key AND abs(length(a.key) - length(b.key)) <= 1
+ AND len(list_filter(range(1, greatest(length(a.key), length(b.key)) + 1), lambda i:
+   a.key[1:i - 1] = b.key[1:i - 1] AND (a.key[i + 1:] = b.key[i + 1:] OR a.key[i:] = b.key[i + 1:] OR a.key[i + 1:] = b.key[i:]))) > 0"""

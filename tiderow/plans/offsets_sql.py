@@ -68,3 +68,18 @@ LATEST_KEY_STATE_SQL = """
 SELECT key, arg_max(count, batch_id) AS count, arg_max(last_modified_ms, batch_id) AS last_modified_ms,
        max(batch_id) AS batch_id
 FROM key_state_log GROUP BY key"""
+
+
+TOPIC_RESTORE_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", key, value, "timestamp"
+  FROM (SELECT * FROM source_records UNION ALL BY NAME SELECT * FROM destination_records)
+)
+SELECT topic, partition, "offset", row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") - 1 AS new_offset,
+       key, value, "timestamp" FROM r"""
+
+MOVED_RESTARTS_SQL = _CAPTURED + "," + _RESTART + """
+SELECT group_id, topic, partition, committed_offset,
+       (SELECT count(DISTINCT "offset") FROM ids i WHERE i.topic = r.topic AND i.partition = r.partition
+        AND i."offset" < r.committed_offset) AS new_offset
+FROM restart r WHERE topic IN (SELECT topic FROM ids)"""

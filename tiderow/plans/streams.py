@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiderow.operators import events as V
 from tiderow.session import run_folder
-from tiderow.sources.topics import read_capture_stream
+from tiderow.sources.topics import read_capture, read_capture_stream
 from tiderow.streaming import dead_letters as SD
 from tiderow.streaming import index as SI
 from tiderow.streaming import lines as SL
@@ -42,7 +43,8 @@ def index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     out = out_dir or run_folder(spark, "index_job")
     records = read_capture_stream(spark, f"{tables_dir}/{DESTINATION_FILE}")
     SI.start_index_job(spark, records, f"{out}/table", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table").select(
+    # Without events there are no files to take a schema from.
+    return spark.read.schema(V.index_events(read_capture(spark, f"{tables_dir}/{DESTINATION_FILE}")).schema).parquet(f"{out}/table").select(
         "partition", "offset", "pos", "event_ts", "doc", "message", "type", "tags", "index_name", "day")
 
 
