@@ -8,8 +8,7 @@ which makes them durable totals over the whole input.
 
 ``line_state_job``: the same records, keyed by trimmed key, aggregated in
 update mode (state in the state store, checkpointed); each micro-batch
-upserts the keys it changed as rows tagged with the batch id, and readers take
-each key's latest row (merge on read).
+stores the keys it changed, and readers take each key's latest row.
 """
 
 from __future__ import annotations
@@ -21,23 +20,25 @@ from tiderow.functions import lines as L
 from tiderow.operators.lines import PRINT_LABEL
 from tiderow.sources.topics import RECORD_ID
 from tiderow.streaming.common import prepare, run
+from tiderow.streaming.copies import without_copies
+from tiderow.streaming.upserts import current_rows, write_changes
 
 
 COUNTERS = "line_counters"
 
 
-def _classified_stream(records: DataFrame, dedupe: bool) -> DataFrame:
-    """Split lines.  ``dedupe`` drops captured copies, which keeps one state entry
-    per record; a live topic gives each record once, so turn it off there."""
-    decoded = records.select(*RECORD_ID, "timestamp", L.decode_utf8(F.col("value")).alias("line"))
-    return L.split_lines(decoded.dropDuplicates(RECORD_ID) if dedupe else decoded)
+def _decoded(records: DataFrame) -> DataFrame:
+    return records.select(*RECORD_ID, "timestamp", L.decode_utf8(F.col("value")).alias("line"))
 
 
 def start_line_job(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
                    label: str = PRINT_LABEL, trigger: str | None = None, dedupe: bool = True):
-    """Run the line job on a streaming DataFrame of topic records."""
+    """Run the line job on a streaming DataFrame of topic records.
+
+    ``dedupe`` drops captured copies; a live topic gives each record once, so turn
+    it off there."""
     prepare(spark)
-    classified = _classified_stream(records, dedupe)
+    classified = L.split_lines(without_copies(_decoded(records)) if dedupe else _decoded(records))
     value = L.upper_full(F.col("payload"))
     rows = classified.select(
         "partition", "offset", "outcome",
@@ -79,9 +80,13 @@ def line_job_counters(spark: SparkSession, out: str) -> DataFrame:
 
 def start_line_state_job(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
                          trigger: str | None = None, dedupe: bool = True):
-    """Keep the per-key state of the line job and upsert changed keys per micro-batch."""
+    """Keep the per-key state of the line job and upsert changed keys per micro-batch.
+
+    ``dedupe`` drops captured copies, which keeps one state entry per record; a live
+    topic gives each record once, so turn it off there."""
     prepare(spark)
-    accepted = _classified_stream(records, dedupe).where(F.col("outcome") != L.REJECTED)
+    decoded = _decoded(records)
+    accepted = L.split_lines(decoded.dropDuplicates(RECORD_ID) if dedupe else decoded).where(F.col("outcome") != L.REJECTED)
     empty = F.col("payload") == ""
     ms = L.epoch_ms(F.col("timestamp"))
     order = L.arrival_order(F.col("partition"), F.col("offset"))
@@ -90,17 +95,13 @@ def start_line_state_job(spark: SparkSession, records: DataFrame, out: str, chec
         F.min_by(ms, order).alias("first_ms"), F.max_by(ms, F.when(empty, order)).alias("last_empty_ms"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}"))
+        write_changes(batch, batch_id, f"{out}/state", ["key"])
 
     return run(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
 def line_state_table(spark: SparkSession, out: str) -> DataFrame:
     """Current state per key: the row of each key's latest micro-batch."""
-    rows = spark.read.parquet(f"{out}/state")
-    latest = F.max_by(F.struct("records", "empty", "first_ms", "last_empty_ms"), F.col("batch_id"))
-    current = rows.groupBy("key").agg(latest.alias("s")).select("key", "s.*")
-    return current.select(
+    return current_rows(spark, f"{out}/state", ["key"]).select(
         "key", "records", "empty", (F.col("records") - 1 + F.col("empty")).alias("count"),
         F.coalesce("last_empty_ms", "first_ms").alias("last_modified_ms"))

@@ -7,8 +7,9 @@ the timer still equals the current deadline.  Time is the watermark, so rows
 later than the watermark delay are dropped before they reach the processor;
 that is the price of live timers (the batch replay keeps every row).
 
-Arrival order is ``(partition, offset)``; the rows of a key are folded in one
-pass, whatever their number.  Captured copies of a record are dropped before,
+Arrival order is ``(partition, offset)``.  Each task folds its records of a key
+into one summary before these are exchanged, so a key with most of the records
+sends the processor a few rows.  Captured copies of a record are dropped before,
 within the watermark delay, so no record is taken for a copy because of its
 offset.  A key reports again when records arrive after a report.
 """
@@ -18,6 +19,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +38,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 OUTPUT_SCHEMA = "key string, count long, deadline_ms long, fired_at_watermark_ms long, value string"
 
 
+SUMMARY_SCHEMA = ("key string, added long, first_partition int, first_offset long, first_ms long, "
+                  "empty_partition int, empty_offset long, empty_ms long")
+
+
+def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per key and batch: what its records add to the count, the first of them,
+    and the last one with an empty payload (null if there is none)."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch]).sort_by([("partition", "ascending"), ("offset", "ascending")])
+        empty = table["is_empty"]
+        for name, column in (("p", "partition"), ("o", "offset"), ("ms", "event_ms")):
+            table = table.append_column(name, pc.if_else(empty, table[column], pa.scalar(None, table[column].type)))
+        table = table.append_column("added", pc.add(pc.cast(empty, pa.int64()), 1))
+        found = table.group_by("key", use_threads=False).aggregate(
+            [("added", "sum"), *((c, "first") for c in ("partition", "offset", "event_ms")), *((c, "last") for c in ("p", "o", "ms"))])
+        columns = ["key", "added_sum", "partition_first", "offset_first", "event_ms_first", "p_last", "o_last", "ms_last"]
+        names = [field.split()[0] for field in SUMMARY_SCHEMA.split(", ")]
+        yield from found.select(columns).rename_columns(names).combine_chunks().to_batches()
+
+
 class KeyTimeoutProcessor(StatefulProcessor):
     """Count records per key and report ``key:count`` when the key's deadline passes.
 
@@ -55,12 +78,12 @@ class KeyTimeoutProcessor(StatefulProcessor):
         # One pass in any order: only the first record and the last empty payload matter.
         added, first, last_empty = 0, None, None
         for r in rows:
-            at = (r.partition, r.offset, r.event_ms)
-            added += 1 + r.is_empty
+            at, empty = (r.first_partition, r.first_offset, r.first_ms), (r.empty_partition, r.empty_offset, r.empty_ms)
+            added += r.added
             if first is None or at < first:
                 first = at
-            if r.is_empty and (last_empty is None or at > last_empty):
-                last_empty = at
+            if r.empty_ms is not None and (last_empty is None or empty > last_empty):
+                last_empty = empty
         if first is None:
             return iter([])
         current = self.state.get()
@@ -100,9 +123,9 @@ def key_timeout_stream(records: DataFrame, watermark_delay: str = "10 minutes",
             .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
     decoded = once.select("partition", "offset", "timestamp", L.decode_utf8(F.col("value")).alias("line"))
     accepted = L.split_lines(decoded).where(F.col("outcome") != L.REJECTED)
-    keyed = accepted.select("key", "partition", "offset", "timestamp", (F.col("payload") == "").alias("is_empty"),
+    keyed = accepted.select("key", "partition", "offset", (F.col("payload") == "").alias("is_empty"),
                             L.epoch_ms(F.col("timestamp")).alias("event_ms"))
-    return keyed.groupBy("key").transformWithState(
+    return keyed.mapInArrow(summarise, SUMMARY_SCHEMA).groupBy("key").transformWithState(
         statefulProcessor=KeyTimeoutProcessor(timeout_ms), outputStructType=OUTPUT_SCHEMA,
         outputMode="Append", timeMode="EventTime")
 
