@@ -10,7 +10,7 @@ import pytest
 from tiderow.session import build_session
 
 TABLES = ["source_records", "destination_records", "producer_lines", "metric_archive",
-          "key_state_log", "offset_commits"]
+          "key_state_log", "offset_commits", "wide_source_records", "wide_destination_records"]
 
 
 def data_root() -> str:

@@ -9,11 +9,13 @@ from itertools import combinations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck, tables_dir
 from test_events import _instant, model_events
 from tiderow.operators import event_mapping as M
 from tiderow.operators import visits
+from tiderow.operators.erasure import devices_named
 from tiderow.plans import event_jobs as J
 from tiderow.plans import events as E
 from tiderow.plans import events_sql as ES
@@ -112,3 +114,23 @@ def test_restored_topics_match_reference_sql(spark, scratch):
     con = duck(tables_dir("odd"))
     assert_same_rows(got, con.execute(OS.TOPIC_RESTORE_SQL).fetchall())
     assert_same_rows(spark.read.parquet(f"{scratch}/restarts").collect(), con.execute(OS.MOVED_RESTARTS_SQL).fetchall())
+
+
+def test_erased_devices_leave_every_table(spark, scratch):
+    folder, devices = tables_dir("odd"), jobs.ERASED_DEVICES
+    got = jobs.device_erasure_job(spark, folder, out_dir=scratch).collect()
+    assert_same_rows(got, duck(folder).execute(OS.DEVICE_ERASURE_SQL).fetchall())
+    assert got
+    assert not jobs.device_erasure_job(spark, f"{scratch}/tables", out_dir=f"{scratch}/again", devices=devices).count()
+    for store in jobs.DEVICE_STORES:
+        rows, kept = (spark.read.parquet(f"{root}/{store}.parquet") for root in (folder, f"{scratch}/tables"))
+        named = max((r.removed for r in got if r.store == store), default=0)
+        assert kept.schema == rows.schema and kept.count() <= rows.count() - named
+        assert not kept.exceptAll(rows).count()
+
+
+def test_only_whole_ids_name_a_device(spark):
+    texts = ["tv-1", "x TV-1|", "tv-12", "atv-1", "tv-1_", "{tv-1}", None, "ТV-1", "tv-1é"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    named = rows.where(F.size(devices_named([F.col("text")], ["tv-1", "a.b"])) > 0)
+    assert {r.text for r in named.collect()} == {"tv-1", "x TV-1|", "{tv-1}", "tv-1é"}

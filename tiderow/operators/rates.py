@@ -60,7 +60,9 @@ def rate_changes(records: DataFrame, penalty: float = PENALTY) -> DataFrame:
     hourly = once.groupBy("key", "hour").agg(F.count("*").alias("n"))
     span = records.where(L.is_pair(line)).agg(F.min(hour).alias("first"), F.max(hour).alias("last")).first()
     first, end = span.first or 0, (span.last or 0) - (span.first or 0) + 1
-    by_key = hourly.groupBy("key").agg(F.sum("n").alias("total"), F.collect_list(F.struct("hour", "n")).alias("hours"))
+    # A given number of partitions isn't reduced for being small: the work is in Python, not in the rows.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_key = hourly.repartition(tasks, "key").groupBy("key").agg(F.sum("n").alias("total"), F.collect_list(F.struct("hour", "n")).alias("hours"))
     # Fewer records than this can't pay for a change, even if all came in one hour.
     by_key = by_key.where(F.col("total") * math.log(end) > penalty - SAME).select("key", "hours")
     start = datetime.fromtimestamp(first * 3600, timezone.utc)

@@ -41,11 +41,16 @@ def visits(records: DataFrame, gap: str = "30 minutes") -> DataFrame:
 
 def patterns_held(parts: Iterable[list[list[str]]], longest: int) -> set[tuple[str, ...]]:
     """Patterns that a sequence holds, from those that its consecutive parts hold."""
-    held: set[tuple[str, ...]] = set()
+    held: list[set[tuple[str, ...]]] = [{()}, *(set() for _ in range(longest))]
     for part in parts:
-        own = {tuple(p) for p in part}
-        held |= own | {p + q for p in held for q in own if len(p) + len(q) <= longest}
-    return held
+        own: dict[int, list[tuple[str, ...]]] = {}
+        for pattern in part:
+            own.setdefault(len(pattern), []).append(tuple(pattern))
+        for length in range(longest, 0, -1):  # so that shorter ones are still those of the parts before
+            for n, endings in own.items():
+                if n <= length:
+                    held[length].update(p + q for p in held[length - n] for q in endings)
+    return set().union(*held[1:])
 
 
 def error_run_ups(records: DataFrame, least_percent: float = 5.0, longest: int = 4) -> DataFrame:
@@ -80,10 +85,12 @@ def error_run_ups(records: DataFrame, least_percent: float = 5.0, longest: int =
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(held, pa.list_(pa.list_(pa.string())))],
                                              names=["session", "run_up", "place", "held"])
 
+    # A given number of partitions isn't reduced for being small: the work is in Python, not in the rows.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     longest_session = numbered.agg(F.max("place")).first()[0] or 0
     while True:
         ordered = F.array_sort(F.collect_list(F.struct("place", "held")))
-        parts = (parts.groupBy("session", "run_up", F.floor(F.col("place") / STEP).alias("place")).agg(F.transform(ordered, lambda p: p["held"]).alias("parts"))
+        parts = (parts.repartition(tasks, "session", "run_up").groupBy("session", "run_up", F.floor(F.col("place") / STEP).alias("place")).agg(F.transform(ordered, lambda p: p["held"]).alias("parts"))
                  .mapInArrow(put_together, "session string, run_up bigint, place bigint, held array<array<string>>"))
         longest_session //= STEP
         if not longest_session:

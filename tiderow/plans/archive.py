@@ -45,17 +45,18 @@ def archive_compact(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def archive_retention(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decide which days the seven-day retention keeps; write the kept days' rows.
+    """Decide which days the seven-day retention keeps, and list the partitions to drop.
 
-    Days not kept are left out of the written table whole.  Deleting them from
-    the source table is the table owner's step (the library never deletes data
-    it did not create).
+    ``<out>/to_drop`` names the folders of the days that are not kept, for the table's
+    owner to delete; the library never deletes data that it did not write.  Kept days
+    are neither read nor copied.
     """
     out = out_dir or run_folder(spark, "archive_retention")
     archive = _archive(spark, tables_dir)
     report = A.retention(archive, KEEP_DAYS)
-    kept_days = report.where("kept").select("day")
-    archive.join(kept_days, "day", "left_semi").write.partitionBy("day").parquet(f"{out}/kept")
+    report.write.parquet(f"{out}/report")
+    report = spark.read.schema(report.schema).parquet(f"{out}/report")
+    report.where("not kept").select(F.format_string("day=%s", F.col("day").cast("string")).alias("folder")).write.parquet(f"{out}/to_drop")
     return report
 
 

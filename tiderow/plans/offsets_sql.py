@@ -83,3 +83,18 @@ SELECT group_id, topic, partition, committed_offset,
        (SELECT count(DISTINCT "offset") FROM ids i WHERE i.topic = r.topic AND i.partition = r.partition
         AND i."offset" < r.committed_offset) AS new_offset
 FROM restart r WHERE topic IN (SELECT topic FROM ids)"""
+
+
+_DEVICE_TEXTS = {
+    **{name: (f"[{utf8_text_sql('key')}, {utf8_text_sql('value')}]", '"timestamp"') for name in (
+        "source_records", "destination_records", "wide_source_records", "wide_destination_records")},
+    "producer_lines": ("[text]", "event_ts"), "metric_archive": ("[doc, message]", "day"), "key_state_log": ("[key]", "written_at"),
+}
+
+DEVICE_ERASURE_SQL = "WITH texts AS (" + " UNION ALL ".join(
+    f"SELECT '{store}' AS store, {texts} AS texts, CAST({dated} AS DATE) AS day FROM {store}"
+    for store, (texts, dated) in _DEVICE_TEXTS.items()) + """)
+SELECT store, device, day, count(*) AS removed
+FROM texts, (SELECT unnest(['tv-00000000', 'cast-00779b11', 'andr-00ef3622']) AS device)
+WHERE len(list_filter(texts, lambda t: regexp_matches(t, '(?i)(^|[^A-Za-z0-9_-])' || device || '($|[^A-Za-z0-9_-])'))) > 0
+GROUP BY ALL"""
