@@ -60,7 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         if not context.master.startswith("local[") and context.master != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        configured = tempfile.mkdtemp(prefix="tiderow-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tiderow-"))
+        configured = context.getCheckpointDir()  # the same folder that later calls find
     if not context.getCheckpointDir():
         context.setCheckpointDir(configured)
     return configured.rstrip("/")
