@@ -24,8 +24,8 @@ SAMPLE = 300
 #: Hashed features, training sentences, their words, and steps of the fit.
 BUCKETS = 1 << 17
 SENTENCES, WORDS, STEPS = 4000, 24, 15
-#: A chain is a sentence or line; longer ones are cut, so that chains of a batch run side by side.
-CHAIN = 128
+#: A chain is a sentence or line.  Pieces of this many words run side by side, whatever the length of their chain.
+PIECE = 128
 #: Characters that are scored at once.
 CHUNK = 1 << 19
 
@@ -83,30 +83,70 @@ def read_words(texts: list[str]) -> Words:
                  np.cumsum(kind == 2)[start])
 
 
+def pass_on(write: np.ndarray, move: np.ndarray, begin: np.ndarray, lengths: np.ndarray,
+            first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each piece of a chain is told by the words before it and by those after it.
+
+    A matrix says how a piece turns what it is told into what the next one is told,
+    so that only these matrices, and not the words, are gone through in order.
+    """
+    ahead, back = np.ones((2, len(begin), len(move)))
+    among = np.repeat(count > 1, count)
+    row, at = np.cumsum(among) - 1, begin[among]
+    through = write[at][:, None, :] * np.eye(len(move))
+    for t in range(1, PIECE if len(at) else 0):
+        active = lengths[among] > t
+        step = through[active] @ move * write[at[active] + t][:, None, :]
+        through[active] = step / step.sum((1, 2), keepdims=True)
+    for k in range(1, count.max(initial=0)):
+        to = first[count > k] + k
+        told = np.einsum("pi,pij->pj", ahead[to - 1], through[row[to - 1]]) @ move
+        ahead[to] = told / told.sum(1, keepdims=True)
+    for k in range(count.max(initial=0) - 1, 0, -1):
+        to = first[count > k] + k
+        told = np.einsum("pij,pj->pi", through[row[to]], back[to]) @ move.T
+        back[to - 1] = told / told.sum(1, keepdims=True)
+    return ahead, back
+
+
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Label probabilities of each word, and expected moves between labels.
 
     ``scores`` holds the words of all chains in order, ``lengths`` the words of
-    each chain; all chains take their t-th step together.
+    each chain.  All chains, and all pieces of long ones, take their t-th step together.
     """
-    order = np.argsort(-lengths, kind="stable")
-    start = (np.cumsum(lengths) - lengths)[order]
-    active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
     write = np.exp(scores - scores.max(1, keepdims=True)) + 1e-12
     move = np.exp(moves)
+    count = -(-lengths // PIECE)
+    final = np.cumsum(count) - 1
+    first = final - count + 1
+    pieces = np.full(int(count.sum()), PIECE)
+    pieces[final] = lengths - (count - 1) * PIECE
+    begin = np.cumsum(pieces) - pieces
+    told_ahead, told_back = pass_on(write, move, begin, pieces, first, count)
+
+    order = np.argsort(-pieces, kind="stable")
+    start = begin[order]
+    active = np.searchsorted(-pieces[order], -np.arange(pieces.max(initial=0)), "left")
     ahead, back = np.empty_like(write), np.ones_like(write)
+    back[begin + pieces - 1] = told_back
     for t, n in enumerate(active):
         at = start[:n] + t
-        here = write[at] * (ahead[at - 1] @ move if t else 1)
+        here = write[at] * (ahead[at - 1] @ move if t else told_ahead[order])
         ahead[at] = here / here.sum(1, keepdims=True)
-    expected = np.zeros_like(moves)
-    for t in range(len(active) - 2, -1, -1):
-        at = start[:active[t + 1]] + t
+
+    def step_back(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         after = write[at + 1] * back[at + 1]
         step = after @ move.T
         scale = (ahead[at] * step).sum(1, keepdims=True)
-        expected += (ahead[at] / scale).T @ after * move
-        back[at] = step / step.sum(1, keepdims=True)
+        return step / step.sum(1, keepdims=True), (ahead[at] / scale).T @ after * move
+
+    expected = np.zeros_like(moves)
+    for t in range(len(active) - 2, -1, -1):
+        at = start[:active[t + 1]] + t
+        back[at], some = step_back(at)
+        expected += some
+    expected += step_back(np.delete(begin, first) - 1)[1]  # moves from one piece to the next
     chance = ahead * back
     return chance / chance.sum(1, keepdims=True), expected
 
@@ -147,10 +187,8 @@ class LanguageModel:
 
 
 def chain_lengths(words: Words) -> np.ndarray:
-    """Words per chain: sentences, cut after ``CHAIN`` words."""
-    first = np.flatnonzero(np.diff(words.chain, prepend=-1))
-    place = np.arange(len(words.chain)) - np.repeat(first, np.diff(first, append=len(words.chain)))
-    return np.diff(np.flatnonzero(place % CHAIN == 0), append=len(words.chain))
+    """Words of each sentence."""
+    return np.diff(np.flatnonzero(np.diff(words.chain, prepend=-1)), append=len(words.chain))
 
 
 def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
@@ -210,16 +248,32 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
 
 def document_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``keep`` columns, ``lang_pred`` and ``score`` (0 to 1) of every text.
+    """``keep`` columns, ``lang_pred``, ``score`` and ``certainty`` (both 0 to 1) of every text.
 
-    Texts that are null or have no letter are ``und`` with score 0.
+    The score is the language's share of the words.  The certainty is the mean
+    probability of each word's own language, so it is also high where languages mix.
+    Texts that are null or have no letter are ``und`` with 0 for both.  Repeated rows
+    give repeated rows, an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the feature table
 
     def start():
         def work(texts):
             found = shared.value.label_all(texts)
-            return [f[0] for f in found], [f[1] for f in found]
+            return ([f[0] for f in found], [f[1] for f in found],
+                    [min(1.0, float(f[2].max(1).mean())) if len(f[2]) else 0.0 for f in found])
         return work
 
-    return map_texts(docs, start, [("lang_pred", "string"), ("score", "double")], keep)
+    return map_texts(docs, start, [("lang_pred", "string"), ("score", "double"), ("certainty", "double")], keep)
+
+
+def least_certainty(docs: DataFrame, model: LanguageModel) -> float:
+    """The certainty below which a text is taken to be in none of the learned languages.
+
+    ``docs`` are labelled texts that the model was not learned from.  The bound lies
+    halfway between a mere guess and the lowest certainty of a text that is labelled
+    right, so texts like these stay.  Without such texts it is 0.
+    """
+    found = document_languages(docs.where("lang is not null"), model, ("lang",))
+    lowest = found.where("lang_pred = lang").agg(F.min("certainty")).first()[0]
+    return 0.0 if lowest is None else (lowest + 1 / len(model.languages)) / 2

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tiderow.llm import (byte_pairs, chats, languages, near_copies, near_vectors, neighbours, packing, personal_data,
                          records, secret_formats, token_counts)
 from tiderow.plans.common import read_table
-from tiderow.session import run_folder
+from tiderow.session import checkpoint_root, run_folder
 
 TOKEN_LIMIT = 1024
 END_OF_DOCUMENT = 2
@@ -77,9 +77,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds one sequence."""
+    """Bytes and tokens of every document, and whether it exceeds one sequence.
+
+    The cache lies below the session's shared folder and serves later runs.
+    """
     counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"),
-                                       run_folder(spark, "token_count_cache"))
+                                       f"{checkpoint_root(spark)}/tiderow-caches/token_counts")
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
