@@ -80,6 +80,21 @@ def test_mapping_of_conflicts_arrays_and_nested_fields(spark):
     assert (rows[0].a, rows[0].b.x, rows[0].d[0].e, rows[1].a, rows[1].e_2) == ("1", [1.0, 2.5], True, "one", 2)
 
 
+def test_paths_that_read_alike_count_an_event_once(spark):
+    docs = ['{"a.b": 1, "a": {"b": "x"}}', '{"a.b": null, "a": {"b": 2}}', '{"a.b": 3}', '{"a": {"b": null}}']
+    fields = M.event_fields(spark.createDataFrame([(d,) for d in docs], "doc string"))
+    got = {r.path: (r.kinds, r.events) for r in M.event_mapping(fields).collect()}
+    assert got == {"a": (["object"], 3), "a.b": (["long", "text"], 3)}
+
+
+def test_a_pause_of_the_whole_gap_begins_a_visit(spark):
+    times = ["10:00:00", "10:29:59.999", "10:59:59.999", "11:00:00"]
+    rows = [("destination", 0, i, None, f'{{"session": "s", "@timestamp": "2026-03-01T{t}Z"}}'.encode()) for i, t in enumerate(times)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary").selectExpr(
+        "*", "timestamp '2026-03-02' as timestamp", "0 as timestampType")
+    assert sorted(r.events for r in visits.visits(records).collect()) == [2, 2]
+
+
 @pytest.mark.parametrize("step", [3, 1000])
 def test_run_ups_equal_brute_force(spark, monkeypatch, step):
     monkeypatch.setattr(visits, "STEP", step)

@@ -13,6 +13,7 @@ from test_events import model_events
 from tiderow.plans import archive as A
 from tiderow.plans import jobs as J
 from tiderow.plans import lines_sql as LS
+from tiderow.sources.topics import kafka_rows
 from util import assert_same_rows, norm
 
 COLUMNS = "partition, seq, pos, event_ts, doc, message, type, tags, index_name, day"
@@ -138,3 +139,22 @@ def test_side_outputs_are_written(spark, tmp_path):
     assert bad.count() == spark.read.parquet(str(tmp_path / "utf8" / "quarantine")).count() > 0
     failing = AR.archive_validation(spark, folder, out_dir=str(tmp_path / "validation"))
     assert failing.count() == spark.read.parquet(str(tmp_path / "validation" / "quarantine")).count()
+
+
+def test_loaded_lines_go_to_the_topic(spark, scratch, monkeypatch):
+    """No broker runs in tests, so the rows are caught on their way to the sink."""
+    sent = []
+    monkeypatch.setattr(J, "write_kafka", lambda records, brokers, options: sent.append((kafka_rows(records), brokers, options)))
+    loaded = J.keyed_line_load(spark, tables_dir("odd"), out_dir=scratch, brokers="broker:9092", options={"kafka.acks": "all"})
+    [(rows, brokers, options)] = sent
+    assert (brokers, options) == ("broker:9092", {"kafka.acks": "all"})
+    assert rows.dtypes == [("topic", "string"), ("key", "binary"), ("value", "binary")]
+    text = rows.selectExpr("topic", "string(key)", "string(value)")
+    assert not text.exceptAll(loaded.select("topic", "key", "value")).count() and text.count() == loaded.count()
+
+
+def test_other_columns_become_headers(spark):
+    rows = spark.createDataFrame([("missing", b"k", None, 7, "no_pipe")], "topic string, key binary, value binary, origin_offset bigint, reason string")
+    [row] = kafka_rows(rows).collect()
+    assert (row.topic, bytes(row.key), row.value) == ("missing", b"k", None)
+    assert [(h.key, bytes(h.value)) for h in row.headers] == [("origin_offset", b"7"), ("reason", b"no_pipe")]

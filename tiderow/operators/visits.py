@@ -33,7 +33,9 @@ def visits(records: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """One row per visit: a session's events without a pause of ``gap`` or more."""
     # Tasks merge the events of a visit before these are exchanged, so a busy session stays small.
     records.sparkSession.conf.set("spark.sql.sessionWindow.merge.sessions.in.local.partition", "true")
-    return (session_events(records).groupBy("session", F.session_window("event_ts", gap).alias("visit"))
+    # Spark's window goes on after a pause of just its gap, so that is the least step shorter.
+    visit = F.session_window("event_ts", f"{gap} -1 microseconds").alias("visit")
+    return (session_events(records).groupBy("session", visit)
             .agg(F.max("event_ts").alias("end_ts"), F.count("*").alias("events"), F.count_if("is_error").alias("errors"),
                  F.sum("buffer_ms").alias("buffer_ms"), F.avg("bitrate_kbps").alias("bitrate_kbps"))
             .select("session", F.col("visit.start").alias("start_ts"), "end_ts", "events", "errors", "buffer_ms", "bitrate_kbps"))

@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from tiderow.operators import events as V
 from tiderow.streaming.common import prepare, run
+from tiderow.streaming.copies import without_copies
 
 
 def start_index_job(spark: SparkSession, records: DataFrame, table: str, checkpoint: str,
                     trigger: str | None = None, dedupe: bool = True):
     """Index a stream of destination records into a day-partitioned table.
 
-    ``dedupe`` drops captured copies, which keeps one state entry per record; a
+    ``dedupe`` drops captured copies and remembers the ranges of offsets seen; a
     live topic gives each record once, so turn it off there."""
     prepare(spark)
-    events = V.index_events(records, dedupe)
+    events = V.index_events(without_copies(records) if dedupe else records, dedupe=False)
     return run(events.writeStream.format("parquet").outputMode("append")
                .partitionBy("day").option("path", table), checkpoint, trigger)
 
