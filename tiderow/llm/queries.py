@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tiderow.llm import (byte_pairs, chats, languages, near_copies, near_vectors, neighbours, packing, personal_data,
                          records, secret_formats, token_counts)
 from tiderow.plans.common import read_table
-from tiderow.session import checkpoint_root, run_folder
+from tiderow.session import run_folder
 
 TOKEN_LIMIT = 1024
 END_OF_DOCUMENT = 2
@@ -76,13 +76,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
 
 
-def token_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def token_count_report(spark: SparkSession, tables_dir: str, cache_path: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one sequence.
 
-    The cache lies below the session's shared folder and serves later runs.
+    Runs that name the same ``cache_path``, a folder on shared storage, encode each text
+    once between them.  Without it a run starts with an empty cache.
     """
     counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"),
-                                       f"{checkpoint_root(spark)}/tiderow-caches/token_counts")
+                                       cache_path or run_folder(spark, "token_count_cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
