@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tiderow.operators import scan
 from tiderow.operators.scan import segmented_scan
 
 
@@ -49,3 +50,11 @@ def test_only_groups_that_cross_a_range_are_carried(spark):
     plan = segmented_scan(rows, by=["g"], order=["id"], sums={"n": F.lit(1)}, ranges=10)
     assert plan.where("n = 3").count() == 1000
     assert plan._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") >= 1
+
+
+def test_a_task_gets_about_as_many_rows_from_any_table(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS", 500, raising=False)
+    rows = spark.range(20_000).select(F.lit("hot").alias("g"), "id")
+    scanned = segmented_scan(rows, by=["g"], order=["id"], sums={"n": F.lit(1)})
+    assert scanned.where("n = id + 1").count() == 20_000
+    assert scanned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1000

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiderow.operators.scan import segmented_scan
+from tiderow.operators.scan import ranges_for, segmented_scan
 
 #: Turns that one row of rendered text holds; longer conversations take more rows.
 PART = 1000
@@ -38,7 +38,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     rolled = segmented_scan(steps, by=["conv_id"], order=["turn"],
                             sums={"n_turns": F.col("n"), "hash_one": F.xxhash64("turn", "one").cast(wide),
                                   "hash_two": F.xxhash64("two", "turn").cast(wide)},
-                            nexts={"later": F.col("turn")})
+                            nexts={"later": F.col("turn")}, ranges=ranges_for(turns))
     prefix = ["n_turns", "hash_one", "hash_two"]
     whole = (rolled.where("later is null").groupBy(*prefix)
              .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_snapshots")))

@@ -34,6 +34,16 @@ from tiderow.session import checkpoint_root
 
 RANGE = "__scan_range"
 HEAD = "__scan_head"
+#: Most rows of a range on average, so that a task needs the same memory whatever the size of the table.
+ROWS = 1 << 18
+#: Fewer rows than this aren't worth a task of their own.
+LEAST_ROWS = 1 << 14
+
+
+def ranges_for(rows: DataFrame) -> int:
+    """Number of ranges for a scan of about as many rows as ``rows`` has."""
+    n, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(-(-n // ROWS), min(cores, -(-n // LEAST_ROWS)), 1)
 
 
 def segmented_scan(df: DataFrame, by: Sequence[str], order: Sequence[str], *,
@@ -45,15 +55,16 @@ def segmented_scan(df: DataFrame, by: Sequence[str], order: Sequence[str], *,
 
     Nulls come first, and a null group is a group.  Rows that tie in ``order``
     take any order among themselves.  ``dedupe`` drops copies of whole rows.
-    ``ranges`` sets the number of ranges, which otherwise follows from the
-    session's shuffle partitions and the size of the data.
+    ``ranges`` sets the number of ranges, which otherwise follows from the number
+    of rows; where counting ``df`` is expensive, give ``ranges_for`` its input.
     """
+    ranges = ranges or ranges_for(df)
     sums, maxes, lasts, firsts, nexts = (group or {} for group in (sums, maxes, lasts, firsts, nexts))
     # A first or next value may itself be null, so these travel inside a struct.
     values = {**sums, **maxes, **lasts, **{n: F.struct(v.alias("v")) for n, v in {**firsts, **nexts}.items()}}
     taken = df.withColumns({f"__scan_{n}": v for n, v in values.items()})
-    taken = taken.repartitionByRange(*([ranges] if ranges else []), *by, *order).withColumn(RANGE, F.spark_partition_id())
-    taken = taken.repartition(*([ranges] if ranges else []), RANGE, *by)
+    taken = taken.repartitionByRange(ranges, *by, *order).withColumn(RANGE, F.spark_partition_id())
+    taken = taken.repartitionById(ranges, F.col(RANGE))  # one range a task
     if dedupe:
         taken = taken.distinct()  # a hash aggregate that reuses the placement above
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiderow.functions import events as J
 from tiderow.operators.events import explode_events
-from tiderow.operators.scan import segmented_scan
+from tiderow.operators.scan import ranges_for, segmented_scan
 from tiderow.session import run_folder
 
 #: Events of a run-up that one step puts together.
@@ -69,7 +69,8 @@ def error_run_ups(records: DataFrame, least_percent: float = 5.0, longest: int =
     spark = records.sparkSession
     events = session_events(records).select("session", "event_ts", "partition", "offset", "pos", "type", "is_error")
     numbered = segmented_scan(events, by=["session"], order=["event_ts", "partition", "offset", "pos"],
-                              sums={"place": F.lit(1), "run_up": F.col("is_error").cast("long")}, exclusive=True)
+                              sums={"place": F.lit(1), "run_up": F.col("is_error").cast("long")}, exclusive=True,
+                              ranges=ranges_for(records))
     folder = run_folder(spark, "error_run_ups")
     numbered.select("session", "run_up", "place", "type", "is_error").write.parquet(folder)
     numbered = spark.read.schema("session string, run_up bigint, place bigint, type string, is_error boolean").parquet(folder)
