@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tiderow.operators import scan
+from tiderow.operators.offsets import late_records
 from tiderow.operators.scan import segmented_scan
 
 
@@ -58,3 +59,14 @@ def test_a_task_gets_about_as_many_rows_from_any_table(spark, monkeypatch):
     scanned = segmented_scan(rows, by=["g"], order=["id"], sums={"n": F.lit(1)})
     assert scanned.where("n = id + 1").count() == 20_000
     assert scanned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1000
+
+
+def test_late_records_of_one_partition_are_spread(spark, monkeypatch):
+    """Made-up records of one partition; every tenth is stamped a second before the one it follows."""
+    monkeypatch.setattr(scan, "ROWS", 500, raising=False)
+    stamped = F.timestamp_seconds(F.col("id") - F.when(F.col("id") % 10 == 9, 2).otherwise(0))
+    records = spark.range(20_000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                         stamped.alias("timestamp"))
+    late = late_records(records)
+    assert (late.count(), late.where("lateness_ms = 1000").count()) == (2000, 2000)
+    assert late.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 100
