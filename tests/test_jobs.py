@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import timezone
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck, tables_dir
 from test_events import model_events
+from tiderow import session
 from tiderow.plans import archive as A
 from tiderow.plans import jobs as J
 from tiderow.plans import lines_sql as LS
@@ -44,6 +46,24 @@ def test_archive_compact_keeps_one_whole_copy(spark, scratch, folder):
         assert r in by_id[r[:3]]
 
 
+def test_archive_compact_sorts_a_bounded_part_per_task(spark, tmp_path, monkeypatch):
+    """Made-up events of one day, some stored twice; without broadcasts, as in a large archive."""
+    monkeypatch.setattr(session, "TASK_ROWS", 1000, raising=False)
+    monkeypatch.setattr(session, "TASK_BYTES", "1m", raising=False)
+    text = F.concat(*(F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(4)))
+    rows = spark.range(40_000).select(
+        F.lit(0).alias("partition"), (F.col("id") % 39_000).alias("seq"), F.lit(0).alias("pos"), F.lit(datetime(2026, 3, 1)).alias("event_ts"),
+        text.alias("doc"), F.lit(None).cast("string").alias("message"), F.lit("t").alias("type"), F.array(F.lit("a")).alias("tags"),
+        F.lit("video-metrics-2026.03.01").alias("index_name"), F.to_date(F.lit("2026-03-01")).alias("day"))
+    rows.write.parquet(f"{tmp_path}/metric_archive.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert A.archive_compact(spark, str(tmp_path), out_dir=f"{tmp_path}/out").count() == 39_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(list((tmp_path / "out/days/day=2026-03-01").glob("*.parquet"))) > 8
+
+
 def _new_events(folder, since=None):
     path = f"{tables_dir(folder)}/destination_records.parquet"
     raw = duckdb.sql(f"SELECT DISTINCT ON (partition, \"offset\") partition, \"offset\", \"timestamp\", value "

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiderow.operators import archive as A
 from tiderow.plans.common import read_table, utc
-from tiderow.session import run_folder
+from tiderow.session import run_folder, small_tasks
 
 ARCHIVE = "metric_archive"
 
@@ -36,9 +36,11 @@ def archive_compact(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = out_dir or run_folder(spark, "archive_compact")
     archive = _archive(spark, tables_dir)
-    touched = A.days_with_copies(archive)
-    rewritten = A.one_copy_per_event(archive.join(touched, "day", "left_semi"))
-    rewritten.write.partitionBy("day").parquet(f"{out}/days")
+    with small_tasks(spark, archive.count()):
+        A.days_with_copies(archive).write.parquet(f"{out}/touched")
+        touched = F.broadcast(spark.read.schema("day date").parquet(f"{out}/touched"))  # the calendar bounds it
+        rewritten = A.one_copy_per_event(archive.join(touched, "day", "left_semi"))
+        rewritten.write.partitionBy("day").parquet(f"{out}/days")
     kept = archive.join(touched, "day", "left_anti").select(*A.ARCHIVE_COLUMNS)
     # Without copies nothing was written, so the schema can't come from the files.
     return kept.unionByName(spark.read.schema(kept.schema).parquet(f"{out}/days").select(*A.ARCHIVE_COLUMNS))
