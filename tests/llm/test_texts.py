@@ -191,6 +191,15 @@ def test_short_and_dotted_credentials_are_found(spark):
         assert sum(len(secret_formats.find_secrets(prose(), formats)) for _ in range(100)) <= 2
 
 
+def test_ordinary_tokens_of_all_texts_count(spark):
+    """Made-up texts: each holds a word of its own; one is in every tenth, one only in copies of one text."""
+    texts = [f"word{i} {'common7' if i % 10 == 0 else 'x'}" for i in range(5000)] + ["copied7 x"] * 50
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    tokens = {r.token: (r.n, r.several) for r in secret_formats.token_counts(docs).collect()}
+    assert len(tokens) == 5003
+    assert (tokens["common7"], tokens["copied7"], tokens["word4999"]) == ((500, True), (50, False), (1, False))
+
+
 def test_personal_data_equals_the_plain_patterns(docs, empty):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}

@@ -12,14 +12,19 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiderow.llm.texts import free_spans, map_texts
+from tiderow.llm.texts import bound_batches, free_spans, map_texts
+from tiderow.session import run_folder
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+#: Every match of it has one of these; looking for them first is much faster.
+LABELS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "format")
@@ -27,8 +32,8 @@ KINDS = ("assign", "access", "hex", "format")
 TOKEN_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
 WORD = re.compile(r"[A-Za-z0-9+/_.=-]+")
 
-#: Texts and distinct tokens that show how ordinary tokens are written.
-TEXTS, TOKENS = 2000, 30_000
+#: A token is common when one text in so many holds it, and at least two different ones.
+COMMON = 1000
 #: Least log-likelihood ratio to ordinary tokens: they reach it less than once in a million.
 EVIDENCE = math.log(1e6)
 #: Characters seen before a pair of characters counts as much as how frequent the second is.
@@ -50,22 +55,25 @@ Span = tuple[str, int, int, int]
 
 def known_secrets(text: str) -> list[Span]:
     """``(kind, start, end, value_start)`` of the known patterns, by start."""
-    spans = [("assign", m.start(), m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end() - m.start(2) >= 6]
+    lower = text.lower()
+    labelled = ASSIGN.finditer(text) if any(label in lower for label in LABELS) else ()
+    spans = [("assign", m.start(), m.end(), m.start(2)) for m in labelled if m.end() - m.start(2) >= 6]
     for kind, pattern in (("access", ACCESS), ("hex", HEX)):
         spans += [(kind, m.start(), m.end(), m.start()) for m in pattern.finditer(text)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 class OrdinaryTokens:
-    """How ordinary text writes tokens: each character given the one before."""
-
-    def __init__(self, tokens: Iterable[tuple[str, int]] = ()):
-        single, pairs, before = Counter(), Counter(), Counter()
-        for token, n in tokens:
-            for a, b in zip(" " + token, token):
-                single[b] += n
-                pairs[a, b] += n
-                before[a] += n
+    """How ordinary text writes tokens: each character given the one before.
+
+    ``pairs`` counts how often a character (a space at the start) comes before another.
+    """
+
+    def __init__(self, pairs: dict[tuple[str, str], int] | None = None):
+        single, pairs, before = Counter(), pairs or {}, Counter()
+        for (a, b), n in pairs.items():
+            single[b] += n
+            before[a] += n
         total = sum(single.values())
         self.any = {c: (n + 1) / (total + 65) for c, n in single.items()}
         self.unseen = 1 / (total + 65)
@@ -108,14 +116,6 @@ class Automaton:
         self.least = max(1, min(map(len, credentials), default=1))
         self.ordinary, self.evidence = OrdinaryTokens(), EVIDENCE
 
-    def calibrate(self, ordinary: OrdinaryTokens, repeated: list[str]) -> None:
-        """Compare with ordinary tokens from now on, and reject all but the oddest of the repeated ones."""
-        self.ordinary = ordinary
-        reached = sorted(self.ratio(t) for t in repeated if len(t) >= self.least and self.score(t) >= self.threshold)
-        odd = len(repeated) // 10_000
-        if len(reached) > odd:
-            self.evidence = max(EVIDENCE, reached[-1 - odd] + 1e-9)
-
     def ratio(self, token: str) -> float:
         """Log-likelihood ratio to tokens as the ordinary texts write them."""
         return (self.score(token) + ORDINARY) * len(token) - self.ordinary(token)
@@ -182,20 +182,80 @@ class Automaton:
         return total / max(1, len(token))
 
 
-def ordinary_tokens(docs: DataFrame) -> list[tuple[str, int]]:
-    """Tokens outside known secrets and the number of texts that hold them, from a sample of both."""
-    def start():
-        def tokens(text: str) -> list[str]:
-            spans = free_spans([m.span() for m in WORD.finditer(text)], [s[1:3] for s in known_secrets(text)])
-            return sorted({text[a:b].strip(".") for a, b in spans} - {""})
-        return lambda texts: [list(map(tokens, texts))]
-
-    # Only ids are compared; the texts that they choose are fetched where they lie.
-    chosen = docs.where("text is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TEXTS)
-    some = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
-    found = map_texts(some.select("text").distinct(), start, [("token", "array<string>")], keep=())
-    rows = found.select(F.explode("token").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
-    return [(r.token, r.n) for r in rows.orderBy(F.xxhash64("token"), "token").limit(TOKENS).collect()]
+def token_counts(docs: DataFrame) -> DataFrame:
+    """``token, n, several``: every token outside known secrets, how many texts hold it, and whether these differ."""
+    def tokens(text: str) -> set[str]:
+        if known := known_secrets(text):
+            words = {text[a:b] for a, b in free_spans([m.span() for m in WORD.finditer(text)], [s[1:3] for s in known])}
+        else:
+            words = set(WORD.findall(text))
+        return {w.strip(".") for w in words} - {""}
+
+    schema = pa.schema([("token", pa.string()), ("n", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = Counter(batch.column(0).to_pylist())
+            found = sorted(((crc32(text.encode()), n, tokens(text)) for text, n in texts.items()), key=lambda f: f[0])
+            held, first, last = Counter(), {}, {}
+            for digest, n, some in found:
+                for _ in range(n):
+                    held.update(some)
+                last.update(dict.fromkeys(some, digest))
+            for digest, _, some in reversed(found):
+                first.update(dict.fromkeys(some, digest))
+            yield pa.RecordBatch.from_pydict({"token": list(held), "n": list(held.values()), "first": [first[t] for t in held],
+                                              "last": [last[t] for t in held]}, schema)
+
+    bound_batches(docs)
+    parts = docs.where("text is not null").select("text").mapInArrow(run, "token string, n bigint, first bigint, last bigint")
+    return parts.groupBy("token").agg(F.sum("n").alias("n"), (F.min("first") < F.max("last")).alias("several"))
+
+
+def pair_counts(tokens: DataFrame) -> dict[tuple[str, str], int]:
+    """How often each character comes before another in ``token``, each token ``n`` times."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = Counter()
+        for batch in batches:
+            for token, n in zip(*(c.to_pylist() for c in batch.columns)):
+                for pair in zip(" " + token, token):
+                    pairs[pair] += n
+        yield pa.RecordBatch.from_pydict({"a": [a for a, _ in pairs], "b": [b for _, b in pairs], "n": list(pairs.values())},
+                                         pa.schema([("a", pa.string()), ("b", pa.string()), ("n", pa.int64())]))
+
+    found = tokens.select("token", "n").mapInArrow(run, "a string, b string, n bigint")
+    return {(r.a, r.b): r.n for r in found.groupBy("a", "b").agg(F.sum("n").alias("n")).collect()}
+
+
+def calibrate(formats: list[Automaton], docs: DataFrame) -> None:
+    """Compare with the ordinary tokens of all ``docs`` from now on, and reject all but the oddest of them.
+
+    Common tokens, numbers and words are ordinary.  Credentials that no pattern
+    knows may be among the tokens, but hardly in many texts.
+    """
+    folder = run_folder(docs.sparkSession, "ordinary_tokens")
+    token_counts(docs).write.option("compression", "zstd").parquet(folder)
+    tokens, least = docs.sparkSession.read.parquet(folder), max(2, docs.where("text is not null").count() // COMMON)
+    repeated = (F.col("several") & (F.col("n") >= least)) | F.col("token").rlike("^[0-9]+$")
+    ordinary = OrdinaryTokens(pair_counts(tokens.where(repeated | F.col("token").rlike("^[A-Za-z]+$"))))
+    for one in formats:
+        one.ordinary = ordinary
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = [(i, one.ratio(t)) for t in batch.column(0).to_pylist() for i, one in enumerate(formats)
+                    if len(t) >= one.least and one.score(t) >= one.threshold]
+            yield pa.RecordBatch.from_pydict({"format": [i for i, _ in some], "ratio": [r for _, r in some]},
+                                             pa.schema([("format", pa.int32()), ("ratio", pa.float64())]))
+
+    known = tokens.where(repeated).select("token")
+    odd = known.count() // 10_000
+    reached = known.mapInArrow(run, "format int, ratio double").where(F.col("ratio") >= EVIDENCE)
+    for i, one in enumerate(formats):
+        oddest = reached.where(F.col("format") == i).orderBy(F.desc("ratio")).limit(odd + 1)
+        n, ratio = oddest.agg(F.count("*"), F.min("ratio")).first()
+        if n > odd:
+            one.evidence = ratio + 1e-9
 
 
 def learn_formats(labelled: DataFrame, docs: DataFrame | None = None, sample: int = SAMPLE) -> list[Automaton]:
@@ -212,12 +272,7 @@ def learn_formats(labelled: DataFrame, docs: DataFrame | None = None, sample: in
         by_kind[row.kind].append(row.credential)
     formats = [Automaton(credentials) for credentials in by_kind.values()]
     if formats and docs is not None:
-        tokens = ordinary_tokens(docs)
-        # Credentials that no pattern knows may be among the tokens, but hardly in several texts.
-        repeated = [t for t, n in tokens if n > 1 or t.isdigit()]
-        ordinary = OrdinaryTokens((t, n) for t, n in tokens if n > 1 or t.isdigit() or t.isalpha())
-        for one in formats:
-            one.calibrate(ordinary, repeated)
+        calibrate(formats, docs)
     return formats
 
 
