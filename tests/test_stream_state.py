@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 
 from tiderow.streaming.copies import add_offsets
-from tiderow.streaming.timeouts import summarise
+from tiderow.streaming.timeouts import KeyTimeoutProcessor, summarise
 from tiderow.streaming.upserts import current_rows, write_changes
 
 
@@ -52,6 +54,22 @@ def test_a_key_is_one_summary_per_batch():
                                          *(empty[c] for c in ("partition", "offset", "event_ms")))
 
 
+def test_many_keys_cost_one_state_call():
+    """1000 made-up keys, one record each, a millisecond apart; half of them are due at the first timer."""
+    stored, calls, timers = [None], [], set()
+    state = SimpleNamespace(get=lambda: stored[-1], update=lambda value: (calls.append("update"), stored.append(value)))
+    processor = KeyTimeoutProcessor(100)
+    processor.init(SimpleNamespace(getValueState=lambda *_: state, registerTimer=timers.add, deleteTimer=timers.remove))
+    rows = [Row(key=f"k{i}", added=1, first_partition=0, first_offset=i, first_ms=i, empty_partition=None, empty_offset=None, empty_ms=None)
+            for i in range(1000)]
+    assert list(processor.handleInputRows((0,), iter(rows), None)) == []
+    assert (len(calls), timers) == (1, {100})
+    at = lambda ms: (SimpleNamespace(getCurrentWatermarkInMs=lambda: ms), SimpleNamespace(getExpiryTimeInMs=lambda: min(timers)))
+    fired = list(processor.handleExpiredTimer((0,), *at(599)))
+    assert [(r.key, r["count"], r.deadline_ms) for r in fired] == [(f"k{i}", 0, 100 + i) for i in range(500)]
+    assert (len(calls), timers) == (2, {100, 600})
+
+
 def test_upserts_read_the_last_whole_table_and_what_follows(spark, scratch):
     want = {}
     for batch in range(8):

@@ -35,6 +35,9 @@ from tiderow.streaming.common import prepare, run
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Buckets that keys are dealt to.  A stream's checkpoint holds only for the number it began with.
+BUCKETS = 1 << 13
+
 OUTPUT_SCHEMA = "key string, count long, deadline_ms long, fired_at_watermark_ms long, value string"
 
 
@@ -61,11 +64,12 @@ def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class KeyTimeoutProcessor(StatefulProcessor):
     """Count records per key and report ``key:count`` when the key's deadline passes.
 
-    One value state per key holds the count, last-modified time and registered
-    deadline, so a key costs one state read and one write per micro-batch.
+    Keys are handled in buckets.  A bucket has one value state with the count,
+    last-modified time and deadline of each of its keys, and one timer at their
+    earliest deadline, so calls to the state store don't grow with the keys.
     """
 
-    STATE_SCHEMA = "count long, last_modified_ms long, deadline_ms long"
+    STATE_SCHEMA = "keys array<string>, counts array<bigint>, modified array<bigint>, deadlines array<bigint>"
 
     def __init__(self, timeout_ms: int = TIMEOUT_MS):
         self.timeout_ms = timeout_ms
@@ -74,43 +78,58 @@ class KeyTimeoutProcessor(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("state", self.STATE_SCHEMA)
 
+    def known(self) -> dict[str, tuple]:
+        """``(count, last_modified_ms, deadline_ms)`` by key; a key that has reported has no deadline."""
+        return {key: values for key, *values in zip(*(self.state.get() or ()))}
+
+    def remember(self, keys: dict[str, tuple]) -> None:
+        self.state.update((list(keys), *(list(column) for column in zip(*keys.values()))))
+
+    @staticmethod
+    def earliest(keys: dict[str, tuple]) -> int | None:
+        return min((deadline for _, _, deadline in keys.values() if deadline is not None), default=None)
+
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
-        # One pass in any order: only the first record and the last empty payload matter.
-        added, first, last_empty = 0, None, None
+        # One pass in any order: only a key's first record and last empty payload matter.
+        new: dict[str, tuple] = {}
         for r in rows:
             at, empty = (r.first_partition, r.first_offset, r.first_ms), (r.empty_partition, r.empty_offset, r.empty_ms)
-            added += r.added
-            if first is None or at < first:
-                first = at
+            added, first, last_empty = new.get(r.key, (0, at, None))
             if r.empty_ms is not None and (last_empty is None or empty > last_empty):
                 last_empty = empty
-        if first is None:
+            new[r.key] = (added + r.added, min(first, at), last_empty)
+        if not new:
             return iter([])
-        current = self.state.get()
-        # The very first record of a key starts the count at zero.
-        count, last_ms, deadline = current if current is not None else (-1, first[2], None)
-        if last_empty is not None:
-            last_ms = last_empty[2]
-        new_deadline = last_ms + self.timeout_ms
-        if deadline != new_deadline:
-            if deadline is not None:
-                self.handle.deleteTimer(deadline)
-            self.handle.registerTimer(new_deadline)
-        self.state.update((count + added, last_ms, new_deadline))
+        keys = self.known()
+        before = self.earliest(keys)
+        for name, (added, first, last_empty) in new.items():
+            # The very first record of a key starts the count at zero.
+            count, last_ms, _ = keys.get(name, (-1, first[2], None))
+            if last_empty is not None:
+                last_ms = last_empty[2]
+            keys[name] = (count + added, last_ms, last_ms + self.timeout_ms)
+        after = self.earliest(keys)
+        if after != before:
+            if before is not None:
+                self.handle.deleteTimer(before)
+            self.handle.registerTimer(after)
+        self.remember(keys)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        fired = expiredTimerInfo.getExpiryTimeInMs()
-        current = self.state.get()
-        if current is None or fired != current[2]:
-            return iter([])
-        # Without a deadline, the key's next record registers one anew.
-        name, count = key[0], current[0]
-        self.state.update((count, current[1], None))
-        return iter([Row(key=name, count=count, deadline_ms=fired,
-                         fired_at_watermark_ms=timerValues.getCurrentWatermarkInMs(),
-                         value=f"{name}:{count}")])
+        watermark = timerValues.getCurrentWatermarkInMs()
+        passed, keys, fired = max(watermark, expiredTimerInfo.getExpiryTimeInMs()), self.known(), []
+        for name, (count, last_ms, deadline) in keys.items():
+            if deadline is not None and deadline <= passed:
+                fired.append(Row(key=name, count=count, deadline_ms=deadline, fired_at_watermark_ms=watermark, value=f"{name}:{count}"))
+                # Without a deadline, the key's next record sets one anew.
+                keys[name] = (count, last_ms, None)
+        if fired:
+            self.remember(keys)
+            if (following := self.earliest(keys)) is not None:
+                self.handle.registerTimer(following)
+        return iter(fired)
 
     def close(self) -> None:
         pass
@@ -125,7 +144,8 @@ def key_timeout_stream(records: DataFrame, watermark_delay: str = "10 minutes",
     accepted = L.split_lines(decoded).where(F.col("outcome") != L.REJECTED)
     keyed = accepted.select("key", "partition", "offset", (F.col("payload") == "").alias("is_empty"),
                             L.epoch_ms(F.col("timestamp")).alias("event_ms"))
-    return keyed.mapInArrow(summarise, SUMMARY_SCHEMA).groupBy("key").transformWithState(
+    bucket = F.pmod(F.xxhash64("key"), F.lit(BUCKETS)).alias("bucket")
+    return keyed.mapInArrow(summarise, SUMMARY_SCHEMA).select("*", bucket).groupBy("bucket").transformWithState(
         statefulProcessor=KeyTimeoutProcessor(timeout_ms), outputStructType=OUTPUT_SCHEMA,
         outputMode="Append", timeMode="EventTime")
 
