@@ -191,6 +191,21 @@ def test_short_and_dotted_credentials_are_found(spark):
         assert sum(len(secret_formats.find_secrets(prose(), formats)) for _ in range(100)) <= 2
 
 
+def test_formats_are_learned_from_all_credentials(spark):
+    rng = random.Random(4)  # invented keys; one in forty ends in a mark of its own
+    keys = ["tok_" + "".join(rng.choices("0123456789ABCDEF", k=20)) + "=" * (i % 40 == 0) for i in range(4000)]
+    few = ["few_" + "".join(rng.choices("xyz", k=9)) for _ in range(50)]
+    rows = [("many", k) for k in [*keys, *keys[:50]]] + [("few", k) for k in few] + [("many", None), (None, "none")]
+    labelled = spark.createDataFrame(rows, "kind string, credential string").repartition(3)
+    small, large = secret_formats.learn_formats(labelled)
+    assert (sum(small.ended.values()), sum(large.ended.values())) == (len(set(few)), 4000)
+    assert sum(n for (_, char), n in large.count.items() if char == "=") == 100
+    assert large.threshold == pytest.approx(sorted(map(large.score, keys))[200], abs=1e-3)
+    assert sum(large.explains(k) for k in keys) >= 3800
+    whole = secret_formats.Automaton(sorted(set(few)))  # few enough for a whole prefix tree
+    assert (small.count, small.next, small.threshold) == (whole.count, whole.next, whole.threshold)
+
+
 def test_ordinary_tokens_of_all_texts_count(spark):
     """Made-up texts: each holds a word of its own; one is in every tenth, one only in copies of one text."""
     texts = [f"word{i} {'common7' if i % 10 == 0 else 'x'}" for i in range(5000)] + ["copied7 x"] * 50

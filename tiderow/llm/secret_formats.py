@@ -1,6 +1,6 @@
 """Secrets in texts: known patterns, and formats inferred from labelled credentials.
 
-Labelled credentials form a prefix tree with counts.  States whose ending and
+All labelled credentials form a prefix tree with counts.  States whose ending and
 next-character frequencies are statistically compatible are merged, which turns
 the tree into a small probabilistic automaton per kind of credential.  Every
 token of a text that is as long as a credential can be is then scored by how much
@@ -12,11 +12,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiderow.llm.texts import bound_batches, free_spans, map_texts
@@ -36,13 +36,15 @@ WORD = re.compile(r"[A-Za-z0-9+/_.=-]+")
 COMMON = 1000
 #: Least log-likelihood ratio to ordinary tokens: they reach it less than once in a million.
 EVIDENCE = math.log(1e6)
+#: Least score of a credential, whatever the labelled ones reach.
+LEAST_SCORE = 0.3
 #: Characters seen before a pair of characters counts as much as how frequent the second is.
 PRIOR = 20
 #: Verdicts on tokens that a task remembers.
 REMEMBERED = 1 << 17
 
-#: Labelled credentials per kind that an automaton is learned from.
-SAMPLE = 300
+#: The states of an automaton come from the beginnings that one labelled credential in so many shares.
+SHARED = 300
 #: Confidence of the test that two states differ.
 ALPHA = 0.01
 #: Probability that an automaton leaves for characters it has not seen in a state.
@@ -86,36 +88,99 @@ class OrdinaryTokens:
                    math.log(PRIOR * self.any.get(b, self.unseen) / (self.before[a] + PRIOR)) for a, b in zip(" " + token, token))
 
 
+#: The state before a credential's first character, and the mark of its end.
+ROOT, END = 0xCBF29CE484222325 >> 1, ""
+
+
+def state_after(state: int, char: str) -> int:
+    """The prefix tree's state behind ``char``: a digest of all characters so far (FNV-1a)."""
+    return (state ^ ord(char)) * 0x100000001B3 & 0x7FFFFFFFFFFFFFFF
+
+
+def count_prefixes(credentials: Iterable[str]) -> Counter:
+    """How often each (state, character) of the prefix tree occurs, ends included."""
+    counts = Counter()
+    for credential in credentials:
+        state = ROOT
+        for char in credential:
+            counts[state, char] += 1
+            state = state_after(state, char)
+        counts[state, END] += 1
+    return counts
+
+
 class Automaton:
-    """Probabilistic automaton: how often a state is passed, ends and continues."""
+    """Probabilistic automaton: how often a state is passed, ends and continues.
+
+    It is learned from a list of credentials, or from the counts of their prefix tree.
+    These may lack rare states: such a continuation is counted, but leads nowhere new.
+    """
 
-    def __init__(self, credentials: list[str]):
+    def __init__(self, credentials: Sequence[str] = (), prefixes: dict[tuple[int, str], int] | None = None):
         self.passed: Counter = Counter()
         self.ended: Counter = Counter()
-        self.next: defaultdict[int, dict[str, int]] = defaultdict(dict)
+        self.next: defaultdict[int, dict[str, int | None]] = defaultdict(dict)
         self.count: Counter = Counter()  # of (state, character)
-        states = 1
-        for credential in credentials:
-            state = 0
-            for char in credential:
-                self.passed[state] += 1
-                self.count[state, char] += 1
-                if char not in self.next[state]:
-                    self.next[state][char] = states
-                    states += 1
-                state = self.next[state][char]
-            self.passed[state] += 1
-            self.ended[state] += 1
+        self.plant(count_prefixes(credentials) if prefixes is None else prefixes)
         self.merge_states()
+        self.describe(set().union(*credentials), min(map(len, credentials), default=1))
         #: Least score of a labelled credential, so that all but the oddest are found.
         scores = sorted(map(self.score, credentials))
-        self.threshold = max(0.3, scores[len(scores) // 20]) if scores else math.inf
-        chars = {c for c in set().union(*credentials) if not c.isspace()} | TOKEN_CHARS
-        #: Tokens that may be such a credential, by its characters and least length.
-        self.candidate = f"[{''.join(map(re.escape, sorted(chars)))}]{{{max(1, min(map(len, credentials), default=1))},}}"
-        self.least = max(1, min(map(len, credentials), default=1))
+        self.threshold = max(LEAST_SCORE, scores[len(scores) // 20]) if scores else math.inf
         self.ordinary, self.evidence = OrdinaryTokens(), EVIDENCE
 
+    def plant(self, prefixes: dict[tuple[int, str], int]) -> None:
+        """Number the states of the prefix tree in the order of their beginnings."""
+        following = defaultdict(dict)
+        for (state, char), n in prefixes.items():
+            following[state][char] = n
+        states, border = 0, [(ROOT, None, None)]
+        while border:
+            known, parent, by = border.pop()
+            if parent is not None:
+                self.next[parent][by] = states
+            for char, n in sorted(following[known].items(), reverse=True):
+                self.passed[states] += n
+                if char == END:
+                    self.ended[states] = n
+                    continue
+                self.count[states, char], self.next[states][char] = n, None
+                if (child := state_after(known, char)) in following:
+                    border.append((child, states, char))
+            states += 1
+
+    def describe(self, chars: set[str], least: int) -> None:
+        """Set which tokens may be such a credential, by its characters and least length."""
+        self.least = max(1, least)
+        chars = {c for c in chars if not c.isspace()} | TOKEN_CHARS
+        self.candidate = f"[{''.join(map(re.escape, sorted(chars)))}]{{{self.least},}}"
+
+    def walk(self, credentials: Iterable[str]) -> Counter:
+        """How often each (state, character) of the automaton occurs in ``credentials``, ends included."""
+        counts = Counter()
+        for credential in credentials:
+            state = 0
+            for char in credential:
+                counts[state, char] += 1
+                state = self.after(state, char)
+            counts[state, END] += 1
+        return counts
+
+    def recount(self, counts: dict[tuple[int, str], int]) -> None:
+        """Take the frequencies of all states from what :meth:`walk` counted."""
+        self.passed, self.ended, self.count = Counter(), Counter(), Counter()
+        for (state, char), n in counts.items():
+            self.passed[state] += n
+            if char == END:
+                self.ended[state] = n
+            else:
+                self.count[state, char] = n
+
+    def after(self, state: int, char: str) -> int:
+        """The next state; a character that leads nowhere leaves the state as it is."""
+        following = self.next[state].get(char) if state in self.next else None
+        return state if following is None else following
+
     def ratio(self, token: str) -> float:
         """Log-likelihood ratio to tokens as the ordinary texts write them."""
         return (self.score(token) + ORDINARY) * len(token) - self.ordinary(token)
@@ -137,8 +202,9 @@ class Automaton:
             for char in self.next[r].keys() | self.next[b].keys():
                 if self.differ(n, m, self.count[r, char], self.count[b, char]):
                     return False
-                if char in self.next[r] and char in self.next[b]:
-                    pairs.append((self.next[r][char], self.next[b][char]))
+                after = self.next[r].get(char), self.next[b].get(char)
+                if None not in after:
+                    pairs.append(after)
         return True
 
     def fold(self, red: int, blue: int) -> None:
@@ -150,17 +216,17 @@ class Automaton:
             self.ended[r] += self.ended.pop(b, 0)
             for char, child in self.next.pop(b, {}).items():
                 self.count[r, char] += self.count.pop((b, char))
-                if char in self.next[r]:
-                    pairs.append((self.next[r][char], child))
-                else:
+                if self.next[r].get(char) is None:
                     self.next[r][char] = child
+                elif child is not None:
+                    pairs.append((self.next[r][char], child))
 
     def merge_states(self) -> None:
         """Merge each state next to the kept ones into the first compatible one."""
         kept = [0]
         while True:
             border = [(-self.passed[child], state, char) for state in kept
-                      for char, child in self.next[state].items() if child not in kept]
+                      for char, child in self.next[state].items() if child is not None and child not in kept]
             if not border:
                 return
             _, state, char = min(border)
@@ -178,7 +244,7 @@ class Automaton:
         for char in token:
             seen = self.count.get((state, char), 0)
             total += math.log(max(UNSEEN, seen / max(1, self.passed[state]))) - ORDINARY
-            state = self.next[state].get(char, state) if state in self.next else state
+            state = self.after(state, char)
         return total / max(1, len(token))
 
 
@@ -258,22 +324,83 @@ def calibrate(formats: list[Automaton], docs: DataFrame) -> None:
             one.evidence = ratio + 1e-9
 
 
-def learn_formats(labelled: DataFrame, docs: DataFrame | None = None, sample: int = SAMPLE) -> list[Automaton]:
+def counted(credentials: DataFrame, count: Callable[[str, list[str]], dict[tuple[int, str], int]]) -> DataFrame:
+    """``kind, state, char, n``: the sums of what ``count`` finds in credentials of a kind."""
+    schema = pa.schema([("kind", pa.string()), ("state", pa.int64()), ("char", pa.string()), ("n", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_kind = defaultdict(list)
+            for kind, credential in zip(*(c.to_pylist() for c in batch.columns)):
+                by_kind[kind].append(credential)
+            for kind, some in by_kind.items():
+                found = count(kind, some)
+                yield pa.RecordBatch.from_pydict({"kind": [kind] * len(found), "state": [s for s, _ in found],
+                                                  "char": [c for _, c in found], "n": list(found.values())}, schema)
+
+    parts = credentials.select("kind", "credential").mapInArrow(run, "kind string, state bigint, char string, n bigint")
+    return parts.groupBy("kind", "state", "char").agg(F.sum("n").alias("n"))
+
+
+def by_kind_of(counts: DataFrame) -> dict[str, dict[tuple[int, str], int]]:
+    found = defaultdict(dict)
+    for r in counts.collect():
+        found[r.kind][r.state, r.char] = r.n
+    return found
+
+
+def set_thresholds(formats: dict[str, Automaton], credentials: DataFrame) -> None:
+    """Accept the scores that all but the oddest twentieth of each kind's credentials reach."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds, some = (c.to_pylist() for c in batch.columns)
+            yield pa.RecordBatch.from_pydict({"kind": kinds, "score": [formats[k].score(c) for k, c in zip(kinds, some)]},
+                                             pa.schema([("kind", pa.string()), ("score", pa.float64())]))
+
+    scores = credentials.select("kind", "credential").mapInArrow(run, "kind string, score double")
+    near = defaultdict(list)  # scores that are equal to three digits are counted together
+    for r in scores.groupBy("kind", F.floor(F.col("score") * 1000)).agg(F.min("score").alias("score"), F.count("*").alias("n")).collect():
+        near[r.kind].append((r.score, r.n))
+    for kind, some in near.items():
+        odd = sum(n for _, n in some) // 20
+        for score, n in sorted(some):
+            if odd < n:
+                formats[kind].threshold = max(LEAST_SCORE, score)
+                break
+            odd -= n
+
+
+def learn_formats(labelled: DataFrame, docs: DataFrame | None = None) -> list[Automaton]:
     """One automaton per kind from ``kind, credential`` rows, calibrated on the ordinary tokens of ``docs``.
 
-    At most ``sample`` credentials of a kind are used, those whose digests come
-    first, so any part of the table may contribute.  Null credentials don't count.
+    Every different credential counts, for the states, their frequencies and the
+    threshold.  Only what many of them share, and sums, reach the driver, so its
+    memory doesn't grow with the table.  Null credentials don't count.
     """
-    first = Window.partitionBy("kind").orderBy(F.xxhash64("credential"), "credential")
-    rows = (labelled.where("credential is not null and kind is not null").select("kind", "credential").distinct()
-            .withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample).collect())
-    by_kind = defaultdict(list)
-    for row in sorted(rows):
-        by_kind[row.kind].append(row.credential)
-    formats = [Automaton(credentials) for credentials in by_kind.values()]
-    if formats and docs is not None:
-        calibrate(formats, docs)
-    return formats
+    spark, folder = labelled.sparkSession, run_folder(labelled.sparkSession, "credentials")
+    labelled.where("credential is not null and kind is not null").select("kind", "credential").distinct().write.parquet(folder)
+    credentials = spark.read.parquet(folder)
+    kinds = credentials.groupBy("kind").agg(F.count("*").alias("all"), F.min(F.char_length("credential")).alias("least"))
+    facts = {r.kind: r for r in sorted(kinds.collect())}
+    if not facts:
+        return []
+    bound_batches(credentials)
+    folder = run_folder(spark, "credential_prefixes")
+    counted(credentials, lambda _, some: count_prefixes(some)).write.parquet(folder)
+    prefixes = spark.read.parquet(folder)
+    passed = prefixes.groupBy("kind", "state").agg(F.sum("n").alias("passed"))
+    shared = passed.join(F.broadcast(kinds), "kind").where(F.col("passed") * SHARED >= F.col("all")).select("kind", "state")
+    found = by_kind_of(prefixes.join(shared, ["kind", "state"], "left_semi"))
+    formats = {kind: Automaton(prefixes=found[kind]) for kind in facts}
+    for kind, counts in by_kind_of(counted(credentials, lambda kind, some: formats[kind].walk(some))).items():
+        formats[kind].recount(counts)
+    chars = prefixes.groupBy("kind").agg(F.collect_set("char").alias("chars"))
+    for r in chars.collect():
+        formats[r.kind].describe(set(r.chars) - {END}, facts[r.kind].least)
+    set_thresholds(formats, credentials)
+    if docs is not None:
+        calibrate(list(formats.values()), docs)
+    return list(formats.values())
 
 
 def labelled_by_pattern(docs: DataFrame) -> DataFrame:
