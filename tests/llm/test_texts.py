@@ -106,6 +106,26 @@ def test_packing_looks_documents_up_by_all_terms():
     assert packing.Index(docs, rarity, 50).scores(0)[1:].argmax() == 1
 
 
+def test_packing_scores_equal_plain_ones_and_read_short_lists(monkeypatch):
+    """Common terms are summed for all documents at once, so a look-up reads lists of rare terms only."""
+    monkeypatch.setattr(packing, "TERM_BLOCK", 7)
+    np, rng = packing.np, random.Random(5)
+    docs = [np.array([*(int(rng.paretovariate(0.6)) % 500 for _ in range(rng.randrange(80))), 0], "<u4") for _ in range(100)]
+    docs.append(docs[3])
+    rarity, mean = np.linspace(0.01, 9, 500), 40
+    index = packing.Index(docs, rarity, mean)
+    for i, own in enumerate(docs):
+        want = []
+        for other in docs:
+            ids, norm = other.tolist(), 1.2 * (0.25 + 0.75 * len(other) / mean)
+            want.append(sum(rarity[t] * ids.count(t) * 2.2 / (ids.count(t) + norm) for t in set(own.tolist()) & set(ids)))
+        found = index.scores(i)
+        assert np.allclose(found, want, rtol=0, atol=1e-8) and found[3] == found[100]
+    assert 0 < max(index.last - index.first) <= len(docs) / packing.COMMON
+    assert [packing.distinct(d).tolist() for d in docs] == [sorted(set(d.tolist())) for d in docs]
+    assert not len(packing.distinct(docs[0][:0]))
+
+
 def shingles(text, n=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()

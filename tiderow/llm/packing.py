@@ -28,6 +28,10 @@ SHARD_DOCS, SHARD_TOKENS = 2048, 8_000_000
 #: Length of a sketch, most centres, and most sketches that centres and bounds are learned from.
 SKETCH, CENTRES, SAMPLE = 48, 1024, 1 << 17
 SATURATION, LENGTH_SHARE = 1.2, 0.75
+#: Weights are multiples of this.
+WEIGHT_STEP = 2.0 ** -36
+#: A term is common if more than one document in so many holds it; common terms are summed in blocks.
+COMMON, TERM_BLOCK = 16, 512
 #: Ends every document.
 END_ID = 0
 
@@ -74,34 +78,43 @@ class Index:
         kind = np.uint32 if len(rarity) * len(docs) < 1 << 32 else np.uint64
         key = np.concatenate(docs).astype(kind) * kind(len(docs)) + np.repeat(np.arange(len(docs), dtype=kind), lengths)
         pairs, count = np.unique(key, return_counts=True)
-        term, self.doc = (x.astype(np.int64) for x in np.divmod(pairs, kind(len(docs))))
+        term, doc = (x.astype(np.int64) for x in np.divmod(pairs, kind(len(docs))))
         norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths / max(1, mean_length))
-        self.weight = rarity[term] * count * (SATURATION + 1) / (count + norm[self.doc])
+        # Sums of such multiples are exact in any order, so equal documents have equal scores.
+        weight = np.rint(rarity[term] * count * (SATURATION + 1) / (count + norm[doc]) / WEIGHT_STEP) * WEIGHT_STEP
         first = np.flatnonzero(np.diff(term, prepend=-1))
-        last = np.append(first[1:], len(term))
-        # Terms of many documents have a row with a weight for each document, others a list.
-        held = last - first
-        common = held * 4 > self.size
-        self.row = np.where(common, np.cumsum(common) - 1, -1)
-        self.rows = np.zeros((int(common.sum()), self.size), np.float32)
-        slot = np.repeat(np.arange(len(first)), held)
-        inside = common[slot]
-        self.rows[self.row[slot[inside]], self.doc[inside]] = self.weight[inside]
-        self.first, self.last = first, last
-        self.terms = slot[np.argsort(self.doc, kind="stable")]
+        held = np.diff(first, append=len(term))
+        # Terms of many documents are summed for all pairs of documents at once, others have a list.
+        common = held * COMMON > self.size
+        inside = np.repeat(common, held)
+        self.shared = self.shared_scores(np.repeat(np.arange(common.sum()), held[common]), doc[inside], weight[inside])
+        self.doc, self.weight = doc[~inside], weight[~inside]
+        self.last = np.cumsum(held[~common])
+        self.first = self.last - held[~common]
+        by_doc = np.argsort(self.doc.astype(np.min_scalar_type(self.size)), kind="stable")
+        self.terms = np.repeat(np.arange(len(self.first)), held[~common])[by_doc]
         self.begin = np.append(0, np.cumsum(np.bincount(self.doc, minlength=self.size)))
 
+    def shared_scores(self, row: np.ndarray, doc: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Scores of all documents for each document, over the terms numbered by ``row`` in order."""
+        total = np.zeros((self.size, self.size))
+        for start in range(0, int(row[-1]) + 1 if len(row) else 0, TERM_BLOCK):
+            some = slice(*np.searchsorted(row, [start, start + TERM_BLOCK]))
+            weights = np.zeros((int(row[some][-1]) + 1 - start, self.size))
+            holds = np.zeros_like(weights)
+            weights[row[some] - start, doc[some]] = weight[some]
+            holds[row[some] - start, doc[some]] = 1
+            total += holds.T @ weights
+        return total
+
     def scores(self, doc: int) -> np.ndarray:
         """BM25 scores of all documents of the shard for all terms of this one."""
         terms = self.terms[self.begin[doc]:self.begin[doc + 1]]
-        row = self.row[terms]
-        total = self.rows[row[row >= 0]].sum(0, dtype=float)
-        rare = terms[row < 0]
-        parts = [slice(a, b) for a, b in zip(self.first[rare].tolist(), self.last[rare].tolist())]
-        if parts:
-            total += np.bincount(np.concatenate([self.doc[p] for p in parts]),
-                                 np.concatenate([self.weight[p] for p in parts]), self.size)
-        return total
+        parts = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.last[terms].tolist())]
+        if not parts:
+            return self.shared[doc].copy()
+        return self.shared[doc] + np.bincount(np.concatenate([self.doc[p] for p in parts]),
+                                              np.concatenate([self.weight[p] for p in parts]), self.size)
 
 
 def term_signs(rarity: np.ndarray) -> np.ndarray:
@@ -110,9 +123,15 @@ def term_signs(rarity: np.ndarray) -> np.ndarray:
     return signs * np.sqrt(rarity).astype(np.float32)[:, None]
 
 
+def distinct(ids: np.ndarray) -> np.ndarray:
+    """``np.unique`` of one document; sorting is faster than its hash table here."""
+    ids = np.sort(ids)
+    return ids[np.append(ids[1:] != ids[:-1], True)[:len(ids)]]
+
+
 def sketches(docs: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
     """Random projections of the documents' terms; near where BM25 scores are high."""
-    return np.array([signs[np.unique(ids)].sum(0) for ids in docs], np.float32).reshape(-1, SKETCH)
+    return np.array([signs.take(distinct(ids), 0).sum(0) for ids in docs], np.float32).reshape(-1, SKETCH)
 
 
 class Placement:
