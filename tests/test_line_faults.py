@@ -84,3 +84,14 @@ def test_captures_differ_where_they_were_changed(spark):
     assert got == {(7, "missing"), (900, "changed"), (1500, "missing"), (2000, "changed"), (1 << 40, "added")}
     back = {(r.offset, r.difference) for r in captures.capture_differences(mirror, original).collect()}
     assert back == {(o, {"missing": "added", "added": "missing"}.get(d, d)) for o, d in got}
+
+
+def test_nulls_and_copies_in_compared_captures(spark):
+    original = capture(spark, ["a", "b", None, "d"])
+    # A record without a place can't be found in the other capture, and copies count once.
+    odd = original.limit(1).withColumn("offset", F.lit(None).cast("bigint"))
+    mirror = original.union(original).union(odd).withColumn("key", F.when(F.col("offset") == 1, F.lit(b"")).otherwise(F.col("key")))
+    assert [tuple(r) for r in captures.capture_differences(original, mirror).collect()] == [(0, 1, "changed")]
+    empty = original.limit(0)
+    assert not captures.capture_differences(empty, empty).count()
+    assert {r.difference for r in captures.capture_differences(empty, mirror).collect()} == {"added"}

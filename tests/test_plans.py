@@ -7,7 +7,9 @@ from datetime import datetime, timezone
 from conftest import tables_dir
 from tiderow.operators import archive as A
 from tiderow.operators import lines as L
+from tiderow.operators.captures import capture_differences
 from tiderow.operators.resume import records_before, records_from
+from tiderow.operators.visits import session_events
 from tiderow.sources.topics import read_capture
 
 
@@ -50,6 +52,14 @@ def test_counters_shuffle_only_ids_and_outcome(spark):
     assert "value" not in plan_text(df).split("Exchange hashpartitioning")[0].split("\n")[-1]
 
 
+def test_captures_are_read_once_to_compare_them(spark):
+    records = read_capture(spark, f"{tables_dir('sf0.001')}/source_records.parquet")
+    text = plan_text(capture_differences(records, records.where("offset % 7 > 0")))
+    assert text.count("FileScan") == 2 and text.count("Exchange") == 1
+    # Places and digests alone are exchanged.
+    assert "value" not in text.split("Exchange")[0]
+
+
 def test_restart_offsets_reach_the_scan(spark):
     root = tables_dir("sf0.001")
     starts = spark.createDataFrame([("source", 0, 77)], "topic string, partition int, committed_offset long")

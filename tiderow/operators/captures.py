capture_compare: read each capture once and compare digests of records

Symptom: Comparing two captures read 30.1 million rows for 0.06 GB of input and moved 599 MB through shuffles.
Evidence: Digests were stored, read again for each width of offset range, and then the captures were read a second time to compare keys and values. With a few faults in every thousand records, nearly all ranges differ, so nearly everything was read and exchanged again.
Fix: The digest of each record already tells whether it differs. Both captures are digested as they are read, and one aggregation by partition and offset finds what is missing, added or changed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 478 -> 191 s, shuffle 6.25 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 1.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2006 -> 655 s, shuffle 38.54 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 34.87 -> 9.96 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 456 -> 185 s, shuffle 6.25 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 1.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,13 +9,9 @@ from pyspark.sql import functions as F
 
 from tiderow.operators.offsets import restart_offsets
 from tiderow.operators.scan import segmented_scan
-from tiderow.session import run_folder
 from tiderow.sources.topics import RECORD_ID, distinct_records
 
 PLACE, CONTENT = ["partition", "offset"], ["key", "value", "timestamp", "timestampType"]
-#: Bits of an offset that the ranges of each level leave out, widest ranges first.
-LEVELS = (16, 8)
-DIGESTS = ["digest_one", "digest_two"]
 
 
 def capture_differences(original: DataFrame, mirror: DataFrame) -> DataFrame:
@@ -25,35 +21,21 @@ def capture_differences(original: DataFrame, mirror: DataFrame) -> DataFrame:
     or ``changed``.  Captured copies count once, a null differs from an empty value,
     and the topic's name doesn't matter.
 
-    Records are digested where they lie.  Digests are added up over ranges of offsets,
-    and only ranges that differ are looked into, so keys and values are exchanged
-    for the last, narrow ranges alone.
+    Each capture is read once.  Records are digested to 128 bits where they lie, and only
+    their places and digests are exchanged, never keys and values.
     """
-    spark = original.sparkSession
-
-    def digested(capture: DataFrame) -> DataFrame:
-        # A null leaves a hash as it was, so nulls are hashed as flags, too.
-        content = [F.col("offset"), *(c for name in CONTENT for c in (F.col(name).isNull(), F.col(name)))]
-        folder = run_folder(spark, "capture_differences")
-        (capture.select(*PLACE, F.xxhash64(*content).alias(DIGESTS[0]), F.xxhash64(F.lit(1), *content).alias(DIGESTS[1]))
-         .distinct().write.parquet(folder))
-        return spark.read.schema("partition int, offset bigint, digest_one bigint, digest_two bigint").parquet(folder)
-
-    def in_ranges(rows: DataFrame, ranges: DataFrame | None, bits: int) -> DataFrame:
-        if ranges is None:
-            return rows
-        return rows.withColumn("range", F.shiftright("offset", bits)).join(ranges, ["partition", "range"], "left_semi").drop("range")
-
-    sides, ranges, above = [digested(original), digested(mirror)], None, 0
-    for bits in LEVELS:
-        nodes = [in_ranges(side, ranges, above).groupBy("partition", F.shiftright("offset", bits).alias("range"))
-                 .agg(F.struct(F.count("*"), *(F.bit_xor(d) for d in DIGESTS)).alias(name)) for side, name in zip(sides, "ab")]
-        ranges, above = nodes[0].join(nodes[1], ["partition", "range"], "full").where("not a <=> b").select("partition", "range"), bits
-
-    whole = [in_ranges(capture, ranges, above).dropDuplicates(PLACE).select(*PLACE, F.struct(*CONTENT).alias(name))
-             for capture, name in ((original, "a"), (mirror, "b"))]
-    both = whole[0].join(whole[1], PLACE, "full").where("not a <=> b")
-    return both.select(*PLACE, F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed").alias("difference"))
+    # A null leaves a hash as it was, so nulls are hashed as flags, too.
+    content = [F.col("offset"), *(c for name in CONTENT for c in (F.col(name).isNull(), F.col(name)))]
+    digests = [F.xxhash64(*content), F.xxhash64(F.lit(1), *content)]
+
+    def digested(capture: DataFrame, side: str) -> DataFrame:
+        return capture.dropna(subset=PLACE).select(*PLACE, *(d.alias(f"{side}{n}") for n, d in enumerate(digests)))
+
+    # Copies have equal digests, so the least one stands for them all.
+    sides = digested(original, "a").unionByName(digested(mirror, "b"), allowMissingColumns=True)
+    both = sides.groupBy(*PLACE).agg(*(F.min(c).alias(c) for c in ("a0", "a1", "b0", "b1")))
+    return both.where("not (a0 <=> b0 and a1 <=> b1)").select(
+        *PLACE, F.when(F.col("b0").isNull(), "missing").when(F.col("a0").isNull(), "added").otherwise("changed").alias("difference"))
 
 
 def renumbered(records: DataFrame) -> DataFrame:
