@@ -72,6 +72,14 @@ def test_line_jobs_survive_restart(spark, tmp_path):
     assert_same_rows(SL.line_state_table(spark, sout).collect(), want_state)
 
 
+def test_line_state_remembers_accepted_records_only(spark, tmp_path):
+    stream = read_capture_stream(spark, tables_dir("odd") + "/source_records.parque[t]")
+    query = SL.start_line_state_job(spark, stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    kept = max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if o["operatorName"] == "dedupe")
+    _, _, pairs, fallbacks = duck(tables_dir("odd")).execute(LS.LINE_COUNTERS_SQL).fetchall()[0]
+    assert kept == pairs + fallbacks
+
+
 def test_index_job_stream_matches_model(spark, tmp_path):
     src = f"{tables_dir('odd')}/destination_records.parquet"
     live = tmp_path / "live"

@@ -82,13 +82,16 @@ def start_line_state_job(spark: SparkSession, records: DataFrame, out: str, chec
                          trigger: str | None = None, dedupe: bool = True):
     """Keep the per-key state of the line job and upsert changed keys per micro-batch.
 
-    ``dedupe`` drops captured copies, which keeps one state entry per record; a live
-    topic gives each record once, so turn it off there."""
+    ``dedupe`` drops captured copies, which keeps one state entry per accepted record; a
+    live topic gives each record once, so turn it off there."""
     prepare(spark)
-    decoded = _decoded(records)
-    accepted = L.split_lines(decoded.dropDuplicates(RECORD_ID) if dedupe else decoded).where(F.col("outcome") != L.REJECTED)
-    empty = F.col("payload") == ""
-    ms = L.epoch_ms(F.col("timestamp"))
+    # Spark filters the raw values and decodes them for each mention of the line, so this test has only one.
+    accepted = L.split_lines(_decoded(records).where(L.is_accepted(F.col("line"))))
+    # Copies have the same key, so they can be dropped among the few columns that the state needs.
+    accepted = accepted.select(*RECORD_ID, "key", (F.col("payload") == "").alias("is_empty"), L.epoch_ms(F.col("timestamp")).alias("ms"))
+    if dedupe:
+        accepted = accepted.dropDuplicates(RECORD_ID)
+    empty, ms = F.col("is_empty"), F.col("ms")
     order = L.arrival_order(F.col("partition"), F.col("offset"))
     state = accepted.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(empty).alias("empty"),
