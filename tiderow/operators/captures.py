capture_compare: group records after their exchange only

Symptom: With 100 times the rows of sf0.1, one task of capture_compare held 415 MB, against 319 MB before digests of records were compared.
Evidence: Tasks grouped records by place before the exchange, too. Hardly any place comes twice in one task's input, so that filled a table in memory and merged nothing.
Fix: Records are dealt out by partition and offset first, and grouped there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 478 -> 191 s, shuffle 6.25 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 1.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2006 -> 655 s, shuffle 38.54 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 34.87 -> 9.96 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 456 -> 185 s, shuffle 6.25 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 1.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -31,9 +31,10 @@ def capture_differences(original: DataFrame, mirror: DataFrame) -> DataFrame:
     def digested(capture: DataFrame, side: str) -> DataFrame:
         return capture.dropna(subset=PLACE).select(*PLACE, *(d.alias(f"{side}{n}") for n, d in enumerate(digests)))
 
-    # Copies have equal digests, so the least one stands for them all.
+    # Copies have equal digests, so the least one stands for them all.  Few places come twice in one
+    # task's input, so grouping there, before the exchange, would only fill memory.
     sides = digested(original, "a").unionByName(digested(mirror, "b"), allowMissingColumns=True)
-    both = sides.groupBy(*PLACE).agg(*(F.min(c).alias(c) for c in ("a0", "a1", "b0", "b1")))
+    both = sides.repartition(*PLACE).groupBy(*PLACE).agg(*(F.min(c).alias(c) for c in ("a0", "a1", "b0", "b1")))
     return both.where("not (a0 <=> b0 and a1 <=> b1)").select(
         *PLACE, F.when(F.col("b0").isNull(), "missing").when(F.col("a0").isNull(), "added").otherwise("changed").alias("difference"))
 
